@@ -144,29 +144,26 @@ def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median
 def weighted_median(df: DataFrame, keys: list[str], value: str, weight: str, name: str = "median") -> DataFrame:
     """Exact median per group over pre-aggregated (value, weight) rows.
 
-    Used after rows have been compacted to counts per distinct value; a group
-    holds its distinct values only. The running weight locates the one or two
-    middle positions.
+    Used after rows have been compacted to counts per distinct value, so a
+    group holds its distinct values only. The running weight locates the one
+    or two middle positions. Returns the keys, ``n`` (total weight) and the
+    median as a double.
     """
-    w = Window.partitionBy(*keys).orderBy(value)
-    total = Window.partitionBy(*keys)
-    ranked = df.select(
+    compact = df.groupBy(*keys, value).agg(F.sum(weight).alias("__w"))
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    running = compact.select(
         *keys,
         F.col(value).cast("double").alias("__v"),
-        (F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("__cum"),
-        F.sum(weight).over(total).alias("__tot"),
-    ).withColumn("__prev", F.col("__cum") - F.lit(0))
-    # 1-based ranks of the middle values: (tot + 1) div 2 and tot div 2 + 1.
+        F.sum("__w").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__cum"),
+        F.sum("__w").over(Window.partitionBy(*keys)).alias("__tot"),
+        F.col("__w"),
+    )
+    start = F.col("__cum") - F.col("__w") + 1
     lo_rank = F.floor((F.col("__tot") + 1) / 2)
     hi_rank = F.floor(F.col("__tot") / 2) + 1
-    with_prev = ranked.withColumn(
-        "__start", F.coalesce(F.lag("__cum").over(w), F.lit(0)) + 1
-    )
-    hit_lo = (F.col("__start") <= lo_rank) & (F.col("__cum") >= lo_rank)
-    hit_hi = (F.col("__start") <= hi_rank) & (F.col("__cum") >= hi_rank)
-    out = with_prev.groupBy(*keys).agg(
+    out = running.groupBy(*keys).agg(
         F.first("__tot").alias("n"),
-        F.max(F.when(hit_lo, F.col("__v"))).alias("__vlo"),
-        F.max(F.when(hit_hi, F.col("__v"))).alias("__vhi"),
+        F.max(F.when((start <= lo_rank) & (F.col("__cum") >= lo_rank), F.col("__v"))).alias("__vlo"),
+        F.max(F.when((start <= hi_rank) & (F.col("__cum") >= hi_rank), F.col("__v"))).alias("__vhi"),
     )
-    return out.select(*keys, "n", ((F.col("__vlo") + F.col("__vhi")) / 2).alias(name))
+    return out.select(*keys, F.col("n").cast("bigint").alias("n"), ((F.col("__vlo") + F.col("__vhi")) / 2).alias(name))

@@ -66,6 +66,7 @@ def write_dataset(
     path: str,
     partition_by: list[str] | None = None,
     file_format: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> str:
     """Write ``df`` as the new current version of the dataset at ``path``.
 
@@ -74,7 +75,7 @@ def write_dataset(
     """
     spark = df.sparkSession
     version = f"{path.rstrip('/')}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists").format(file_format)
+    writer = df.write.mode("errorifexists").format(file_format).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
@@ -87,15 +88,43 @@ def write_dataset(
     return version
 
 
-def read_dataset(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_dataset(
+    spark: SparkSession, path: str, file_format: str = "parquet", schema=None, options: dict[str, str] | None = None
+) -> DataFrame:
     """The newest complete version of the dataset at ``path``."""
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no complete version of dataset {path}")
-    return spark.read.format(file_format).load(version)
+    reader = spark.read.format(file_format).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(version)
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the dataset's new version and return it read back."""
     version = write_dataset(df, path, partition_by=partition_by)
     return df.sparkSession.read.parquet(version)
+
+
+# ------------------------------------------------------------ append-only sets
+
+def append_batch(df: DataFrame, path: str) -> str:
+    """Append ``df`` as one more committed batch of the dataset at ``path``.
+
+    Each batch is its own folder; only batches with Spark's ``_SUCCESS`` marker
+    are part of the dataset, so a stopped append leaves nothing visible and
+    can simply be run again.
+    """
+    return write_dataset(df, path)
+
+
+def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """Union of all committed batches at ``path`` (None when there is none)."""
+    versions = committed_versions(spark, path)
+    if not versions:
+        return None
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*[f"{path.rstrip('/')}/{v}" for v in versions])
