@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tariffscope.config import cut_lineage
 from tariffscope.operators import listings, quality, valuation
 from tariffscope.operators.silver import silver_declarations, silver_prices
 from tariffscope.schemas import BRONZE_DECLARATIONS, DEFAULT_CARDS_PER_CATEGORY, DEFAULT_SHOP_BASE, PRICE_COLUMNS
@@ -235,7 +236,9 @@ def pages_to_prices(
     kept and skipped-duplicate counts per configured category. An empty result
     raises and keeps the previous CSV.
     """
-    kept = listings.kept_cards(listings.crawl_events(pages, base_url), cap)
+    # The cards are parsed once: the CSV write, the counts and the returned
+    # records all read this checkpoint.
+    kept = cut_lineage(listings.kept_cards(listings.crawl_events(pages, base_url), cap))
     records = listings.price_records(kept)
     csv_source.write_price_csv(records, output, PRICE_COLUMNS)
     counts = listings.category_counts(kept, categories)
