@@ -78,13 +78,18 @@ def _ship_parser() -> None:
 
 
 def raw_cards(pages: DataFrame) -> DataFrame:
-    """One row per card of every status-200 page (copies of a page included)."""
+    """One row per card of every status-200 page (copies of a page included).
+
+    Parsing is Python work per page, so when the page scan yields fewer
+    splits than the cluster has cores (a few large files), the pages are
+    spread round-robin first; a many-file input keeps its scan splits.
+    """
     _ship_parser()
-    return (
-        pages.where(F.col("status") == 200)
-        .select("crawl_id", "fetch_seq", "html")
-        .mapInPandas(_extract_batches, RAW_CARD_SCHEMA)
-    )
+    ok = pages.where(F.col("status") == 200).select("crawl_id", "fetch_seq", "html")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if ok.rdd.getNumPartitions() < cores:
+        ok = ok.repartition(cores)
+    return ok.mapInPandas(_extract_batches, RAW_CARD_SCHEMA)
 
 
 def interpret_cards(cards: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tariffscope.config import cut_lineage
 from tariffscope.operators import valuation as val
 from tariffscope.plans import inputs
 
@@ -21,12 +22,20 @@ def reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valuation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declaration valued against the all-time reference prices."""
-    return val.value_declarations(
-        inputs.declarations(spark, data_dir),
-        inputs.table(spark, data_dir, "product_map"),
-        val.reference_prices(inputs.prices(spark, data_dir)),
-        inputs.table(spark, data_dir, "fx_rates"),
+    """Every declaration valued against the all-time reference prices.
+
+    Materialised once in the shared checkpoint folder: the marts built on it
+    scan it several times (exact medians take three passes), and a reliable
+    checkpoint keeps them from recomputing the matching and the reference
+    prices on each pass.
+    """
+    return cut_lineage(
+        val.value_declarations(
+            inputs.declarations(spark, data_dir),
+            inputs.table(spark, data_dir, "product_map"),
+            val.reference_prices(inputs.prices(spark, data_dir)),
+            inputs.table(spark, data_dir, "fx_rates"),
+        )
     )
 
 
