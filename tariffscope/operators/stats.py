@@ -58,7 +58,10 @@ def exact_percentiles(
         F.max("__v").alias("__max"),
         F.percentile_approx("__v", lows + highs, SKETCH_ACCURACY).alias("__q"),
     )
-    small = F.col("__n") <= WHOLE_GROUP_ROWS
+    # The sketch brackets rank ceil(q x n) while interpolation needs the ranks
+    # around p x (n - 1), up to one rank apart: a group whose margin spans
+    # fewer than three ranks is bracketed whole.
+    small = (F.col("__n") <= WHOLE_GROUP_ROWS) | (F.col("__n") * margin < 3)
     bounds = sketch.select(
         *[F.col(k).alias(f"__k_{k}") for k in keys],
         "__n",
