@@ -367,7 +367,7 @@ def lake_refresh(
             ).collect()
         _mark(spark, f"{run}/{stage}")
         if stop_after == stage:
-            return lake_inventory(spark, root)
+            return lake_inventory(spark, root, include_marts=done("gold_marts"))
     _mark(spark, f"{run}/complete")
     return lake_inventory(spark, root)
 
@@ -383,15 +383,17 @@ LAKE_DATASETS = (
 MART_TABLES = ("mart_risk_by_hs_code", "mart_daily_kpis")
 
 
-def lake_inventory(spark: SparkSession, root: str, database: str = GOLD_DATABASE) -> DataFrame:
+def lake_inventory(
+    spark: SparkSession, root: str, database: str = GOLD_DATABASE, include_marts: bool = True
+) -> DataFrame:
     """Row counts of the current version of every lake dataset and mart table."""
     rows = []
     for layer, name in LAKE_DATASETS:
         path = dataset_path(root, layer, name)
         if current_version(spark, path) is not None:
             rows.append((layer, name, read_dataset(spark, path).count()))
-    for name in MART_TABLES:
-        if spark.catalog.tableExists(name, database):
+    for name in MART_TABLES if include_marts else ():
+        if spark.catalog.tableExists(f"`{database}`.`{name}`"):
             rows.append(("gold", name, spark.table(f"`{database}`.`{name}`").count()))
     return spark.createDataFrame(rows, T.StructType([
         T.StructField("layer", T.StringType()),

@@ -83,7 +83,7 @@ def read_table(
                 )
         return spark.read.jdbc(url, table, properties=props)
     name = f"`{database}`.`{table}`" if database else f"`{table}`"
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(name):
         raise FileNotFoundError(f"SQL table {name} does not exist")
     return spark.table(name)
 
