@@ -46,15 +46,14 @@ def shared_dir(spark: SparkSession) -> str:
 def lake_root(spark: SparkSession, data_dir: str) -> str:
     """Lake root for the datasets derived from one input folder.
 
-    ``spark.tariffscope.lake.root`` wins when set; otherwise the lake lives in
-    the shared folder under a name derived from the input folder, so reruns
-    over the same inputs replace the same datasets.
+    The base is ``spark.tariffscope.lake.root`` when set, else a folder in the
+    shared checkpoint folder; under it each input folder gets its own lake,
+    named from its path, so reruns over the same inputs replace the same
+    datasets and different inputs never mix.
     """
-    root = spark.conf.get(LAKE_CONF, None)
-    if root:
-        return root.rstrip("/")
+    base = spark.conf.get(LAKE_CONF, None) or f"{shared_dir(spark)}/tariffscope-lake"
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tariffscope-lake/{tag}"
+    return f"{base.rstrip('/')}/{tag}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
