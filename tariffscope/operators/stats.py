@@ -6,9 +6,10 @@ percentile is found in passes that never need a group in one place:
 
 1. one aggregate per group: its size, min, max and an approximate-percentile
    sketch (mergeable, bounded memory) that brackets each wanted rank;
-2. one aggregate counting, per group, the rows below each bracket;
-3. only the rows inside a bracket (a tiny slice of a large group; all rows of
-   a small group) are ranked, and the wanted ranks are read off.
+2. one aggregate counting, per group, the rows below each bracket and
+   gathering the values inside it: a slice of 2 x margin of a large group,
+   the whole of a small one (at most ``WHOLE_GROUP_ROWS`` values);
+3. the wanted ranks are read from the sorted bracket.
 
 Percentiles interpolate linearly: the p-th value sits at position p x (n - 1)
 of the ascending values counted from 0, so p = 0.5 is the usual median (the
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 SKETCH_ACCURACY = 100_000
 BRACKET_MARGIN = 10
 # Groups up to this size are bracketed whole, so the sketch is not relied on.
-WHOLE_GROUP_ROWS = 100_000
+WHOLE_GROUP_ROWS = 30_000
 
 
 def _key_cond(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
@@ -44,7 +45,9 @@ def exact_percentiles(
 
     NULL values are ignored; NULL keys form groups of their own. Returns the
     keys, the number of non-NULL values as ``count_name`` and one double column
-    per probability (named ``names`` or p0, p1, ...).
+    per probability (named ``names`` or p0, p1, ...). Two aggregation passes:
+    the sketch, then per group the count below each bracket and the sorted
+    values inside it, from which the wanted ranks are read.
     """
     names = names or [f"p{i}" for i in range(len(probs))]
     margin = BRACKET_MARGIN / SKETCH_ACCURACY
@@ -62,81 +65,36 @@ def exact_percentiles(
     # around p x (n - 1), up to one rank apart: a group whose margin spans
     # fewer than three ranks is bracketed whole.
     small = (F.col("__n") <= WHOLE_GROUP_ROWS) | (F.col("__n") * margin < 3)
+    k = len(probs)
     bounds = sketch.select(
-        *[F.col(k).alias(f"__k_{k}") for k in keys],
+        *[F.col(c).alias(f"__k_{c}") for c in keys],
         "__n",
-        *[F.when(small, F.col("__min")).otherwise(F.col("__q")[i]).alias(f"__lo{i}") for i in range(len(probs))],
-        *[
-            F.when(small, F.col("__max")).otherwise(F.col("__q")[len(probs) + i]).alias(f"__hi{i}")
-            for i in range(len(probs))
-        ],
+        *[F.when(small, F.col("__min")).otherwise(F.col("__q")[i]).alias(f"__lo{i}") for i in range(k)],
+        *[F.when(small, F.col("__max")).otherwise(F.col("__q")[k + i]).alias(f"__hi{i}") for i in range(k)],
     )
     # One row per group: the planner broadcasts it when the group count is small.
     joined = vals.join(bounds, _key_cond(vals, bounds, keys, "__k_"))
-
-    below = joined.groupBy(*keys).agg(
+    v = F.col("__v")
+    brackets = joined.groupBy(*keys).agg(
         F.first("__n").alias("__n"),
-        *[F.count_if(F.col("__v") < F.col(f"__lo{i}")).alias(f"__below{i}") for i in range(len(probs))],
-    )
-
-    in_bracket = F.array(
+        *[F.count_if(v < F.col(f"__lo{i}")).alias(f"__below{i}") for i in range(k)],
         *[
-            F.when(
-                (F.col("__v") >= F.col(f"__lo{i}")) & (F.col("__v") <= F.col(f"__hi{i}")),
-                F.struct(F.lit(i).alias("j"), F.col("__v").alias("v")),
-            )
-            for i in range(len(probs))
-        ]
-    )
-    bracket = (
-        joined.select(*keys, F.explode(F.array_compact(in_bracket)).alias("__b"))
-        .select(*keys, F.col("__b.j").alias("__j"), F.col("__b.v").alias("__v"))
-    )
-    ranked = bracket.withColumn(
-        "__rk", F.row_number().over(Window.partitionBy(*keys, "__j").orderBy("__v"))
-    )
-
-    targets = below.select(
-        *[F.col(k).alias(f"__k_{k}") for k in keys],
-        "__n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("j"),
-                        F.lit(p).alias("p"),
-                        F.col(f"__below{i}").alias("below"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("__t"),
-    ).select(
-        *[f"__k_{k}" for k in keys],
-        "__n",
-        F.col("__t.j").alias("__tj"),
-        (F.col("__t.p") * (F.col("__n") - 1)).alias("__pos"),
-        F.col("__t.below").alias("__below"),
-    )
-    picked = ranked.join(
-        targets,
-        _key_cond(ranked, targets, keys, "__k_") + [ranked["__j"] == targets["__tj"]],
-    )
-    floor_rank = F.floor(F.col("__pos")) + 1 - F.col("__below")
-    ceil_rank = F.ceil(F.col("__pos")) + 1 - F.col("__below")
-    per_prob = picked.groupBy(*keys, "__j").agg(
-        F.first("__n").alias("__n"),
-        F.first("__pos").alias("__pos"),
-        F.max(F.when(F.col("__rk") == floor_rank, F.col("__v"))).cast("double").alias("__vf"),
-        F.max(F.when(F.col("__rk") == ceil_rank, F.col("__v"))).cast("double").alias("__vc"),
-    )
-    frac = F.col("__pos") - F.floor(F.col("__pos"))
-    interpolated = F.when(frac == 0, F.col("__vf")).otherwise(F.col("__vf") + frac * (F.col("__vc") - F.col("__vf")))
-    result = per_prob.groupBy(*keys).agg(
-        F.first("__n").alias(count_name),
-        *[F.max(F.when(F.col("__j") == i, interpolated)).alias(name) for i, name in enumerate(names)],
+            F.array_sort(
+                F.collect_list(F.when((v >= F.col(f"__lo{i}")) & (v <= F.col(f"__hi{i}")), v))
+            ).alias(f"__br{i}")
+            for i in range(k)
+        ],
     )
-    return result
+    outputs = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        pos = F.lit(p) * (F.col("__n") - 1)
+        lo_idx = (F.floor(pos) + 1 - F.col(f"__below{i}")).cast("int")
+        hi_idx = (F.ceil(pos) + 1 - F.col(f"__below{i}")).cast("int")
+        vf = F.element_at(f"__br{i}", lo_idx).cast("double")
+        vc = F.element_at(f"__br{i}", hi_idx).cast("double")
+        frac = pos - F.floor(pos)
+        outputs.append(F.when(frac == 0, vf).otherwise(vf + frac * (vc - vf)).alias(name))
+    return brackets.select(*keys, F.col("__n").alias(count_name), *outputs)
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median", count_name: str = "n") -> DataFrame:
@@ -144,7 +102,9 @@ def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median
     return exact_percentiles(df, keys, value, [0.5], [name], count_name)
 
 
-def weighted_median(df: DataFrame, keys: list[str], value: str, weight: str, name: str = "median") -> DataFrame:
+def weighted_median(
+    df: DataFrame, keys: list[str], value: str, weight: str, name: str = "median", compact_first: bool = True
+) -> DataFrame:
     """Exact median per group over pre-aggregated (value, weight) rows.
 
     Used after rows have been compacted to counts per distinct value, so a
@@ -152,7 +112,9 @@ def weighted_median(df: DataFrame, keys: list[str], value: str, weight: str, nam
     or two middle positions. Returns the keys, ``n`` (total weight) and the
     median as a double.
     """
-    compact = df.groupBy(*keys, value).agg(F.sum(weight).alias("__w"))
+    compact = df.groupBy(*keys, value).agg(F.sum(weight).alias("__w")) if compact_first else df.withColumn(
+        "__w", F.col(weight)
+    )
     ordered = Window.partitionBy(*keys).orderBy(value)
     running = compact.select(
         *keys,
