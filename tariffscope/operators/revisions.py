@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffscope.config import cut_lineage
 from tariffscope.operators.silver import silver_declarations
 from tariffscope.schemas import DECLARATION_BUSINESS_COLUMNS, DECLARATION_COLUMNS
 
@@ -73,9 +74,11 @@ def revision_lag_profile(revisions: DataFrame, silver: DataFrame) -> DataFrame:
 
     Identical revision rows count once. The lag of a revision is the number of
     days from its declaration's Silver filing date to the UTC date of its
-    extraction; the median is exact.
+    extraction. Lags are whole days, so the exact median is taken over compact
+    (month, op, lag) counts: one aggregation, then a running count per group.
+    Declaration ids are unique, so the filing-date lookup is a plain join.
     """
-    from tariffscope.operators.stats import exact_median
+    from tariffscope.operators.stats import weighted_median
 
     distinct = revisions.dropDuplicates()
     utc = F.to_utc_timestamp(F.col("extracted_at"), F.current_timezone())
@@ -85,15 +88,25 @@ def revision_lag_profile(revisions: DataFrame, silver: DataFrame) -> DataFrame:
         F.date_format(utc, "yyyy-MM").alias("month"),
         F.to_date(utc).alias("__extracted_day"),
     )
-    known = silver.select(F.col("id").alias("__kid"), F.col("DATE_DEPOT").alias("__filed")).dropDuplicates(["__kid"])
-    joined = dated.join(known, F.col("id") == F.col("__kid"), "left").withColumn(
-        "__lag", F.when(F.col("__filed").isNotNull(), F.datediff("__extracted_day", "__filed"))
-    )
-    counts = joined.groupBy("month", "op").agg(
-        F.count(F.lit(1)).alias("revisions"),
-        F.count_if(F.col("__kid").isNotNull()).alias("known_ids"),
+    known = silver.select(F.col("id").alias("__kid"), F.col("DATE_DEPOT").alias("__filed"))
+    joined = dated.join(known, F.col("id") == F.col("__kid"), "left")
+    compact = joined.groupBy(
+        "month",
+        "op",
+        F.col("__kid").isNotNull().alias("__known"),
+        F.datediff("__extracted_day", "__filed").alias("__lag"),
+    ).agg(F.count(F.lit(1)).alias("__cnt"))
+    compact = cut_lineage(compact)
+    counts = compact.groupBy("month", "op").agg(
+        F.sum("__cnt").alias("revisions"),
+        F.sum(F.when(F.col("__known"), F.col("__cnt")).otherwise(0)).alias("known_ids"),
     )
-    med = exact_median(joined.where(F.col("__kid").isNotNull()), ["month", "op"], "__lag", "median_lag_days").drop("n")
+    lags = compact.where(F.col("__known") & F.col("__lag").isNotNull())
+    med = weighted_median(lags, ["month", "op"], "__lag", "__cnt", "median_lag_days", compact_first=False).drop("n")
     return counts.join(med, [counts["month"].eqNullSafe(med["month"]), counts["op"].eqNullSafe(med["op"])], "left").select(
-        counts["month"], counts["op"], "revisions", "known_ids", "median_lag_days"
+        counts["month"],
+        counts["op"],
+        F.col("revisions").cast("bigint").alias("revisions"),
+        F.col("known_ids").cast("bigint").alias("known_ids"),
+        "median_lag_days",
     )

@@ -543,6 +543,72 @@ SELECT id, first_id FROM (
 SILVER_DECLARATIONS_BY_MONTH = _with(SILVER_DECLARATIONS_CTE) + """
 SELECT strftime(DATE_DEPOT, '%Y-%m') AS month, count(*) AS rows FROM sd GROUP BY 1"""
 
+def _quality_rows(dataset: str, cte: str, columns: list[str], dup_keys: list[str], extra: dict[str, str]) -> str:
+    n = f"(SELECT count(*) FROM {cte})"
+    checks = {f"null_{c}": f"{c} IS NULL" for c in columns}
+    checks.update(extra)
+    parts = [
+        f"SELECT '{dataset}' AS dataset, 'silver_rows' AS \"check\", {n} AS value, NULL::DOUBLE AS pct",
+    ]
+    for name, cond in checks.items():
+        parts.append(
+            f"SELECT '{dataset}', '{name}', count(*) FILTER (WHERE {cond}), "
+            f"CASE WHEN {n} > 0 THEN count(*) FILTER (WHERE {cond}) * 100.0 / {n} ELSE 0.0 END FROM {cte}"
+        )
+    dup = f"(SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM {cte} GROUP BY {', '.join(dup_keys)} HAVING count(*) > 1))"
+    parts.append(f"SELECT '{dataset}', 'duplicate_rows', {dup}, CASE WHEN {n} > 0 THEN {dup} * 100.0 / {n} ELSE 0.0 END")
+    return "\nUNION ALL ".join(parts)
+
+
+_DECL_COLS = SILVER_COLUMNS.split(", ")
+_PRICE_COLS = ["marque", "modele", "prix", "devise", "type_prix", "site_source", "url", "date_scraping", "categorie"]
+
+BRONZE_TO_SILVER = (
+    _with(SILVER_DECLARATIONS_CTE, SILVER_PRICES_CTE)
+    + " SELECT dataset, \"check\", CAST(value AS BIGINT) AS value, pct FROM (\n"
+    + "SELECT 'declarations' AS dataset, 'bronze_rows' AS \"check\", (SELECT count(*) FROM declarations) AS value, NULL::DOUBLE AS pct\n"
+    + "UNION ALL SELECT 'prices', 'bronze_rows', (SELECT count(*) FROM price_listings), NULL::DOUBLE\nUNION ALL "
+    + _quality_rows("declarations", "sd", _DECL_COLS, _DECL_COLS[1:], {})
+    + "\nUNION ALL "
+    + _quality_rows(
+        "prices",
+        "sp",
+        _PRICE_COLS,
+        ["url"],
+        {
+            "invalid_urls": "url IS NULL OR NOT starts_with(url, 'https://shop.example')",
+            "invalid_prices": "prix IS NULL OR prix <= 0",
+        },
+    )
+    + ")"
+)
+
+SILVER_TO_GOLD = """
+SELECT 'product_matches' AS dataset, count(*) AS rows FROM declarations
+UNION ALL SELECT 'fct_declarations_valuation', count(*) FROM declarations"""
+
+DECLARATIONS_SQL_REFRESH = "SELECT 'declarations' AS table_name, count(*) AS rows_written FROM declarations"
+
+GOLD_MARTS = _VALUATION + """
+SELECT 'stg_declarations' AS name, 'view' AS kind, (SELECT count(*) FROM sd) AS rows
+UNION ALL SELECT 'stg_market_prices', 'view', (SELECT count(*) FROM sp)
+UNION ALL SELECT 'stg_product_matches', 'view', (SELECT count(*) FROM matches)
+UNION ALL SELECT 'fct_declarations_valuation', 'table', (SELECT count(*) FROM valuation)
+UNION ALL SELECT 'mart_risk_by_hs_code', 'table', (SELECT count(DISTINCT CODE_NGP_INITIAL) + count(DISTINCT CASE WHEN CODE_NGP_INITIAL IS NULL THEN 1 END) FROM valuation)
+UNION ALL SELECT 'mart_daily_kpis', 'table', (SELECT count(DISTINCT DATE_DEPOT) + count(DISTINCT CASE WHEN DATE_DEPOT IS NULL THEN 1 END) FROM valuation)
+UNION ALL SELECT 'assert_positive_declared_value', 'test', (SELECT count(*) FROM sd WHERE VALEUR_INITIALE IS NULL OR VALEUR_INITIALE <= 0)"""
+
+LAKE_REFRESH = _VALUATION + """
+SELECT 'bronze' AS layer, 'declarations' AS dataset, (SELECT count(*) FROM declarations) AS rows
+UNION ALL SELECT 'bronze', 'prices', (SELECT count(*) FROM price_listings)
+UNION ALL SELECT 'silver', 'declarations', (SELECT count(*) FROM sd)
+UNION ALL SELECT 'silver', 'prices', (SELECT count(*) FROM sp)
+UNION ALL SELECT 'gold', 'product_matches', (SELECT count(*) FROM matches)
+UNION ALL SELECT 'gold', 'fct_declarations_valuation', (SELECT count(*) FROM valuation)
+UNION ALL SELECT 'gold', 'mart_risk_by_hs_code', (SELECT count(DISTINCT CODE_NGP_INITIAL) + count(DISTINCT CASE WHEN CODE_NGP_INITIAL IS NULL THEN 1 END) FROM valuation)
+UNION ALL SELECT 'gold', 'mart_daily_kpis', (SELECT count(DISTINCT DATE_DEPOT) + count(DISTINCT CASE WHEN DATE_DEPOT IS NULL THEN 1 END) FROM valuation)"""
+
+
 STATEMENTS = {
     "silver_declarations": SILVER_DECLARATIONS,
     "silver_prices": SILVER_PRICES,
@@ -598,4 +664,9 @@ STATEMENTS = {
     "stream_valuation_alerts": STREAM_VALUATION_ALERTS,
     "stream_duplicate_declarations": STREAM_DUPLICATE_DECLARATIONS,
     "silver_declarations_by_month": SILVER_DECLARATIONS_BY_MONTH,
+    "bronze_to_silver": BRONZE_TO_SILVER,
+    "silver_to_gold": SILVER_TO_GOLD,
+    "declarations_sql_refresh": DECLARATIONS_SQL_REFRESH,
+    "gold_marts": GOLD_MARTS,
+    "lake_refresh": LAKE_REFRESH,
 }
