@@ -30,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        path = spark.sparkContext._jsc.sc().conf().get(CHECKPOINT_CONF, "")
+        path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, "")
     if not path:
         if not _is_local(spark):
             raise RuntimeError(

@@ -24,7 +24,6 @@ from tariffscope.sources import sqltable
 from tariffscope.sources.lake import (
     append_batch,
     check_reachable,
-    committed_versions,
     current_version,
     dataset_path,
     path_exists,
@@ -404,7 +403,6 @@ def lake_inventory(
 
 __all__ = [
     "bronze_to_silver",
-    "committed_versions",
     "gold_marts",
     "incremental_silver",
     "lake_inventory",

@@ -84,3 +84,32 @@ def merge(revisions: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_SIZE)
         .parquet(path)
     )
     return applied
+
+
+# ------------------------------------------------------------ keyed upserts
+
+DEFAULT_BUCKETS = 256
+
+
+def upsert(updates: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace or insert ``updates`` rows by ``key`` in a hash-bucketed dataset.
+
+    Only the buckets holding an updated key are read and rewritten (dynamic
+    partition overwrite). Rows carry complete values, so applying the same
+    updates twice leaves the dataset unchanged.
+    """
+    spark = updates.sparkSession
+    rows = updates.withColumn("key_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    # Dynamic partition overwrites write no root commit marker: the folder is the dataset.
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path)
+        touched = rows.select("key_bucket").distinct()
+        kept = stored.join(touched, "key_bucket", "left_semi").join(rows.select(key), key, "left_anti")
+        rows = kept.unionByName(rows.select(*kept.columns))
+    # Materialise before overwriting the partitions it was read from.
+    rows = cut_lineage(rows)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("key_bucket")

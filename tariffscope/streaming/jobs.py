@@ -111,20 +111,25 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_prices_stream(stream: DataFrame, folder: str) -> None:
-    """Latest known price per URL, maintained as streaming state (one row per URL)."""
+    """Latest known price per URL, maintained as streaming state (one row per URL).
+
+    Update mode emits, per micro-batch, the complete new state of the URLs it
+    touched; they are upserted into a URL-bucketed result, so a trigger
+    rewrites only the buckets of those URLs.
+    """
     state = current_prices(silver_prices(stream))
     result = f"{folder}/result"
 
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        write_dataset(batch, result)
+    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+        keyed.upsert(batch, result, "url")
 
-    _run(state.writeStream.outputMode("complete").foreachBatch(publish_batch), f"{folder}/checkpoint")
+    _run(state.writeStream.outputMode("update").foreachBatch(upsert_batch), f"{folder}/checkpoint")
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = stream_folder(spark, data_dir, "current_prices")
     current_prices_stream(table_stream(spark, data_dir, "price_listings"), folder)
-    return read_dataset(spark, f"{folder}/result")
+    return keyed.read_keyed(spark, f"{folder}/result")
 
 
 # ------------------------------------------------------------ change feed

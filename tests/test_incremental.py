@@ -158,7 +158,7 @@ def test_stream_current_prices_and_pages(spark, scratch_dir):
     for i, p in enumerate(parts):
         _release(spark, p, src, i)
         streams.current_prices_stream(_stream(spark, px.schema, src), f"{scratch_dir}/px_job")
-    got = read_dataset(spark, f"{scratch_dir}/px_job/result")
+    got = keyed.read_keyed(spark, f"{scratch_dir}/px_job/result")
     expected = current_prices(silver_prices(px))
     assert _same(got.select("url", "first_seen", "last_seen", "prix", "sightings"),
                  expected.select("url", "first_seen", "last_seen", "prix", "sightings"))
