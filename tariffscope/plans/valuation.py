@@ -65,3 +65,16 @@ def ratio_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.unit_value_outliers(inputs.declarations(spark, data_dir), inputs.table(spark, data_dir, "fx_rates"))
+
+
+def declaration_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tariffscope.operators.risk import declaration_risk_score as score
+
+    return score(
+        inputs.declarations(spark, data_dir),
+        inputs.table(spark, data_dir, "product_map"),
+        val.reference_prices(inputs.prices(spark, data_dir)),
+        inputs.table(spark, data_dir, "fx_rates"),
+        inputs.table(spark, data_dir, "hs_codes"),
+        inputs.table(spark, data_dir, "countries"),
+    )

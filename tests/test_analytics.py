@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -249,3 +250,34 @@ def test_anomaly_scores_and_clusters(tables):
     per_family = clusters.groupBy("family").agg(F.countDistinct("cluster").alias("k"), F.min("cluster").alias("lo")).collect()
     assert per_family and all(r["lo"] == 0 and 1 <= r["k"] <= 3 * len(per_family) for r in per_family)
     assert clusters.select("id").distinct().count() == clusters.count()
+
+
+def test_risk_score_agrees_with_the_audits(spark):
+    from tariffscope.plans import declarations, valuation
+
+    d = sf_dir("sf0.01")
+    got = {r["id"]: r for r in valuation.declaration_risk_score(spark, d).collect()}
+    verdicts = {r["id"]: r["verdict"] for r in valuation.valuation_rows(spark, d).collect()}
+    outliers = {r["id"] for r in valuation.unit_value_outliers(spark, d).collect()}
+    reclass = {r["id"]: r["reclassification"] for r in declarations.reclassification_audit(spark, d).collect()}
+    coherence = {r["id"]: r["coherence"] for r in declarations.currency_coherence(spark, d).collect()}
+    silver = {r["id"]: r for r in declarations.silver_declarations_rows(spark, d).collect()}
+    assert len(got) == len(silver)
+    for i, r in got.items():
+        s = silver[i]
+        outside = (
+            s["POIDS"] is not None
+            and s["POIDS_INITIAL"] is not None
+            and abs(s["POIDS"] - s["POIDS_INITIAL"]) > abs(s["POIDS_INITIAL"]) * Decimal("0.02") + Decimal("0.005")
+        )
+        flags = {
+            "minore": verdicts[i] == "MINORE",
+            "unit_value_outlier": i in outliers,
+            "cross_family": reclass[i] == "cross_family",
+            "unexpected_currency": coherence[i] == "unexpected",
+            "weight_outside": outside,
+        }
+        assert {k: r[k] for k in flags} == flags
+        assert r["risk_score"] == 3 * flags["minore"] + 2 * flags["unit_value_outlier"] + sum(
+            flags[k] for k in ("cross_family", "unexpected_currency", "weight_outside")
+        )
