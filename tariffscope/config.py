@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 LAKE_CONF = "spark.tariffscope.lake.root"
+# Storage layout of the lake (dataset versions, keyed datasets, stream state).
+# A new layout lives beside older ones instead of reading their state.
+LAKE_LAYOUT = "layout-3"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -53,7 +56,7 @@ def lake_root(spark: SparkSession, data_dir: str) -> str:
     """
     base = spark.conf.get(LAKE_CONF, None) or f"{shared_dir(spark)}/tariffscope-lake"
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{tag}"
+    return f"{base.rstrip('/')}/{LAKE_LAYOUT}/{tag}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -137,11 +137,12 @@ def refresh_declarations_table(
     database: str | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: dict[str, str] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Full refresh of the declarations SQL table; reports the count read back."""
     cols = [f.name for f in BRONZE_DECLARATIONS.fields]
     written = sqltable.refresh_table(
-        declarations.select(*cols), table, database, url=jdbc_url, properties=jdbc_properties
+        declarations.select(*cols), table, database, url=jdbc_url, properties=jdbc_properties, folder=folder
     )
     return declarations.sparkSession.createDataFrame([(table, written)], "table_name string, rows_written bigint")
 
@@ -186,11 +187,10 @@ def publish_marts(fact: DataFrame, root: str, database: str = GOLD_DATABASE) ->
         "mart_risk_by_hs_code": valuation.risk_by_hs_code(fact),
         "mart_daily_kpis": valuation.daily_kpis(fact),
     }
-    out = {}
-    for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
-        out[name] = spark.table(f"`{database}`.`{name}`")
-    return out
+    return {
+        name: sqltable.replace_table(df, name, database, f"{root}/warehouse/{database}.db/{name}")
+        for name, df in tables.items()
+    }
 
 
 def gold_marts(

@@ -120,4 +120,9 @@ def declarations_sql_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = _root(spark, data_dir)
     ensure_database(spark, "customs_source", f"{root}/warehouse/customs_source.db")
-    return jobs.refresh_declarations_table(read_table(spark, data_dir, "declarations"), "declarations", "customs_source")
+    return jobs.refresh_declarations_table(
+        read_table(spark, data_dir, "declarations"),
+        "declarations",
+        "customs_source",
+        folder=f"{root}/warehouse/customs_source.db/declarations",
+    )

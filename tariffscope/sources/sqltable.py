@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffscope.sources.lake import write_dataset
+
 DECLARATIONS_DDL = (
     "id BIGINT, DATE_DEPOT STRING, VALEUR_INITIALE DOUBLE, VALEUR DOUBLE, POIDS DOUBLE, "
     "POIDS_INITIAL DOUBLE, CODE_NGP STRING, CODE_NGP_INITIAL STRING, PAYS STRING, DEVISE STRING"
@@ -27,6 +29,26 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
+def _qualified(table: str, database: str | None) -> str:
+    return f"`{database}`.`{table}`" if database else f"`{table}`"
+
+
+def replace_table(df: DataFrame, table: str, database: str | None, folder: str, ddl: str | None = None) -> DataFrame:
+    """Replace a catalog table by a new committed version of its data.
+
+    The rows are bulk-written as a new version under ``folder``; only then is
+    the table dropped and recreated over that version, so a failed load never
+    leaves a half-filled table and a rerun never meets a leftover location.
+    """
+    spark = df.sparkSession
+    version = write_dataset(df, folder)
+    name = _qualified(table, database)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    columns = f"({ddl}) " if ddl else ""
+    spark.sql(f"CREATE TABLE {name} {columns}USING parquet LOCATION '{version}'")
+    return spark.table(name)
+
+
 def refresh_table(
     df: DataFrame,
     table: str,
@@ -35,20 +57,26 @@ def refresh_table(
     url: str | None = None,
     properties: dict[str, str] | None = None,
     jdbc_types: str = JDBC_COLUMN_TYPES,
+    folder: str | None = None,
 ) -> int:
-    """Drop, recreate and bulk-load ``table``; return the row count read back."""
+    """Drop, recreate and bulk-load ``table``; return the row count read back.
+
+    Over JDBC the database table is dropped, created with ``jdbc_types`` and
+    loaded. In the session catalog the table is recreated over a new version
+    of its data in ``folder`` (by default the database's folder).
+    """
     spark = df.sparkSession
     if url is not None:
         props = dict(properties or {})
         props["createTableColumnTypes"] = jdbc_types
         df.write.jdbc(url, table, mode="overwrite", properties=props)
         return spark.read.jdbc(url, table, properties=properties or {}).count()
-    name = f"`{database}`.`{table}`" if database else f"`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet")
-    columns = [c.strip().split(" ")[0] for c in ddl.split(",")]
-    df.select(*columns).write.insertInto(name, overwrite=True)
-    return spark.table(name).count()
+    fields = [c.strip().split(" ") for c in ddl.split(",")]
+    typed = df.select(*[F.col(c).cast(t.lower()).alias(c) for c, t in fields])
+    if folder is None:
+        location = spark.sql(f"DESCRIBE DATABASE `{database or 'default'}`").where("info_name = 'Location'").first()
+        folder = f"{location['info_value'].rstrip('/')}/{table}"
+    return replace_table(typed, table, database, folder, ddl).count()
 
 
 def read_table(
@@ -82,7 +110,7 @@ def read_table(
                     properties=props,
                 )
         return spark.read.jdbc(url, table, properties=props)
-    name = f"`{database}`.`{table}`" if database else f"`{table}`"
+    name = _qualified(table, database)
     if not spark.catalog.tableExists(name):
         raise FileNotFoundError(f"SQL table {name} does not exist")
     return spark.table(name)
