@@ -26,10 +26,12 @@ from tariffscope.sources.lake import (
     check_reachable,
     current_version,
     dataset_path,
+    list_names,
     path_exists,
     publish,
     read_batches,
     read_dataset,
+    touch,
     write_dataset,
 )
 
@@ -287,19 +289,10 @@ def silver_by_month(bronze: DataFrame, path: str) -> DataFrame:
 REFRESH_STAGES = ("sources_to_bronze", "bronze_to_silver", "silver_to_gold", "gold_marts")
 
 
-def _marker_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def _run_folder(spark: SparkSession, root: str) -> str:
     """The unfinished refresh run to resume, or a new run folder."""
     base = f"{root}/_refresh"
-    fs, jbase = _marker_fs(spark, base)
-    runs = []
-    if fs.exists(jbase):
-        runs = sorted(s.getPath().getName() for s in fs.listStatus(jbase) if s.getPath().getName().startswith("run-"))
+    runs = list_names(spark, base, "run-")
     if runs:
         last = f"{base}/{runs[-1]}"
         if not path_exists(spark, f"{last}/complete"):
@@ -307,11 +300,6 @@ def _run_folder(spark: SparkSession, root: str) -> str:
     return f"{base}/run-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, jpath = _marker_fs(spark, path)
-    fs.create(jpath, True).close()
-
-
 def lake_refresh(
     spark: SparkSession,
     root: str,
@@ -364,10 +352,10 @@ def lake_refresh(
                 read_dataset(spark, dataset_path(root, "gold", "fct_declarations_valuation")),
                 root,
             ).collect()
-        _mark(spark, f"{run}/{stage}")
+        touch(spark, f"{run}/{stage}")
         if stop_after == stage:
             return lake_inventory(spark, root, include_marts=done("gold_marts"))
-    _mark(spark, f"{run}/complete")
+    touch(spark, f"{run}/complete")
     return lake_inventory(spark, root)
 
 

@@ -38,7 +38,6 @@ from tariffscope.schemas import (
     DEFAULT_PRICE_TYPE,
     DEFAULT_SHOP_BASE,
     DEFAULT_SITE_SOURCE,
-    PRICE_COLUMNS,
 )
 
 BLOCKING_STATUSES = [403, 429]
@@ -251,5 +250,3 @@ def crawl_health(pages: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFra
         F.count_if(~is_fetch & F.col("usable")).alias("cards"),
     )
 
-
-RECORD_COLUMNS = PRICE_COLUMNS

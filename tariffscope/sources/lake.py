@@ -28,6 +28,20 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
+def list_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the entries of a folder starting with ``prefix`` (empty if absent)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.getPath().getName().startswith(prefix))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

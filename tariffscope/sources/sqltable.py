@@ -115,6 +115,3 @@ def read_table(
         raise FileNotFoundError(f"SQL table {name} does not exist")
     return spark.table(name)
 
-
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
