@@ -20,7 +20,7 @@ def _one(spark, expr, value, schema="v string"):
     [
         ("2,099.00 Dhs", Decimal("2099.00"), "MAD"),
         ("8 999 DH", Decimal("8999.00"), "MAD"),
-        ("8 999 DH", Decimal("8999.00"), "MAD"),
+        ("8\u00a0999 DH", Decimal("8999.00"), "MAD"),
         ("8999.00 MAD", Decimal("8999.00"), "MAD"),
         ("1 299,50 DH", Decimal("129950.00"), "MAD"),
         ("149", Decimal("149.00"), None),
@@ -79,12 +79,12 @@ def test_decimal_typing(spark, value, expected):
 
 def test_trim_keeps_tabs_and_nbsp(spark):
     assert _one(spark, trim_spaces(F.col("v")), "  abc\t") == "abc\t"
-    assert _one(spark, trim_spaces(F.col("v")), " abc ") == " abc"
-    assert _one(spark, strip_unicode(F.col("v")), "  abc\t\n") == "abc"
+    assert _one(spark, trim_spaces(F.col("v")), "\u00a0abc ") == "\u00a0abc"
+    assert _one(spark, strip_unicode(F.col("v")), "\u00a0 abc\t\n") == "abc"
 
 
 def test_match_key_laws(spark):
-    variants = ["Téléviseur 55\" 4K", "téléviseur-55 4k", "  TÉLÉVISEUR 55  4K!! ", "Téléviseur_55_4K"]
+    variants = ["Téléviseur 55\" 4K", "téléviseur-55 4k", "  TÉLÉVISEUR\u00a055  4K!! ", "Téléviseur_55_4K"]
     keys = {_one(spark, match_key_part(F.col("v")), v) for v in variants}
     assert keys == {"téléviseur 55 4k"}
     assert _one(spark, match_key_part(F.col("v")), None) == ""

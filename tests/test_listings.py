@@ -29,7 +29,7 @@ def _price(text):
         return None, None
     up = text.upper()
     cur = "MAD" if ("DH" in up or "MAD" in up) else None
-    for tok in ("DHS", "MAD", "DH", " ", " ", ","):
+    for tok in ("DHS", "MAD", "DH", "\u00a0", " ", ","):
         up = up.replace(tok, "")
     up = _strip(up)
     if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", up):
@@ -159,3 +159,26 @@ def test_crawl_health_counts(spark):
         h = health[r["crawl_id"]]
         assert h["fetches"] == r["count"]
         assert h["ok_fetches"] + h["errors"] == h["fetches"]
+
+
+def test_product_cards_match_brute_force(spark):
+    pages = spark.read.parquet(f"{sf_dir('sf0.001')}/listing_pages.parquet")
+    rows = {(r["crawl_id"], r["fetch_seq"]): r for r in pages.collect()}
+    blocked = {}
+    for (crawl, seq), r in rows.items():
+        if r["status"] in (403, 429):
+            blocked[crawl] = min(seq, blocked.get(crawl, seq))
+    expected = []
+    for (crawl, seq), r in rows.items():
+        if r["status"] != 200:
+            continue
+        usable = crawl not in blocked or seq < blocked[crawl]
+        for pos, card in enumerate(extract_cards(r["html"])):
+            href = card["href"]
+            name = _strip(card["name_attr"] or "") or (card["name_text"] or "")
+            prix, cur = _price(card["price_text"])
+            url = None if href is None else (href if href.startswith("http") else BASE + href)
+            expected.append((crawl, seq, r["categorie"], pos, href, url, _strip(card["brand_attr"] or ""), name,
+                             card["price_text"], prix, cur, usable))
+    got = [tuple(r) for r in listings.product_cards(pages).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
