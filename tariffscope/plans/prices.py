@@ -48,3 +48,7 @@ def asof_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.table(spark, data_dir, "product_map"),
         inputs.table(spark, data_dir, "fx_rates"),
     )
+
+
+def reference_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return px.reference_price_drift(inputs.prices(spark, data_dir))

@@ -609,6 +609,19 @@ UNION ALL SELECT 'gold', 'mart_risk_by_hs_code', (SELECT count(DISTINCT CODE_NGP
 UNION ALL SELECT 'gold', 'mart_daily_kpis', (SELECT count(DISTINCT DATE_DEPOT) + count(DISTINCT CASE WHEN DATE_DEPOT IS NULL THEN 1 END) FROM valuation)"""
 
 
+REFERENCE_PRICE_DRIFT = _with(SILVER_PRICES_CTE, REFERENCES_CTE) + """,
+cp AS (SELECT categorie, date_scraping AS d, prix::DOUBLE AS p FROM sp
+       WHERE categorie IS NOT NULL AND date_scraping IS NOT NULL AND prix > 0),
+days AS (SELECT DISTINCT categorie, d FROM cp),
+w AS (SELECT days.categorie, days.d, count(*) AS listings, median(cp.p) AS med
+      FROM days JOIN cp ON cp.categorie = days.categorie AND cp.d BETWEEN days.d - INTERVAL 89 DAY AND days.d
+      GROUP BY 1, 2)
+SELECT w.categorie, w.d AS date, w.listings, CASE WHEN w.listings >= 5 THEN w.med END AS prix_reference_window,
+  refs.prix_reference AS prix_reference_all,
+  CASE WHEN w.listings >= 5 THEN w.med END / refs.prix_reference - 1.0 AS drift
+FROM w JOIN refs USING (categorie)"""
+
+
 STATEMENTS = {
     "silver_declarations": SILVER_DECLARATIONS,
     "silver_prices": SILVER_PRICES,
@@ -669,4 +682,5 @@ STATEMENTS = {
     "declarations_sql_refresh": DECLARATIONS_SQL_REFRESH,
     "gold_marts": GOLD_MARTS,
     "lake_refresh": LAKE_REFRESH,
+    "reference_price_drift": REFERENCE_PRICE_DRIFT,
 }

@@ -75,6 +75,7 @@ QUERIES = {
     "silver_to_gold": jobs.silver_to_gold,
     "declarations_sql_refresh": jobs.declarations_sql_refresh,
     "gold_marts": jobs.gold_marts,
+    "reference_price_drift": prices.reference_price_drift,
 }
 
 # Queries whose inputs are first built as stand-in sources are compared in the
