@@ -329,3 +329,28 @@ __all__ = [
     "value_declarations",
     "verdict_vs_revaluation",
 ]
+
+
+def partner_family_valuation(valuation: DataFrame, hs_codes: DataFrame) -> DataFrame:
+    """Verdict counts and shares per (partner country, tariff family) route.
+
+    valued counts declarations with a verdict; minore_share and majore_share
+    are over valued ones (NULL when none), to target inspections by route.
+    """
+    fam = hs_codes.select(F.col("code").alias("__code"), "family")
+    df = valuation.join(fam, F.col("CODE_NGP_INITIAL") == F.col("__code"), "left")
+    v = F.col("verdict")
+    out = df.groupBy("PAYS", "family").agg(
+        F.count(F.lit(1)).alias("declarations"),
+        F.count(v).alias("valued"),
+        F.count_if(v == "MINORE").alias("minore"),
+        F.count_if(v == "MAJORE").alias("majore"),
+    )
+    return out.select(
+        "PAYS",
+        "family",
+        "declarations",
+        "valued",
+        F.when(F.col("valued") > 0, F.col("minore") / F.col("valued")).alias("minore_share"),
+        F.when(F.col("valued") > 0, F.col("majore") / F.col("valued")).alias("majore_share"),
+    )

@@ -622,6 +622,18 @@ SELECT w.categorie, w.d AS date, w.listings, CASE WHEN w.listings >= 5 THEN w.me
 FROM w JOIN refs USING (categorie)"""
 
 
+PARTNER_FAMILY_VALUATION = _VALUATION + """,
+g AS (
+  SELECT v.PAYS, h.family, count(*) AS declarations, count(v.verdict) AS valued,
+    count(*) FILTER (WHERE v.verdict = 'MINORE') AS minore, count(*) FILTER (WHERE v.verdict = 'MAJORE') AS majore
+  FROM valuation v LEFT JOIN hs_codes h ON h.code = v.CODE_NGP_INITIAL GROUP BY 1, 2
+)
+SELECT PAYS, family, declarations, valued,
+  CASE WHEN valued > 0 THEN minore / valued END AS minore_share,
+  CASE WHEN valued > 0 THEN majore / valued END AS majore_share
+FROM g"""
+
+
 STATEMENTS = {
     "silver_declarations": SILVER_DECLARATIONS,
     "silver_prices": SILVER_PRICES,
@@ -683,4 +695,5 @@ STATEMENTS = {
     "gold_marts": GOLD_MARTS,
     "lake_refresh": LAKE_REFRESH,
     "reference_price_drift": REFERENCE_PRICE_DRIFT,
+    "partner_family_valuation": PARTNER_FAMILY_VALUATION,
 }

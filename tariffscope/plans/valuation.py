@@ -78,3 +78,7 @@ def declaration_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.table(spark, data_dir, "hs_codes"),
         inputs.table(spark, data_dir, "countries"),
     )
+
+
+def partner_family_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return val.partner_family_valuation(valuation_rows(spark, data_dir), inputs.table(spark, data_dir, "hs_codes"))

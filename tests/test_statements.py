@@ -76,6 +76,7 @@ QUERIES = {
     "declarations_sql_refresh": jobs.declarations_sql_refresh,
     "gold_marts": jobs.gold_marts,
     "reference_price_drift": prices.reference_price_drift,
+    "partner_family_valuation": valuation.partner_family_valuation,
 }
 
 # Queries whose inputs are first built as stand-in sources are compared in the
