@@ -1,8 +1,8 @@
 """Product identity across URLs, and robust category reference prices.
 
 Product URLs that share a normalised matching key are the same product; the
-URL-key graph is split into connected components by iterative minimum-label
-propagation, with lineage cut by a reliable checkpoint each round. The
+URL-key graph is split into connected components by minimum-label propagation
+with pointer jumping, with lineage cut by a reliable checkpoint each round. The
 trimmed reference price drops outliers round by round on a compact table of
 (category, price, count), so each round is a small aggregate whatever the
 number of listings.
@@ -39,10 +39,12 @@ def cross_url_duplicates(silver_prices: DataFrame) -> DataFrame:
 def url_components(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite (url, key) graph.
 
-    Every URL starts labelled with itself; each round a key takes the smallest
-    label of its URLs and a URL the smallest label of its keys. Labels only
-    decrease, and when a round changes none, each URL holds the smallest URL
-    of its component. Returns (url, component).
+    Every URL starts labelled with itself. Each round a key takes the smallest
+    label of its URLs, a URL the smallest label of its keys, and then each URL
+    jumps to its label's own label (labels are URLs of the same component), so
+    chains shrink geometrically instead of by one hop per round. Labels only
+    decrease; when a round changes none, every URL holds the smallest URL of
+    its component. Returns (url, component).
     """
     edges = cut_lineage(edges.select("url", "key").distinct())
     labels = cut_lineage(edges.select("url").distinct().withColumn("label", F.col("url")))
@@ -50,7 +52,11 @@ def url_components(edges: DataFrame) -> DataFrame:
     while True:
         rounds += 1
         key_label = edges.join(labels, "url").groupBy("key").agg(F.min("label").alias("__kl"))
-        new = edges.join(key_label, "key").groupBy("url").agg(F.min("__kl").alias("label"))
+        hop = edges.join(key_label, "key").groupBy("url").agg(F.min("__kl").alias("label"))
+        jump = hop.select(F.col("url").alias("__lu"), F.col("label").alias("__ll"))
+        new = hop.join(jump, F.col("label") == F.col("__lu"), "left").select(
+            "url", F.least(F.col("label"), F.coalesce(F.col("__ll"), F.col("label"))).alias("label")
+        )
         new = cut_lineage(new)
         changed = (
             new.join(labels.withColumnRenamed("label", "__old"), "url")

@@ -281,3 +281,13 @@ def test_risk_score_agrees_with_the_audits(spark):
         assert r["risk_score"] == 3 * flags["minore"] + 2 * flags["unit_value_outlier"] + sum(
             flags[k] for k in ("cross_family", "unexpected_currency", "weight_outside")
         )
+
+
+def test_url_components_on_a_long_chain(spark):
+    # A made-up chain u0 - k0 - u1 - k1 - ... plus a separate pair, labelled by text order.
+    n = 64
+    edges = [(f"u{i:03d}", f"k{i:03d}") for i in range(n)] + [(f"u{i + 1:03d}", f"k{i:03d}") for i in range(n)]
+    edges += [("z1", "kz"), ("z2", "kz")]
+    got = {r["url"]: r["component"] for r in products.url_components(spark.createDataFrame(edges, "url string, key string")).collect()}
+    assert {got[f"u{i:03d}"] for i in range(n + 1)} == {"u000"}
+    assert got["z1"] == got["z2"] == "z1"
