@@ -1,7 +1,7 @@
 """Listing pages -> cards -> price records, against a plain-Python version.
 
-The brute-force version walks the crawl log the way the original scraper did:
-fetch by fetch, card by card, with a seen-set per crawl.
+The brute-force version walks the crawl log the way a sequential scraper
+would: fetch by fetch, card by card, with a seen-set per crawl.
 """
 
 from __future__ import annotations
