@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tariffscope.functions.text import trim_spaces
 
+# Major trade currencies accepted as an alternate invoice currency for any partner.
 ALTERNATE_CURRENCIES = ["USD", "EUR"]
 REVALUATION_CLASSES = ["accepted", "revalued_up", "revalued_down", "unknown"]
 WEIGHT_CLASSES = ["within", "outside", "unknown"]

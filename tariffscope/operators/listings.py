@@ -40,6 +40,7 @@ from tariffscope.schemas import (
     DEFAULT_SITE_SOURCE,
 )
 
+# HTTP statuses by which the shop blocks the crawler: that fetch and all later ones of the crawl are unusable.
 BLOCKING_STATUSES = [403, 429]
 
 RAW_CARD_SCHEMA = T.StructType(

@@ -89,7 +89,8 @@ LISTING_PAGE_COLUMNS = [
     "html",
 ]
 
-# Defaults of the price scraper whose pages the listings jobs read.
+# Defaults of the price scraper whose pages the listings jobs read: shop base URL
+# (also the valid-URL prefix), site label, price type, currency, products per category.
 DEFAULT_SHOP_BASE = "https://shop.example"
 DEFAULT_SITE_SOURCE = "shop.example"
 DEFAULT_PRICE_TYPE = "RETAIL_TTC"
