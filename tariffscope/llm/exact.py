@@ -21,6 +21,9 @@ from tariffscope.llm.common import WHITESPACE
 # which at most 1 / HOT_SHARE texts can.
 HOT_SHARE = 0.002
 SPREAD = 64
+# Texts are sorted by so many first characters, then by a hash, and only then in
+# full, so that the splitters, which the driver samples, stay small.
+HEAD = 32
 
 
 def _contents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -55,8 +58,9 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     digest = F.coalesce(F.sha2("content", 256), F.lit("")).alias("content_sha256")
     runs = (
         contents.withColumn("run", run)
-        .repartitionByRange("content", "run")
-        .groupBy("content", "run")
+        .withColumns({"head": F.substring("content", 1, HEAD), "hash": F.xxhash64("content")})
+        .repartitionByRange("head", "hash", "run")
+        .groupBy("head", "hash", "run", "content")
         .agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("n"))
         .select(digest, "best", "n")
     )

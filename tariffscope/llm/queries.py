@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffscope.llm import exact, language, mixing, pieces, sharding, simhash
+from tariffscope.llm import credentials, exact, language, mixing, pieces, sharding, simhash, urls
 from tariffscope.llm.common import in_fold
 from tariffscope.sources.tables import read_table
 
@@ -20,6 +20,14 @@ MIXTURE = {
     "form": {"prose": 0.92, "symbols": 0.035, "table": 0.035},
 }
 
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -79,3 +87,22 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts and whether it is the one kept."""
     groups = exact.exact_duplicates(_documents(spark, data_dir, "doc_id", "text"))
     return groups.withColumnRenamed("content_sha256", "text_sha256")
+
+
+def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+    found = credentials.find_credentials(_documents(spark, data_dir, "doc_id", "text"))
+    strong = F.filter("spans", lambda s: ~s["weak"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(strong), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, and by which site rule."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
