@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffscope.llm import credentials, exact, language, mixing, pieces, sharding, simhash, urls
+from tariffscope.llm import backoff, credentials, exact, language, mixing, pieces, sharding, simhash, urls, vectors
 from tariffscope.llm.common import in_fold
 from tariffscope.sources.tables import read_table
 
@@ -106,3 +106,16 @@ def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked, and by which site rule."""
     return urls.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned from six sevenths of them."""
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    held_out = in_fold("doc_id", 7, 2)
+    scored = backoff.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner products."""
+    return vectors.top_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
