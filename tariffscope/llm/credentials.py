@@ -4,8 +4,7 @@ Three kinds of match are reported wherever they occur: values assigned to a
 password-like name, access key identifiers, and long hexadecimal strings. Two
 weak kinds are reported only with a complementary part in the same scope, which
 is ``SCOPE`` characters to either side: a bare 40-character key beside an access
-identifier, and an endpoint beside an identifier, an assigned value or such a
-key.
+identifier, and an endpoint beside an identifier or an assigned value.
 
 Positions are found once per text. Parts are then joined by intervals: a scope
 is cut into bins as wide as itself, each bin keeps the first and last part of
@@ -38,7 +37,7 @@ KINDS: dict[str, tuple[str, int, int, bool]] = {
     "endpoint": (_ENDPOINT, 0, 1, False),
 }
 # A weak kind, and the kinds of which one must be in its scope.
-COMPLEMENTS = {"key": ["access"], "endpoint": ["assign", "access", "key"]}
+COMPLEMENTS = {"key": ["access"], "endpoint": ["assign", "access"]}
 
 
 def _matches(text: Column, kind: str) -> Column:

@@ -26,11 +26,11 @@ Targets = dict[str, dict[str, float]]
 
 def text_form(text: str = "text") -> Column:
     """The form of a text, a topic that needs no labels: table, emphatic, symbols or prose."""
-    share = lambda pattern: F.regexp_count(F.col(text), F.lit(pattern)) / F.length(text)
+    often = lambda pattern: F.regexp_count(F.col(text), F.lit(pattern)) * 50 > F.length(text)
     return (
-        F.when(share(r" \| ") > 0.02, "table")
-        .when(share("!!") > 0.02, "emphatic")
-        .when(share("[#$%&]{3}") > 0.02, "symbols")
+        F.when(often(r" \| "), "table")
+        .when(often("!!"), "emphatic")
+        .when(often("[#$%&]{3}"), "symbols")
         .otherwise("prose")
     )
 

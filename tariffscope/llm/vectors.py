@@ -84,7 +84,7 @@ def _search(pivots: np.ndarray, k: int):
         width = pivots.shape[1]
         asked = np.frombuffer(b"".join(queries["vector"]), "<i4").reshape(-1, width).astype(float)
         own = queries["id"].to_numpy(np.int64)
-        none = np.iinfo(np.int64).min
+        none = np.iinfo(np.int64).min + 1  # can be negated
         scores, hits = np.full((len(own), k), none), np.full((len(own), k), np.iinfo(np.int64).max)
         squares = (asked**2).sum(axis=1)
         away = np.sqrt(np.maximum(squares[:, None] + (pivots**2).sum(axis=1) - 2 * asked @ pivots.T, 0))[:, annuli["pivot"]]
@@ -111,7 +111,7 @@ def _search(pivots: np.ndarray, k: int):
                 place = np.broadcast_to(np.arange(len(ids)), found.shape)
             all_scores = np.hstack([scores[open_], np.take_along_axis(found, place, axis=1)])
             all_hits = np.hstack([hits[open_], ids[place]])
-            best = np.lexsort((all_hits, -all_scores.astype(float), all_scores == none), axis=1)[:, :k]
+            best = np.lexsort((all_hits, -all_scores), axis=1)[:, :k]
             scores[open_] = np.take_along_axis(all_scores, best, axis=1)
             hits[open_] = np.take_along_axis(all_hits, best, axis=1)
         there = scores > none
