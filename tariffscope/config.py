@@ -55,7 +55,9 @@ def lake_root(spark: SparkSession, data_dir: str) -> str:
     datasets and different inputs never mix.
     """
     base = spark.conf.get(LAKE_CONF, None) or f"{shared_dir(spark)}/tariffscope-lake"
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    # A URI names the same folder from everywhere; only a plain path depends on the working folder.
+    source = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{LAKE_LAYOUT}/{tag}"
 
 

@@ -29,9 +29,8 @@ class _CardParser(HTMLParser):
         self.cards: list[dict] = []
         self.card: dict | None = None
         self.card_depth = -1
-        self.capture: str | None = None
-        self.capture_depth = -1
-        self.pieces: list[str] = []
+        # Open fields by name: the depth of their div and the text so far. One can lie inside another.
+        self.open: dict[str, tuple[int, list[str]]] = {}
 
     def handle_starttag(self, tag, attrs):
         attr = {k: (v if v is not None else "") for k, v in attrs}
@@ -47,13 +46,10 @@ class _CardParser(HTMLParser):
                     "price_text": None,
                 }
                 self.card_depth = len(self.stack)
-        elif self.card is not None and self.capture is None and tag == "div":
+        elif self.card is not None and tag == "div":
             for field, token in (("name_text", "name"), ("price_text", "prc")):
-                if token in classes and self.card[field] is None:
-                    self.capture = field
-                    self.capture_depth = len(self.stack)
-                    self.pieces = []
-                    break
+                if token in classes and self.card[field] is None and field not in self.open:
+                    self.open[field] = (len(self.stack), [])
         if tag not in VOID_TAGS:
             self.stack.append((tag, classes))
 
@@ -74,16 +70,15 @@ class _CardParser(HTMLParser):
                 return
 
     def _closed(self, depth: int) -> None:
-        if self.capture is not None and depth <= self.capture_depth:
-            self.card[self.capture] = "".join(p.strip() for p in self.pieces)
-            self.capture = None
+        for field in [f for f, (top, _) in self.open.items() if depth <= top]:
+            self.card[field] = "".join(p.strip() for p in self.open.pop(field)[1])
         if self.card is not None and depth <= self.card_depth:
             self.cards.append(self.card)
             self.card = None
 
     def handle_data(self, data):
-        if self.capture is not None:
-            self.pieces.append(data)
+        for _, pieces in self.open.values():
+            pieces.append(data)
 
     def close(self):
         super().close()

@@ -98,7 +98,7 @@ def trimmed_reference_prices(silver_prices: DataFrame, sigmas: float = 3.0) -> D
         round_no += 1
         kept = state.where(F.col("dropped_in").isNull())
         means = kept.groupBy("categorie").agg(
-            (F.sum(F.col("prix") * F.col("cnt")) / F.sum("cnt")).cast("double").alias("__mean")
+            (F.sum(F.col("prix") * F.col("cnt")).cast("double") / F.sum("cnt")).alias("__mean")
         )
         spread = (
             kept.join(means, "categorie")
@@ -125,9 +125,10 @@ def trimmed_reference_prices(silver_prices: DataFrame, sigmas: float = 3.0) -> D
             break
     final_kept = F.col("dropped_in").isNull()
     return state.groupBy("categorie").agg(
-        (F.sum(F.when(final_kept, F.col("prix") * F.col("cnt"))) / F.sum(F.when(final_kept, F.col("cnt"))))
-        .cast("double")
-        .alias("trimmed_mean"),
+        (
+            F.sum(F.when(final_kept, F.col("prix") * F.col("cnt"))).cast("double")
+            / F.sum(F.when(final_kept, F.col("cnt")))
+        ).alias("trimmed_mean"),
         F.coalesce(F.sum(F.when(final_kept, F.col("cnt"))), F.lit(0)).cast("bigint").alias("kept"),
         F.coalesce(F.sum(F.when(~final_kept, F.col("cnt"))), F.lit(0)).cast("bigint").alias("dropped"),
         (F.coalesce(F.max("dropped_in"), F.lit(0)) + 1).cast("int").alias("rounds"),

@@ -14,10 +14,11 @@ from tariffscope.operators.valuation import priced, unit_values
 
 # Relative rank error 1 / accuracy of the quantile sketch.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct count.
-DISTINCT_RSD = 0.01
-# Below this estimate the distinct count is recounted exactly.
-EXACT_BELOW = 1_000
+# Log2 of the buckets of the distinct-count sketch: under 1% relative error.
+DISTINCT_LOG_BUCKETS = 14
+# How far below a decile its value is looked up: within the stated 0.01, so that
+# small groups get a value on either side of the decile where they have one.
+DECILE_SLACK = 0.0098
 
 
 def approx_reference_prices(silver_prices: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -29,32 +30,19 @@ def approx_reference_prices(silver_prices: DataFrame, accuracy: int = QUANTILE_A
     )
 
 
-def approx_distinct_products(silver_prices: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Distinct URLs per category and month: HLL++ estimate, exact for small groups.
-
-    Groups whose estimate is below ``EXACT_BELOW`` (where a few collisions
-    would show) are recounted exactly from their (url) pairs; only their rows
-    take part in that second pass.
-    """
+def approx_distinct_products(silver_prices: DataFrame, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
+    """Distinct URLs per category and month by a HyperLogLog sketch, which counts small groups exactly."""
     rows = silver_prices.where(
         F.col("categorie").isNotNull() & F.col("url").isNotNull() & F.col("date_scraping").isNotNull()
     ).select("categorie", F.date_format("date_scraping", "yyyy-MM").alias("month"), "url")
-    est = rows.groupBy("categorie", "month").agg(F.approx_count_distinct("url", rsd).alias("__est"))
-    small = est.where(F.col("__est") < EXACT_BELOW).select("categorie", "month")
-    exact = (
-        rows.join(small, ["categorie", "month"], "left_semi")
-        .groupBy("categorie", "month")
-        .agg(F.count_distinct("url").alias("__exact"))
-    )
-    return est.join(exact, ["categorie", "month"], "left").select(
-        "categorie", "month", F.coalesce("__exact", "__est").cast("bigint").alias("distinct_urls_approx")
-    )
+    sketch = F.hll_sketch_agg("url", log_buckets)
+    return rows.groupBy("categorie", "month").agg(F.hll_sketch_estimate(sketch).alias("distinct_urls_approx"))
 
 
 def approx_unit_value_quantiles(silver: DataFrame, fx_rates: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Deciles 1..9 of declared dirham value per kilogram, per declared code."""
     uv = unit_values(silver, fx_rates).where(F.col("unit_value").isNotNull() & F.col("CODE_NGP_INITIAL").isNotNull())
-    probs = [i / 10 for i in range(1, 10)]
+    probs = [i / 10 - DECILE_SLACK for i in range(1, 10)]
     q = uv.groupBy("CODE_NGP_INITIAL").agg(F.percentile_approx("unit_value", probs, accuracy).alias("__q"))
     return q.select(
         "CODE_NGP_INITIAL",

@@ -100,9 +100,11 @@ def declarations_cube(silver: DataFrame, hs_codes: DataFrame, fx_rates: DataFram
         _month().alias("month"),
         (F.col("VALEUR_INITIALE").cast("double") * F.col("rate")).alias("__mad"),
     )
-    return df.cube("family", "PAYS", "month").agg(
+    # The cube multiplies its input by eight, so it gets one row per finest group.
+    finest = df.groupBy("family", "PAYS", "month").agg(F.count(F.lit(1)).alias("__n"), F.sum("__mad").alias("__mad"))
+    return finest.cube("family", "PAYS", "month").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        F.count(F.lit(1)).alias("declarations"),
+        F.sum("__n").alias("declarations"),
         F.sum("__mad").alias("declared_mad"),
     )
 

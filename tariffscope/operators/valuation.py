@@ -234,6 +234,36 @@ def verdict_vs_revaluation(valuation: DataFrame) -> DataFrame:
     return counts.withColumn("share_of_verdict", share)
 
 
+def verdict_backtest_by_month(valuation: DataFrame) -> DataFrame:
+    """Per filing month, how often verdicts agree with what inspectors did to the declared value."""
+    rows = valuation.where(
+        F.col("verdict").isNotNull() & F.col("VALEUR").isNotNull() & F.col("VALEUR_INITIALE").isNotNull()
+    )
+    up, down = F.col("VALEUR") > F.col("VALEUR_INITIALE"), F.col("VALEUR") < F.col("VALEUR_INITIALE")
+    minore, majore = F.col("verdict") == "MINORE", F.col("verdict") == "MAJORE"
+    counts = rows.groupBy(F.date_format("DATE_DEPOT", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("valued"),
+        F.count_if(up).alias("revalued_up"),
+        F.count_if(minore).alias("minore"),
+        F.count_if(minore & up).alias("minore_up"),
+        F.count_if(majore).alias("majore"),
+        F.count_if(majore & down).alias("majore_down"),
+    )
+    share = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole))
+    return counts.select(
+        "month",
+        "valued",
+        "revalued_up",
+        "minore",
+        "minore_up",
+        share("minore_up", "minore").alias("minore_precision"),
+        share("minore_up", "revalued_up").alias("minore_recall"),
+        "majore",
+        "majore_down",
+        share("majore_down", "majore").alias("majore_precision"),
+    )
+
+
 def inspection_shortlist(valuation: DataFrame, k: int = 10) -> DataFrame:
     """Per declared code, the k lowest-ratio MINORE declarations (ties by id).
 

@@ -15,7 +15,7 @@ from tariffscope.sources.lake import dataset_path
 log = logging.getLogger("tariffscope")
 
 # Default snapshot moment for declarations_asof_snapshot (UTC).
-DEFAULT_SNAPSHOT_AT = "2026-01-01 00:00:00"
+DEFAULT_SNAPSHOT_AT = "2026-01-01 00:00:00Z"
 
 
 def declaration_revisions_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,10 @@ def verdict_vs_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.verdict_vs_revaluation(valuation_rows(spark, data_dir))
 
 
+def verdict_backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return val.verdict_backtest_by_month(valuation_rows(spark, data_dir))
+
+
 def inspection_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.inspection_shortlist(valuation_rows(spark, data_dir))
 

@@ -18,11 +18,8 @@ DECLARATIONS_DDL = (
     "id BIGINT, DATE_DEPOT STRING, VALEUR_INITIALE DOUBLE, VALEUR DOUBLE, POIDS DOUBLE, "
     "POIDS_INITIAL DOUBLE, CODE_NGP STRING, CODE_NGP_INITIAL STRING, PAYS STRING, DEVISE STRING"
 )
-JDBC_COLUMN_TYPES = (
-    "id BIGINT, DATE_DEPOT VARCHAR(64), VALEUR_INITIALE DOUBLE PRECISION, VALEUR DOUBLE PRECISION, "
-    "POIDS DOUBLE PRECISION, POIDS_INITIAL DOUBLE PRECISION, CODE_NGP VARCHAR(64), "
-    "CODE_NGP_INITIAL VARCHAR(64), PAYS VARCHAR(256), DEVISE VARCHAR(64)"
-)
+# Other columns get the database's own types for doubles and text without a length.
+JDBC_COLUMN_TYPES = "id BIGINT"
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:

@@ -22,10 +22,8 @@ from tariffscope.sources import keyed
 from tariffscope.sources.lake import dataset_path, path_exists, read_dataset, write_dataset
 from tariffscope.sources.tables import read_table
 
-FILES_PER_TRIGGER = 1
 
-
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder read as a file stream.
 
     The path is a one-file glob (``name.parque[t]``) so the stream sees the
@@ -33,7 +31,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigge
     """
     schema = read_table(spark, data_dir, name).schema
     pattern = f"{data_dir.rstrip('/')}/{name}.parque[t]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
+    return spark.readStream.schema(schema).parquet(pattern)
 
 
 def stream_folder(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -163,56 +161,24 @@ def _business_key(df: DataFrame) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in business_columns(df)])), 256)
 
 
-def duplicate_declarations(stream: DataFrame, folder: str) -> None:
-    """Flag declarations repeating an earlier declaration's business columns.
+def duplicate_declarations(stream: DataFrame, folder: str) -> DataFrame:
+    """Flag declarations that repeat the business columns of one with a smaller id.
 
-    State is the first id of every business key, kept as one dataset batch per
-    micro-batch; flags are written per micro-batch. Both are written under the
-    batch id, so a replayed batch rewrites its own output.
+    Each micro-batch appends its ids and business keys to an exactly-once file
+    sink and reads nothing back. The smallest id of a key is settled on reading,
+    so it doesn't matter in which order ids arrive.
     """
-    state_path = f"{folder}/first_ids"
-    flags_path = f"{folder}/flags"
-    spark = stream.sparkSession
-
-    def flag_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = silver_declarations(batch).select("id", _business_key(batch).alias("__key"))
-        known = None
-        if path_exists(spark, state_path):
-            known = (
-                spark.read.parquet(state_path)
-                .where(F.col("batch_id") < batch_id)
-                .groupBy("__key")
-                .agg(F.min("first_id").alias("__known"))
-            )
-        firsts = rows.groupBy("__key").agg(F.min("id").alias("__batch_first"))
-        if known is not None:
-            firsts = firsts.join(known, "__key", "left")
-        else:
-            firsts = firsts.withColumn("__known", F.lit(None).cast("bigint"))
-        firsts = firsts.withColumn("first_id", F.least("__known", "__batch_first"))
-        flagged = rows.join(firsts.select("__key", "first_id"), "__key").where(F.col("id") != F.col("first_id"))
-        (
-            flagged.select("id", "first_id", F.lit(batch_id).alias("batch_id"))
-            .write.mode("overwrite")
-            .parquet(f"{flags_path}/batch_id={batch_id}")
-        )
-        (
-            firsts.where(F.col("__known").isNull())
-            .select("__key", "first_id", F.lit(batch_id).alias("batch_id"))
-            .write.mode("overwrite")
-            .parquet(f"{state_path}/batch_id={batch_id}")
-        )
-
-    _run(stream.writeStream.foreachBatch(flag_batch), f"{folder}/checkpoint")
+    silver = silver_declarations(stream)
+    keys = silver.select("id", _business_key(silver).alias("key"))
+    _run(keys.writeStream.format("parquet").option("path", f"{folder}/keys"), f"{folder}/checkpoint")
+    seen = stream.sparkSession.read.schema("id bigint, key string").parquet(f"{folder}/keys")
+    firsts = seen.groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return seen.join(firsts, "key").where("id > first_id").select("id", "first_id")
 
 
 def stream_duplicate_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = stream_folder(spark, data_dir, "duplicate_declarations")
-    duplicate_declarations(table_stream(spark, data_dir, "declarations"), folder)
-    flags = f"{folder}/flags"
-    if not path_exists(spark, flags):
-        return spark.createDataFrame([], "id bigint, first_id bigint")
-    return spark.read.parquet(flags).select("id", "first_id")
+    folder = stream_folder(spark, data_dir, "duplicate_keys")
+    return duplicate_declarations(table_stream(spark, data_dir, "declarations"), folder)
 
 
 # ------------------------------------------------------------ listing pages

@@ -170,10 +170,10 @@ def test_approx_deciles_and_top_partners(tables):
         deciles = by_code[code]
         assert sorted(deciles) == list(range(1, 10))
         assert [deciles[i] for i in range(1, 10)] == sorted(deciles[i] for i in range(1, 10))
-        if len(vals) >= 500:
-            for d, v in deciles.items():
-                frac = sum(x <= v for x in vals) / len(vals)
-                assert abs(frac - d / 10) <= 0.01
+        ranks = {x: sum(y <= x for y in vals) / len(vals) for x in vals}
+        for d, v in deciles.items():
+            near = [x for x, rank in ranks.items() if abs(rank - d / 10) <= 0.01]
+            assert v in (near or [min(x for x, rank in ranks.items() if rank > d / 10)])
     top = {(r["CODE_NGP_INITIAL"], r["PAYS"]): r["declarations_approx"] for r in sketches.approx_top_partners(tables["decl"]).collect()}
     pairs = Counter(
         (r["c"], r["p"])

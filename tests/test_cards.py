@@ -49,3 +49,12 @@ def test_empty_or_broken_pages():
     assert extract_cards("") == []
     assert extract_cards("<html><body><h1>Erreur 500</h1></body></html>") == []
     assert len(extract_cards(_card('<div class="prc">1 DH</div>')[:-10])) == 1
+
+
+def test_price_inside_the_name_is_the_first_price():
+    html = (
+        '<article class="prd"><a class="core" href="/x"><div class="name">Phone <div class="prc">10 Dhs</div></div>'
+        '<div class="prc">20 Dhs</div></a></article>'
+    )
+    (card,) = extract_cards(html)
+    assert (card["name_text"], card["price_text"]) == ("Phone10 Dhs", "10 Dhs")

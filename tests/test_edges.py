@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tariffscope.config import lake_root
 from tariffscope.operators import quality, valuation
 from tariffscope.operators.silver import silver_declarations
 from tariffscope.schemas import BRONZE_DECLARATIONS
@@ -86,3 +88,25 @@ def test_quarantine_lists_sorted_rules(spark):
         (1, ["id_unique"]),
         (1, ["id_unique", "not_null_DATE_DEPOT", "not_null_VALEUR", "positive_VALEUR_INITIALE"]),
     ]
+
+
+def test_monthly_backtest_of_verdicts(spark):
+    day = dt.date(2026, 3, 1)
+    rows = [
+        (day, 10, 12, "MINORE"),
+        (day, 10, 10, "MINORE"),
+        (day, 10, 15, "NORMAL"),
+        (day, 10, 8, "MAJORE"),
+        (day, None, 8, "MAJORE"),
+        (day, 10, 12, None),
+        (None, 10, 10, "NORMAL"),
+    ]
+    frame = spark.createDataFrame(rows, "DATE_DEPOT date, VALEUR_INITIALE int, VALEUR int, verdict string")
+    got = {r[0]: tuple(r)[1:] for r in valuation.verdict_backtest_by_month(frame).collect()}
+    assert got == {"2026-03": (4, 2, 2, 1, 0.5, 0.5, 1, 1, 1.0), None: (1, 0, 0, 0, None, None, 0, 0, None)}
+
+
+def test_a_lake_of_a_uri_does_not_depend_on_the_working_folder(spark, monkeypatch, tmp_path):
+    here = lake_root(spark, "s3a://lake/current")
+    monkeypatch.chdir(tmp_path)
+    assert lake_root(spark, "s3a://lake/current/") == here

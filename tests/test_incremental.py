@@ -108,8 +108,7 @@ def test_stream_duplicates_flag_each_row_once(spark, scratch_dir):
     streams.duplicate_declarations(_stream(spark, decl.schema, src), f"{scratch_dir}/job")
     for p in parts[1:]:
         _release(spark, p, src, 1)
-    streams.duplicate_declarations(_stream(spark, decl.schema, src), f"{scratch_dir}/job")
-    got = spark.read.parquet(f"{scratch_dir}/job/flags").select("id", "first_id")
+    got = streams.duplicate_declarations(_stream(spark, decl.schema, src), f"{scratch_dir}/job")
     silver = silver_declarations(decl)
     keys = [c for c in silver.columns if c != "id"]
     w = Window.partitionBy(*keys)
@@ -118,6 +117,16 @@ def test_stream_duplicates_flag_each_row_once(spark, scratch_dir):
     assert _same(got, expected)
 
 
+def test_stream_duplicates_in_any_order(spark, scratch_dir):
+    """Three equal declarations that arrive as ids 30, 10 and 20."""
+    first = _table(spark, "declarations").limit(1)
+    src = f"{scratch_dir}/source"
+    for arriving in (30, 10, 20):
+        first.withColumn("id", F.lit(arriving).cast("bigint")).write.mode("append").parquet(src)
+        got = streams.duplicate_declarations(_stream(spark, first.schema, src), f"{scratch_dir}/job")
+    assert {(r["id"], r["first_id"]) for r in got.collect()} == {(20, 10), (30, 10)}
+
+
 def test_stream_revisions_out_of_order_and_replayed(spark, scratch_dir):
     decl = _table(spark, "declarations")
     revs = _table(spark, "declaration_revisions")
