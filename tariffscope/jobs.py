@@ -265,7 +265,7 @@ def incremental_silver(bronze: DataFrame, path: str) -> DataFrame:
         hwm = loaded.agg(F.max("id")).first()[0]
         fresh = bronze if hwm is None else bronze.where(F.col("id") > F.lit(hwm))
     batch = silver_declarations(fresh)
-    if not batch.isEmpty():
+    if loaded is None or not batch.isEmpty():
         append_batch(batch, path)
     return read_batches(spark, path)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tariffscope.config import lake_root
 from tariffscope.operators import revisions as rev
 from tariffscope.plans import inputs
+from tariffscope.jobs import incremental_silver
 from tariffscope.sources import keyed
 from tariffscope.sources.lake import dataset_path
 
@@ -19,14 +20,14 @@ DEFAULT_SNAPSHOT_AT = "2026-01-01 00:00:00Z"
 
 
 def declaration_revisions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into the keyed Silver declarations, in place by id block."""
-    path = dataset_path(lake_root(spark, data_dir), "silver", "declarations_keyed")
-    if not keyed.exists(spark, path):
-        keyed.initialise(inputs.declarations(spark, data_dir), path)
+    """Merge the change feed into Silver: append new declarations and newer revisions, read the newest."""
+    root = lake_root(spark, data_dir)
+    silver = incremental_silver(inputs.table(spark, data_dir, "declarations"), dataset_path(root, "silver", "declarations_base"))
+    path = dataset_path(root, "silver", "declaration_revisions")
     applied = keyed.merge(inputs.table(spark, data_dir, "declaration_revisions"), path)
     for row in applied.collect():
         log.info("revisions applied: op %s x %d", row["op"], row["applied"])
-    return keyed.read_current(spark, path)
+    return keyed.read_current(silver, path)
 
 
 def declarations_asof_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_SNAPSHOT_AT) -> DataFrame:

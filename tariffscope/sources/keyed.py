@@ -1,12 +1,9 @@
-"""A keyed Silver declarations dataset, updated in place by id block.
+"""Datasets that are updated by key, as committed batches of changes.
 
-Rows are partitioned by ``id_block = id div block_size``. A merge reads only
-the blocks its revisions touch (dynamic partition pruning on the semi-join),
-applies them, and rewrites just those partitions with dynamic partition
-overwrite, so the rest of the dataset is never rewritten. Each row keeps the
-ordering key of the revision it holds (``_rev``) and deleted ids stay as
-tombstones (``_deleted``), so a revision older than the one applied, arriving
-late or replayed, never undoes it: re-applying a batch changes nothing.
+An update only appends: a batch is visible once it is complete, and nothing
+that was stored before is rewritten. Readers take the newest change of each
+key. A run that stops halfway therefore loses nothing, and one that is repeated
+changes nothing.
 """
 
 from __future__ import annotations
@@ -14,102 +11,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffscope.config import cut_lineage
-from tariffscope.operators.revisions import REVISION_KEY, revision_order_key, revision_winners
-from tariffscope.schemas import DECLARATION_COLUMNS
-from tariffscope.sources.lake import path_exists
+from tariffscope.operators.revisions import REVISION_KEY, apply_revisions, revision_winners
+from tariffscope.schemas import DECLARATION_BUSINESS_COLUMNS
+from tariffscope.sources.lake import append_batch, read_batches
 
-DEFAULT_BLOCK_SIZE = 1_000_000
-_META = ["_deleted", REVISION_KEY, "id_block"]
 
+def _newest(spark: SparkSession, path: str) -> DataFrame | None:
+    """(id, winning revision) over all committed batches."""
+    stored = read_batches(spark, path)
+    return None if stored is None else stored.groupBy("id").agg(F.max(REVISION_KEY).alias(REVISION_KEY))
 
-def _block(block_size: int) -> F.Column:
-    return F.floor(F.col("id") / F.lit(block_size)).cast("bigint")
 
-
-def _empty_rev(df: DataFrame) -> F.Column:
-    # The key type of a revision of these columns, all NULL (an original row).
-    template = df.select(
-        F.lit(None).cast("timestamp").alias("extracted_at"), F.lit(None).cast("string").alias("op"), *DECLARATION_COLUMNS
-    )
-    return F.lit(None).cast(template.select(revision_order_key()).schema[0].dataType)
-
-
-def initialise(silver: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_SIZE) -> None:
-    """Write the keyed dataset from Silver declarations (no revision applied yet)."""
-    rows = silver.select(*DECLARATION_COLUMNS).withColumns(
-        {"_deleted": F.lit(False), REVISION_KEY: _empty_rev(silver), "id_block": _block(block_size)}
-    )
-    rows.write.mode("overwrite").partitionBy("id_block").parquet(path)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows (tombstones removed), with the ten Silver columns."""
-    return spark.read.parquet(path).where(~F.col("_deleted")).select(*DECLARATION_COLUMNS)
-
-
-def merge(revisions: DataFrame, path: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Apply a batch of revisions in place; return per-op counts of applied revisions."""
+def merge(revisions: DataFrame, path: str) -> DataFrame:
+    """Append the revisions that are newer than the stored ones of their ids; return their number per op."""
     spark = revisions.sparkSession
-    winners = revision_winners(revisions).withColumn("id_block", _block(block_size))
-    stored = spark.read.parquet(path)
-    touched = winners.select("id_block").distinct()
-    current = stored.join(touched, "id_block", "left_semi")
-    w = winners.select(
-        *[F.col(c).alias(f"__w_{c}") for c in DECLARATION_COLUMNS], F.col("op").alias("__w_op"),
-        F.col(REVISION_KEY).alias("__w_rev"), F.col("id_block").alias("__w_block"),
-    )
-    joined = current.join(w, current["id"] == w["__w_id"], "full_outer")
-    newer = F.col("__w_id").isNotNull() & (F.col(REVISION_KEY).isNull() | (F.col("__w_rev") > F.col(REVISION_KEY)))
-    merged = joined.select(
-        *[F.when(newer, F.col(f"__w_{c}")).otherwise(F.col(c)).alias(c) for c in DECLARATION_COLUMNS],
-        F.when(newer, F.col("__w_op") == "D").otherwise(F.col("_deleted")).alias("_deleted"),
-        F.when(newer, F.col("__w_rev")).otherwise(F.col(REVISION_KEY)).alias(REVISION_KEY),
-        F.coalesce(F.col("id_block"), F.col("__w_block")).alias("id_block"),
-        newer.alias("__applied"),
-        F.col("__w_op").alias("__op"),
-    )
-    # Materialise before overwriting the partitions it was read from.
-    merged = cut_lineage(merged)
-    applied = merged.where("__applied").groupBy(F.col("__op").alias("op")).agg(F.count(F.lit(1)).alias("applied"))
-    (
-        merged.drop("__applied", "__op")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("id_block")
-        .parquet(path)
-    )
-    return applied
-
-
-# ------------------------------------------------------------ keyed upserts
-
-DEFAULT_BUCKETS = 256
-
-
-def upsert(updates: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace or insert ``updates`` rows by ``key`` in a hash-bucketed dataset.
-
-    Only the buckets holding an updated key are read and rewritten (dynamic
-    partition overwrite). Rows carry complete values, so applying the same
-    updates twice leaves the dataset unchanged.
-    """
-    spark = updates.sparkSession
-    rows = updates.withColumn("key_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    # Dynamic partition overwrites write no root commit marker: the folder is the dataset.
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = rows.select("key_bucket").distinct()
-        kept = stored.join(touched, "key_bucket", "left_semi").join(rows.select(key), key, "left_anti")
-        rows = kept.unionByName(rows.select(*kept.columns))
-    # Materialise before overwriting the partitions it was read from.
-    rows = cut_lineage(rows)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(path)
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("key_bucket")
+    winners = revision_winners(revisions).select("id", REVISION_KEY)
+    stored = _newest(spark, path)
+    if stored is not None:
+        before = stored.select(F.col("id").alias("__id"), F.col(REVISION_KEY).alias("__before"))
+        newer = F.col("__before").isNull() | (F.col(REVISION_KEY) > F.col("__before"))
+        winners = winners.join(before, F.col("id") == F.col("__id"), "left").where(newer).select("id", REVISION_KEY)
+    applied = spark.read.schema(winners.schema).parquet(append_batch(winners, path))
+    return applied.groupBy(F.col(f"{REVISION_KEY}.op").alias("op")).agg(F.count(F.lit(1)).alias("applied"))
+
+
+def read_current(silver: DataFrame, path: str) -> DataFrame:
+    """Silver declarations with the revisions stored at ``path`` applied."""
+    newest = _newest(silver.sparkSession, path)
+    if newest is None:
+        return silver
+    columns = [F.col(f"{REVISION_KEY}.{c}").alias(c) for c in (*DECLARATION_BUSINESS_COLUMNS, "op")]
+    return apply_revisions(silver, newest.select("id", *columns))
+
+
+def append_state(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append rows that each hold the complete state of their key as of a micro-batch."""
+    append_batch(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path)
+
+
+def read_state(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The newest state of each key. A replayed micro-batch holds the same rows again."""
+    stored = read_batches(spark, path)
+    columns = [c for c in stored.columns if c != "batch_id"]
+    newest = stored.groupBy(key).agg(F.max(F.struct("batch_id", *[c for c in columns if c != key])).alias("__state"))
+    return newest.select(*[F.col(c) if c == key else F.col(f"__state.{c}").alias(c) for c in columns])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.config import lake_root
+from tariffscope.jobs import incremental_silver
 from tariffscope.operators import listings, valuation
 from tariffscope.operators.prices import current_prices
 from tariffscope.operators.silver import business_columns, silver_declarations, silver_prices
@@ -112,46 +113,43 @@ def current_prices_stream(stream: DataFrame, folder: str) -> None:
     """Latest known price per URL, maintained as streaming state (one row per URL).
 
     Update mode emits, per micro-batch, the complete new state of the URLs it
-    touched; they are upserted into a URL-bucketed result, so a trigger
-    rewrites only the buckets of those URLs.
+    touched, which is appended to the result; readers take each URL's newest.
     """
     state = current_prices(silver_prices(stream))
     result = f"{folder}/result"
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(batch, result, "url")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        keyed.append_state(batch, result, batch_id)
 
-    _run(state.writeStream.outputMode("update").foreachBatch(upsert_batch), f"{folder}/checkpoint")
+    _run(state.writeStream.outputMode("update").foreachBatch(append), f"{folder}/checkpoint")
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = stream_folder(spark, data_dir, "current_prices")
     current_prices_stream(table_stream(spark, data_dir, "price_listings"), folder)
-    return keyed.read_keyed(spark, f"{folder}/result")
+    return keyed.read_state(spark, f"{folder}/result", "url")
 
 
 # ------------------------------------------------------------ change feed
 
-def declaration_revisions(stream: DataFrame, keyed_path: str, folder: str) -> None:
-    """Merge each micro-batch of revisions into the keyed Silver dataset.
+def declaration_revisions(stream: DataFrame, path: str, folder: str) -> None:
+    """Merge each micro-batch of revisions into the revisions stored at ``path``.
 
     The merge keeps the applied revision's ordering key per id, so a replayed
     or older revision never overrides a newer one.
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed.merge(batch, keyed_path).collect()
+        keyed.merge(batch, path)
 
     _run(stream.writeStream.foreachBatch(merge_batch), f"{folder}/checkpoint")
 
 
 def stream_declaration_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = stream_folder(spark, data_dir, "declaration_revisions")
-    keyed_path = f"{folder}/silver"
-    if not keyed.exists(spark, keyed_path):
-        keyed.initialise(silver_declarations(read_table(spark, data_dir, "declarations")), keyed_path)
-    declaration_revisions(table_stream(spark, data_dir, "declaration_revisions"), keyed_path, folder)
-    return keyed.read_current(spark, keyed_path)
+    silver = incremental_silver(read_table(spark, data_dir, "declarations"), f"{folder}/base")
+    declaration_revisions(table_stream(spark, data_dir, "declaration_revisions"), f"{folder}/revisions", folder)
+    return keyed.read_current(silver, f"{folder}/revisions")
 
 
 # ------------------------------------------------------------ duplicates

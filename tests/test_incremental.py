@@ -132,14 +132,13 @@ def test_stream_revisions_out_of_order_and_replayed(spark, scratch_dir):
     revs = _table(spark, "declaration_revisions")
     parts = _split(revs, scratch_dir, 3, "extracted_at", descending=True)
     keyed_path = f"{scratch_dir}/silver"
-    keyed.initialise(silver_declarations(decl), keyed_path)
     src = f"{scratch_dir}/source"
     _release(spark, parts[0], src, 0)
     streams.declaration_revisions(_stream(spark, revs.schema, src), keyed_path, f"{scratch_dir}/job")
     for p in parts[1:] + parts[:1]:
         _release(spark, p, src, 1)
     streams.declaration_revisions(_stream(spark, revs.schema, src), keyed_path, f"{scratch_dir}/job")
-    got = keyed.read_current(spark, keyed_path)
+    got = keyed.read_current(silver_declarations(decl), keyed_path)
     expected = declaration_revisions_merge(silver_declarations(decl), revs)
     assert _same(got, expected)
 
@@ -150,14 +149,18 @@ def test_keyed_merge_is_idempotent_and_order_free(spark, scratch_dir):
     expected = declaration_revisions_merge(silver_declarations(decl), revs)
     late, early = revs.where(F.col("extracted_at") >= "2026-01-01"), revs.where(F.col("extracted_at") < "2026-01-01")
     path = f"{scratch_dir}/keyed"
-    keyed.initialise(silver_declarations(decl), path)
-    keyed.merge(late, path).collect()
-    keyed.merge(early, path).collect()
-    first = keyed.read_current(spark, path)
+    silver = silver_declarations(decl)
+    keyed.merge(late, path)
+    # A merge that stopped before its commit: a batch folder without the commit marker.
+    stopped = f"{path}/v-9999999999999-stopped"
+    spark.range(3).write.parquet(stopped)
+    os.remove(f"{stopped}/_SUCCESS")
+    keyed.merge(early, path)
+    first = keyed.read_current(silver, path)
     assert _same(first, expected)
     applied = keyed.merge(revs, path).collect()
     assert applied == []
-    assert _same(keyed.read_current(spark, path), expected)
+    assert _same(keyed.read_current(silver, path), expected)
 
 
 def test_stream_current_prices_and_pages(spark, scratch_dir):
@@ -167,7 +170,7 @@ def test_stream_current_prices_and_pages(spark, scratch_dir):
     for i, p in enumerate(parts):
         _release(spark, p, src, i)
         streams.current_prices_stream(_stream(spark, px.schema, src), f"{scratch_dir}/px_job")
-    got = keyed.read_keyed(spark, f"{scratch_dir}/px_job/result")
+    got = keyed.read_state(spark, f"{scratch_dir}/px_job/result", "url")
     expected = current_prices(silver_prices(px))
     assert _same(got.select("url", "first_seen", "last_seen", "prix", "sightings"),
                  expected.select("url", "first_seen", "last_seen", "prix", "sightings"))
