@@ -160,14 +160,14 @@ def silver_to_gold(
     low: float = valuation.DEFAULT_LOW,
     high: float = valuation.DEFAULT_HIGH,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write the product matches and the valuation fact to Gold.
+    """Write the product matches, the reference prices and the valuation fact to Gold.
 
     Returns (report, matches, fact), the last two read back from Gold.
     """
     matches = publish(
         valuation.product_matches(silver_decl, product_map), dataset_path(root, "gold", "product_matches")
     )
-    refs = valuation.reference_prices(silver_px)
+    refs = publish(valuation.reference_prices(silver_px), dataset_path(root, "gold", "reference_prices"))
     fact = publish(
         valuation.value_declarations(silver_decl, product_map, refs, fx_rates, low, high),
         dataset_path(root, "gold", "fct_declarations_valuation"),
@@ -180,31 +180,26 @@ def silver_to_gold(
     return report, matches, fact
 
 
-def publish_marts(fact: DataFrame, root: str, database: str = GOLD_DATABASE) -> dict[str, DataFrame]:
-    """Replace the Gold mart tables in ``database`` (created under the lake root)."""
-    spark = fact.sparkSession
-    sqltable.ensure_database(spark, database, f"{root}/warehouse/{database}.db")
-    tables = {
-        "fct_declarations_valuation": fact,
-        "mart_risk_by_hs_code": valuation.risk_by_hs_code(fact),
-        "mart_daily_kpis": valuation.daily_kpis(fact),
-    }
-    return {
-        name: sqltable.replace_table(df, name, database, f"{root}/warehouse/{database}.db/{name}")
-        for name, df in tables.items()
-    }
+MARTS = {"mart_risk_by_hs_code": valuation.risk_by_hs_code, "mart_daily_kpis": valuation.daily_kpis}
+
+
+def publish_mart(fact: DataFrame, name: str, root: str, database: str = GOLD_DATABASE) -> DataFrame:
+    """Compute one of ``MARTS`` from valued declarations and replace its table in ``database``."""
+    folder = f"{root}/warehouse/{database}.db"
+    sqltable.ensure_database(fact.sparkSession, database, folder)
+    return sqltable.replace_table(MARTS[name](fact), name, database, f"{folder}/{name}")
 
 
 def gold_marts(
     silver_decl: DataFrame,
     silver_px: DataFrame,
     matches: DataFrame,
-    fact: DataFrame,
     root: str,
     database: str = GOLD_DATABASE,
 ) -> DataFrame:
     """Staging views, Gold mart tables and the positive declared value data test.
 
+    The fact table lies over the valuation fact's current version in Gold.
     Returns (name, kind, rows); a failing data test is reported, not raised.
     """
     spark = silver_decl.sparkSession
@@ -213,8 +208,12 @@ def gold_marts(
     for name, df in views.items():
         df.createOrReplaceTempView(name)
         rows.append((name, "view", spark.table(name).count()))
-    for name, table in publish_marts(fact, root, database).items():
-        rows.append((name, "table", table.count()))
+    sqltable.ensure_database(spark, database, f"{root}/warehouse/{database}.db")
+    version = current_version(spark, dataset_path(root, "gold", "fct_declarations_valuation"))
+    fact = sqltable.table_over(spark, version, "fct_declarations_valuation", database)
+    rows.append(("fct_declarations_valuation", "table", fact.count()))
+    for name in MARTS:
+        rows.append((name, "table", publish_mart(fact, name, root, database).count()))
     failures = quality.positive_declared_value_failures(spark.table("stg_declarations")).count()
     if failures:
         log.warning("data test assert_positive_declared_value: %d failing rows", failures)
@@ -349,7 +348,6 @@ def lake_refresh(
                 read_dataset(spark, dataset_path(root, "silver", "declarations")),
                 read_dataset(spark, dataset_path(root, "silver", "prices")),
                 read_dataset(spark, dataset_path(root, "gold", "product_matches")),
-                read_dataset(spark, dataset_path(root, "gold", "fct_declarations_valuation")),
                 root,
             ).collect()
         touch(spark, f"{run}/{stage}")
@@ -367,7 +365,6 @@ LAKE_DATASETS = (
     ("gold", "product_matches"),
     ("gold", "fct_declarations_valuation"),
 )
-MART_TABLES = ("mart_risk_by_hs_code", "mart_daily_kpis")
 
 
 def lake_inventory(
@@ -379,7 +376,7 @@ def lake_inventory(
         path = dataset_path(root, layer, name)
         if current_version(spark, path) is not None:
             rows.append((layer, name, read_dataset(spark, path).count()))
-    for name in MART_TABLES if include_marts else ():
+    for name in MARTS if include_marts else ():
         if spark.catalog.tableExists(f"`{database}`.`{name}`"):
             rows.append(("gold", name, spark.table(f"`{database}`.`{name}`").count()))
     return spark.createDataFrame(rows, T.StructType([

@@ -4,12 +4,12 @@ A median needs the values at one or two ranks of a group. Sorting a whole
 group in one task breaks when one key holds a third of the table, so the exact
 percentile is found in passes that never need a group in one place:
 
-1. one aggregate per group: its size, min, max and an approximate-percentile
-   sketch (mergeable, bounded memory) that brackets each wanted rank;
-2. one aggregate counting, per group, the rows below each bracket and
-   gathering the values inside it: a slice of 2 x margin of a large group,
-   the whole of a small one (at most ``WHOLE_GROUP_ROWS`` values);
-3. the wanted ranks are read from the sorted bracket.
+1. one aggregate per group: its size and an approximate-percentile sketch
+   (mergeable, bounded memory) that brackets each wanted rank;
+2. one aggregate that shrinks each group to runs in order of value: a run for
+   each distinct value inside a bracket, and one for all values between two
+   brackets, of which only the number, the smallest and the largest are kept;
+3. running totals over a group's runs, from which the wanted ranks are read.
 
 Percentiles interpolate linearly: the p-th value sits at position p x (n - 1)
 of the ascending values counted from 0, so p = 0.5 is the usual median (the
@@ -25,14 +25,39 @@ from pyspark.sql import functions as F
 # wanted rank, as a multiple of that error.
 SKETCH_ACCURACY = 100_000
 BRACKET_MARGIN = 10
-# Groups up to this size are bracketed whole, so the sketch is not relied on.
-WHOLE_GROUP_ROWS = 30_000
 
 
 def _key_cond(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
     return [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys]
 
 
+def value_runs(df: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+    """Each group as few runs of values: keys, n (of the group), first, last and rows of the run.
+
+    Values near a wanted rank have runs of their own. Of the values between
+    them only the first and the last can be a wanted one: in small groups the
+    sketch's brackets miss a wanted rank by one at most.
+    """
+    margin, k = BRACKET_MARGIN / SKETCH_ACCURACY, len(probs)
+    ends = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    vals = df.select(*keys, F.col(value).alias("__v")).where(F.col("__v").isNotNull())
+    sketch = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.percentile_approx("__v", ends, SKETCH_ACCURACY).alias("__q")
+    )
+    bounds = sketch.select(*[F.col(c).alias(f"__k_{c}") for c in keys], "__n", "__q")
+    v, near, passed = F.col("__v"), F.lit(False), F.lit(0)
+    for i in range(k):
+        low, high = F.col("__q")[i], F.col("__q")[k + i]
+        near = near | v.between(low, high)
+        passed = passed + (v > high).cast("int")
+    # One row per group: the planner broadcasts it when the group count is small.
+    joined = vals.join(bounds, _key_cond(vals, bounds, keys, "__k_"))
+    runs = joined.groupBy(*keys, F.when(near, v).alias("__value"), F.when(~near, passed).alias("__gap"))
+    return runs.agg(
+        F.first("__n").alias("__n"), F.min("__v").alias("__first"), F.max("__v").alias("__last"), F.count(F.lit(1)).alias("__rows")
+    ).drop("__value", "__gap")
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: list[str],
@@ -45,56 +70,25 @@ def exact_percentiles(
 
     NULL values are ignored; NULL keys form groups of their own. Returns the
     keys, the number of non-NULL values as ``count_name`` and one double column
-    per probability (named ``names`` or p0, p1, ...). Two aggregation passes:
-    the sketch, then per group the count below each bracket and the sorted
-    values inside it, from which the wanted ranks are read.
+    per probability (named ``names`` or p0, p1, ...).
     """
     names = names or [f"p{i}" for i in range(len(probs))]
-    margin = BRACKET_MARGIN / SKETCH_ACCURACY
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    vals = df.select(*keys, F.col(value).alias("__v")).where(F.col("__v").isNotNull())
+    in_order = Window.partitionBy(*keys).orderBy("__first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = value_runs(df, keys, value, probs).withColumn("__end", F.sum("__rows").over(in_order))
+    start, end = F.col("__end") - F.col("__rows"), F.col("__end")
 
-    sketch = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.min("__v").alias("__min"),
-        F.max("__v").alias("__max"),
-        F.percentile_approx("__v", lows + highs, SKETCH_ACCURACY).alias("__q"),
-    )
-    # The sketch brackets rank ceil(q x n) while interpolation needs the ranks
-    # around p x (n - 1), up to one rank apart: a group whose margin spans
-    # fewer than three ranks is bracketed whole.
-    small = (F.col("__n") <= WHOLE_GROUP_ROWS) | (F.col("__n") * margin < 3)
-    k = len(probs)
-    bounds = sketch.select(
-        *[F.col(c).alias(f"__k_{c}") for c in keys],
-        "__n",
-        *[F.when(small, F.col("__min")).otherwise(F.col("__q")[i]).alias(f"__lo{i}") for i in range(k)],
-        *[F.when(small, F.col("__max")).otherwise(F.col("__q")[k + i]).alias(f"__hi{i}") for i in range(k)],
-    )
-    # One row per group: the planner broadcasts it when the group count is small.
-    joined = vals.join(bounds, _key_cond(vals, bounds, keys, "__k_"))
-    v = F.col("__v")
-    brackets = joined.groupBy(*keys).agg(
-        F.first("__n").alias("__n"),
-        *[F.count_if(v < F.col(f"__lo{i}")).alias(f"__below{i}") for i in range(k)],
-        *[
-            F.array_sort(
-                F.collect_list(F.when((v >= F.col(f"__lo{i}")) & (v <= F.col(f"__hi{i}")), v))
-            ).alias(f"__br{i}")
-            for i in range(k)
-        ],
-    )
-    outputs = []
+    def at(rank: F.Column) -> F.Column:
+        held = F.when(rank == start, F.col("__first")).otherwise(F.col("__last"))
+        return F.max(F.when((rank >= start) & (rank < end), held.cast("double")))
+
+    aggregates, outputs = [], []
     for i, (p, name) in enumerate(zip(probs, names)):
-        pos = F.lit(p) * (F.col("__n") - 1)
-        lo_idx = (F.floor(pos) + 1 - F.col(f"__below{i}")).cast("int")
-        hi_idx = (F.ceil(pos) + 1 - F.col(f"__below{i}")).cast("int")
-        vf = F.element_at(f"__br{i}", lo_idx).cast("double")
-        vc = F.element_at(f"__br{i}", hi_idx).cast("double")
-        frac = pos - F.floor(pos)
-        outputs.append(F.when(frac == 0, vf).otherwise(vf + frac * (vc - vf)).alias(name))
-    return brackets.select(*keys, F.col("__n").alias(count_name), *outputs)
+        place = F.lit(p) * (F.col("__n") - 1)
+        aggregates += [at(F.floor(place)).alias(f"__lo{i}"), at(F.ceil(place)).alias(f"__hi{i}")]
+        part, low, high = place - F.floor(place), F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        outputs.append(F.when(part == 0, low).otherwise(low + part * (high - low)).alias(name))
+    found = runs.groupBy(*keys).agg(F.first("__n").alias("__n"), *aggregates)
+    return found.select(*keys, F.col("__n").alias(count_name), *outputs)
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median", count_name: str = "n") -> DataFrame:

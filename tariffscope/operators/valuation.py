@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffscope.functions.text import match_key_part, trim_spaces
-from tariffscope.operators.stats import exact_median, exact_percentiles
+from tariffscope.operators.stats import exact_median
 from tariffscope.operators.audits import revaluation_class
 
 DEFAULT_LOW = 0.8
@@ -114,47 +114,6 @@ def with_rate(silver: DataFrame, fx_rates: DataFrame) -> DataFrame:
     return silver.join(fx, trim_spaces("DEVISE") == F.col("__fx"), "left").drop("__fx")
 
 
-def declaration_valuation(
-    silver: DataFrame,
-    matches: DataFrame,
-    references: DataFrame,
-    fx_rates: DataFrame,
-    low: float = DEFAULT_LOW,
-    high: float = DEFAULT_HIGH,
-) -> DataFrame:
-    """Value every declaration against its category's reference price.
-
-    ``matches`` must be product_matches over the same declarations (one row per
-    id). The join on id is the one shuffle of the big table; the fx rates and
-    the reference prices are one row per currency and per category.
-    """
-    m = matches.select(F.col("id").alias("__mid"), "categorie", "unit_grams", "match_score")
-    refs = references.select(F.col("categorie").alias("__rc"), "prix_reference")
-    df = (
-        with_rate(silver, fx_rates)
-        .join(m, F.col("id") == F.col("__mid"), "left")
-        .join(refs, F.col("categorie") == F.col("__rc"), "left")
-    )
-    ratio = _ratio(
-        F.col("VALEUR_INITIALE"), F.col("rate"), F.col("unit_grams"), F.col("POIDS_INITIAL"), F.col("prix_reference")
-    )
-    return df.select(
-        "id",
-        "DATE_DEPOT",
-        trim_spaces("CODE_NGP_INITIAL").alias("CODE_NGP_INITIAL"),
-        trim_spaces("PAYS").alias("PAYS"),
-        trim_spaces("DEVISE").alias("DEVISE"),
-        "VALEUR_INITIALE",
-        "VALEUR",
-        "POIDS_INITIAL",
-        "categorie",
-        "match_score",
-        "prix_reference",
-        "rate",
-        ratio.alias("ratio"),
-    ).withColumn("verdict", verdict(F.col("ratio"), low, high))
-
-
 def value_declarations(
     silver: DataFrame,
     product_map: DataFrame,
@@ -163,10 +122,10 @@ def value_declarations(
     low: float = DEFAULT_LOW,
     high: float = DEFAULT_HIGH,
 ) -> DataFrame:
-    """Match and value in one plan, with the same rows as declaration_valuation.
+    """Value every declaration against its category's reference price.
 
-    Matching only adds columns to each declaration, so, unlike joining a
-    separate matches dataset on id, nothing here shuffles the declarations.
+    Matching only adds columns to each declaration, and rates and reference
+    prices are looked up, so nothing here shuffles the declarations.
     """
     df = silver.withColumn("__code", trim_spaces("CODE_NGP_INITIAL"))
     df = with_match(df, product_map, "__code")
@@ -344,23 +303,6 @@ def unit_value_outliers(
     )
 
 
-__all__ = [
-    "daily_kpis",
-    "declaration_valuation",
-    "exact_percentiles",
-    "inspection_shortlist",
-    "match_keys",
-    "product_matches",
-    "ratio_by_partner",
-    "reference_prices",
-    "risk_by_hs_code",
-    "unit_value_outliers",
-    "valuation_coverage",
-    "value_declarations",
-    "verdict_vs_revaluation",
-]
-
-
 def partner_family_valuation(valuation: DataFrame, hs_codes: DataFrame) -> DataFrame:
     """Verdict counts and shares per (partner country, tariff family) route.
 

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tariffscope.config import lake_root
 from tariffscope.operators.silver import silver_declarations, silver_prices
+from tariffscope.operators.valuation import reference_prices
+from tariffscope.sources.lake import dataset_path, publish
 from tariffscope.sources.tables import read_table
 
 
@@ -23,5 +26,16 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_prices(read_table(spark, data_dir, "price_listings"))
 
 
+def references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reference prices, computed and stored in Gold.
+
+    A stored copy has a known size, one row per category, so the declarations
+    it is joined to need no shuffle however many prices it came from.
+    """
+    return publish(
+        reference_prices(prices(spark, data_dir)), dataset_path(lake_root(spark, data_dir), "gold", "reference_prices")
+    )
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)

@@ -13,6 +13,7 @@ from tariffscope import jobs
 from tariffscope.config import lake_root
 from tariffscope.operators import quality, valuation
 from tariffscope.plans import inputs
+from tariffscope.plans.valuation import valuation_rows
 from tariffscope.sources.lake import dataset_path, publish
 from tariffscope.sources.sqltable import ensure_database
 from tariffscope.sources.tables import read_table
@@ -58,28 +59,17 @@ def product_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(matches, dataset_path(_root(spark, data_dir), "gold", "product_matches"))
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = valuation.value_declarations(
-        inputs.declarations(spark, data_dir),
-        read_table(spark, data_dir, "product_map"),
-        valuation.reference_prices(inputs.prices(spark, data_dir)),
-        read_table(spark, data_dir, "fx_rates"),
-    )
-    return publish(fact, dataset_path(_root(spark, data_dir), "gold", "fct_declarations_valuation"))
-
-
 def declaration_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fact(spark, data_dir)
+    path = dataset_path(_root(spark, data_dir), "gold", "fct_declarations_valuation")
+    return publish(valuation_rows(spark, data_dir), path)
 
 
 def risk_by_hs_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = jobs.publish_marts(_fact(spark, data_dir), _root(spark, data_dir))
-    return tables["mart_risk_by_hs_code"]
+    return jobs.publish_mart(valuation_rows(spark, data_dir), "mart_risk_by_hs_code", _root(spark, data_dir))
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = jobs.publish_marts(_fact(spark, data_dir), _root(spark, data_dir))
-    return tables["mart_daily_kpis"]
+    return jobs.publish_mart(valuation_rows(spark, data_dir), "mart_daily_kpis", _root(spark, data_dir))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +87,10 @@ def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, data_dir)
     silver_decl = jobs.write_silver_declarations(read_table(spark, data_dir, "declarations"), root)
     silver_px = jobs.write_silver_prices(read_table(spark, data_dir, "price_listings"), root)
-    _, matches, fact = jobs.silver_to_gold(
+    _, matches, _ = jobs.silver_to_gold(
         silver_decl, silver_px, read_table(spark, data_dir, "product_map"), read_table(spark, data_dir, "fx_rates"), root
     )
-    return jobs.gold_marts(silver_decl, silver_px, matches, fact, root)
+    return jobs.gold_marts(silver_decl, silver_px, matches, root)
 
 
 def pages_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:

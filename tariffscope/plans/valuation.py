@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffscope.config import cut_lineage
 from tariffscope.operators import valuation as val
 from tariffscope.plans import inputs
 
@@ -18,24 +17,16 @@ def product_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.reference_prices(inputs.prices(spark, data_dir))
+    return inputs.references(spark, data_dir)
 
 
 def valuation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declaration valued against the all-time reference prices.
-
-    Materialised once in the shared checkpoint folder: the marts built on it
-    scan it several times (exact medians take three passes), and a reliable
-    checkpoint keeps them from recomputing the matching and the reference
-    prices on each pass.
-    """
-    return cut_lineage(
-        val.value_declarations(
-            inputs.declarations(spark, data_dir),
-            inputs.table(spark, data_dir, "product_map"),
-            val.reference_prices(inputs.prices(spark, data_dir)),
-            inputs.table(spark, data_dir, "fx_rates"),
-        )
+    """Every declaration valued against the all-time reference prices, by lookups alone."""
+    return val.value_declarations(
+        inputs.declarations(spark, data_dir),
+        inputs.table(spark, data_dir, "product_map"),
+        inputs.references(spark, data_dir),
+        inputs.table(spark, data_dir, "fx_rates"),
     )
 
 
@@ -43,10 +34,6 @@ def risk_by_hs_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.risk_by_hs_code(valuation_rows(spark, data_dir))
 
 
-def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.daily_kpis(valuation_rows(spark, data_dir))
-
-
 def verdict_vs_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.verdict_vs_revaluation(valuation_rows(spark, data_dir))
 
@@ -77,7 +64,7 @@ def declaration_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(
         inputs.declarations(spark, data_dir),
         inputs.table(spark, data_dir, "product_map"),
-        val.reference_prices(inputs.prices(spark, data_dir)),
+        inputs.references(spark, data_dir),
         inputs.table(spark, data_dir, "fx_rates"),
         inputs.table(spark, data_dir, "hs_codes"),
         inputs.table(spark, data_dir, "countries"),

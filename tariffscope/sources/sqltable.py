@@ -37,8 +37,11 @@ def replace_table(df: DataFrame, table: str, database: str | None, folder: str,
     the table dropped and recreated over that version, so a failed load never
     leaves a half-filled table and a rerun never meets a leftover location.
     """
-    spark = df.sparkSession
-    version = write_dataset(df, folder)
+    return table_over(df.sparkSession, write_dataset(df, folder), table, database, ddl)
+
+
+def table_over(spark: SparkSession, version: str, table: str, database: str | None, ddl: str | None = None) -> DataFrame:
+    """Drop a catalog table and create it again over the Parquet folder ``version``."""
     name = _qualified(table, database)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     columns = f"({ddl}) " if ddl else ""

@@ -19,6 +19,7 @@ from tariffscope.jobs import incremental_silver
 from tariffscope.operators import listings, valuation
 from tariffscope.operators.prices import current_prices
 from tariffscope.operators.silver import business_columns, silver_declarations, silver_prices
+from tariffscope.plans import inputs
 from tariffscope.sources import keyed
 from tariffscope.sources.lake import dataset_path, path_exists, read_dataset, write_dataset
 from tariffscope.sources.tables import read_table
@@ -70,11 +71,10 @@ def valuation_alerts(
 
 def stream_valuation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = stream_folder(spark, data_dir, "valuation_alerts")
-    refs = valuation.reference_prices(silver_prices(read_table(spark, data_dir, "price_listings")))
     valuation_alerts(
         table_stream(spark, data_dir, "declarations"),
         read_table(spark, data_dir, "product_map"),
-        refs,
+        inputs.references(spark, data_dir),
         read_table(spark, data_dir, "fx_rates"),
         folder,
     )

@@ -35,26 +35,34 @@ def tables(spark):
 
 # ------------------------------------------------------------------ exact stats
 
-def test_exact_percentiles_bracket_path(spark, monkeypatch):
-    """Force the sketch-bracketed path on every group and compare with numpy."""
-    monkeypatch.setattr(stats, "WHOLE_GROUP_ROWS", 10)
+def test_exact_percentiles_of_groups_of_all_sizes(spark, monkeypatch):
+    """Large groups, whose sketches are not exact, and all small sizes, compared with numpy."""
     monkeypatch.setattr(stats, "SKETCH_ACCURACY", 1000)
     monkeypatch.setattr(stats, "BRACKET_MARGIN", 20)
     rng = np.random.default_rng(5)
     rows = [(int(g), float(v)) for g in range(4) for v in rng.lognormal(3, 1, size=3000 + 137 * g)]
-    rows += [(9, 1.0), (9, 2.0)]  # made-up small group with an even count
-    df = spark.createDataFrame(rows, "g int, v double")
-    got = {r["g"]: r for r in stats.exact_percentiles(df, ["g"], "v", [0.1, 0.5, 0.9]).collect()}
+    rows += [(100 + n, float(v)) for n in range(1, 60) for v in rng.integers(0, 40, size=n)]
+    df = spark.createDataFrame(rows + [(None, 7.0), (None, None), (99, None)], "g int, v double")
+    probs = [0.05, 0.1, 0.5, 0.9, 0.95]
+    got = {r["g"]: r for r in stats.exact_percentiles(df, ["g"], "v", probs).collect()}
     by_group = defaultdict(list)
-    for g, v in rows:
+    for g, v in rows + [(None, 7.0)]:
         by_group[g].append(v)
+    assert got.keys() == by_group.keys()
     for g, vals in by_group.items():
-        expected = np.percentile(vals, [10, 50, 90])
         assert got[g]["n"] == len(vals)
-        for i, e in enumerate(expected):
+        for i, e in enumerate(np.percentile(vals, [100 * p for p in probs])):
             assert got[g][f"p{i}"] == pytest.approx(e, rel=1e-12)
 
 
+def test_percentiles_of_a_popular_value_gather_few_rows(spark):
+    """One price on 60% of 200,000 rows is one run."""
+    rows = spark.range(200_000).select(F.lit("a").alias("g"), F.when(F.col("id") % 10 < 6, 500).otherwise(F.col("id")).alias("v"))
+    assert stats.value_runs(rows, ["g"], "v", [0.5]).count() < 100
+    values = [500 if i % 10 < 6 else i for i in range(200_000)]
+    assert stats.exact_median(rows, ["g"], "v").first()["median"] == np.median(values)
+
+
 def test_weighted_median_matches_plain_median(spark):
     rows = [("a", 1.0, 3), ("a", 2.0, 1), ("b", 5.0, 2), ("b", 7.0, 2), ("c", 4.0, 1)]
     df = spark.createDataFrame(rows, "k string, v double, w long")

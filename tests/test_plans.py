@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -45,6 +46,19 @@ def test_matching_never_shuffles_declarations(spark, data_dir):
     assert plan.count("BroadcastHashJoin") >= 3
 
 
+def test_valuing_never_shuffles_declarations(spark, data_dir):
+    """The price table is over the broadcast limit, the stored reference prices are not."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")
+    try:
+        assert os.path.getsize(f"{data_dir}/price_listings.parquet") > 20_000
+        plan = _plan(valuation.valuation_rows(spark, data_dir))
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in _plan(trends.top_codes_by_month(spark, data_dir))
     rows = val.value_declarations(
