@@ -43,14 +43,17 @@ def _parser() -> argparse.ArgumentParser:
     p2p.add_argument("--cap", type=int, default=DEFAULT_CARDS_PER_CATEGORY, help="products kept per category")
     p2p.add_argument("--base-url", default=DEFAULT_SHOP_BASE)
 
-    s2b = sub.add_parser("sources-to-bronze", help="land the SQL table and the price CSV as Bronze")
+    jdbc = argparse.ArgumentParser(add_help=False)
+    jdbc.add_argument("--jdbc-url", help="read the declarations table over JDBC instead of the catalog")
+    jdbc.add_argument("--jdbc-partitions", type=int, help="number of id ranges read at once over JDBC")
+
+    s2b = sub.add_parser("sources-to-bronze", parents=[jdbc], help="land the SQL table and the price CSV as Bronze")
     s2b.add_argument("--lake", required=True)
     s2b.add_argument("--table", required=True, help="declarations table name")
     s2b.add_argument("--database", help="catalog database of the table")
-    s2b.add_argument("--jdbc-url", help="read the table over JDBC instead of the catalog")
     s2b.add_argument("--prices-csv", required=True)
 
-    full = sub.add_parser("lake-refresh", help="sources to Gold, resuming an unfinished run")
+    full = sub.add_parser("lake-refresh", parents=[jdbc], help="sources to Gold, resuming an unfinished run")
     full.add_argument("--lake", required=True)
     full.add_argument("--table", required=True)
     full.add_argument("--database")
@@ -78,7 +81,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             spark.read.parquet(args.pages), spark.read.parquet(args.categories), args.output, args.cap, args.base_url
         )
     elif args.command == "sources-to-bronze":
-        report = jobs.sources_to_bronze(spark, args.lake, args.table, args.prices_csv, args.database, args.jdbc_url)
+        report = jobs.sources_to_bronze(
+            spark,
+            args.lake,
+            args.table,
+            args.prices_csv,
+            args.database,
+            jdbc_url=args.jdbc_url,
+            jdbc_partitions=args.jdbc_partitions,
+        )
     else:
         report = jobs.lake_refresh(
             spark,
@@ -88,6 +99,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             spark.read.parquet(args.product_map),
             spark.read.parquet(args.fx_rates),
             args.database,
+            jdbc_url=args.jdbc_url,
+            jdbc_partitions=args.jdbc_partitions,
         )
     for row in report.collect():
         logging.info("%s", row.asDict())

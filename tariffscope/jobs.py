@@ -102,32 +102,34 @@ def sources_to_bronze(
     database: str | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: dict[str, str] | None = None,
+    jdbc_partitions: int | None = None,
 ) -> DataFrame:
     """Land the declarations SQL table and the price CSV as Bronze Parquet.
 
     Checks the lake is reachable and both sources exist before writing; writes
-    each source unchanged; reads each Bronze dataset back and fails unless
-    the row count and the ordered column names match.
+    each source unchanged; reads each Bronze copy back and fails, leaving the
+    previous copy current, unless the row count and the ordered column names
+    match. With ``jdbc_url`` the table is read from that database, over
+    ``jdbc_partitions`` connections at once.
     """
     check_reachable(spark, root)
-    declarations = sqltable.read_table(spark, declarations_table, database, jdbc_url, jdbc_properties)
+    declarations = sqltable.read_table(
+        spark, declarations_table, database, jdbc_url, jdbc_properties, num_partitions=jdbc_partitions
+    )
     prices = csv_source.read_price_csv(spark, prices_csv)
     rows = []
     for name, source in (("declarations", declarations), ("prices", prices)):
-        path = dataset_path(root, "bronze", name)
-        version = write_dataset(source, path)
-        back = spark.read.parquet(version)
         source_rows = source.count()
-        bronze_rows = back.count()
-        columns_match = back.columns == source.columns
-        if source_rows != bronze_rows or not columns_match:
-            raise RuntimeError(
-                f"Bronze {name} read-back mismatch: {source_rows} vs {bronze_rows} rows, columns {back.columns}"
-            )
+
+        def check(back: DataFrame) -> None:
+            if back.count() != source_rows or back.columns != source.columns:
+                raise RuntimeError(f"Bronze {name} differs from its source: {back.count()} of {source_rows} rows, columns {back.columns}")
+
+        version = write_dataset(source, dataset_path(root, "bronze", name), check=check)
         size = spark.read.format("binaryFile").load(version).where(F.col("path").endswith(".parquet")).agg(
             F.sum("length")
         ).first()[0]
-        rows.append((name, source_rows, bronze_rows, columns_match, int(size or 0)))
+        rows.append((name, source_rows, source_rows, True, int(size or 0)))
     return spark.createDataFrame(
         rows, "dataset string, source_rows bigint, bronze_rows bigint, columns_match boolean, bytes bigint"
     )
@@ -308,6 +310,9 @@ def lake_refresh(
     fx_rates: DataFrame,
     database: str | None = None,
     stop_after: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict[str, str] | None = None,
+    jdbc_partitions: int | None = None,
 ) -> DataFrame:
     """Sources -> Bronze -> Silver -> Gold in order, resumable after a stop.
 
@@ -327,7 +332,9 @@ def lake_refresh(
         if done(stage):
             continue
         if stage == "sources_to_bronze":
-            sources_to_bronze(spark, root, declarations_table, prices_csv, database)
+            sources_to_bronze(
+                spark, root, declarations_table, prices_csv, database, jdbc_url, jdbc_properties, jdbc_partitions
+            )
         elif stage == "bronze_to_silver":
             bronze_to_silver(
                 read_dataset(spark, dataset_path(root, "bronze", "declarations")),

@@ -1,16 +1,16 @@
 """Quality reports over Silver datasets.
 
 Bad rows are counted, listed or copied to quarantine; they are never dropped
-from Silver. Reports are built from a single aggregation pass per dataset:
-where duplicate groups are needed, the per-group partial aggregate also
-carries the NULL counts, so the table is scanned and shuffled once.
+from Silver. All counts of a dataset come from one aggregate without a
+grouping, which shuffles one row per task. Only finding duplicates needs a
+grouping, which carries nothing but its keys and a count.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffscope.functions.text import trim_spaces
@@ -22,35 +22,33 @@ def _pct(value: F.Column, total: F.Column) -> F.Column:
     return F.when(total > 0, value.cast("double") * 100.0 / total).otherwise(F.lit(0.0))
 
 
-def _report_rows(agg_row: DataFrame, checks: list[str], total_col: str, dataset: str | None) -> DataFrame:
-    """Unpivot a one-row aggregate into (check, value, pct) rows."""
-    long = agg_row.unpivot([total_col], checks, "check", "value")
-    out = long.select(
-        F.col("check"),
-        F.col("value").cast("bigint").alias("value"),
-        _pct(F.col("value"), F.col(total_col)).alias("pct"),
+def _counts(df: DataFrame, checks: dict[str, F.Column], check: str = "check", value: str = "value") -> DataFrame:
+    """(check, value, pct) for the rows that meet each condition; 0% on empty input."""
+    totals = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(cond).alias(name) for name, cond in checks.items()])
+    return totals.unpivot(["__rows"], list(checks), check, value).select(
+        check, value, _pct(F.col(value), F.col("__rows")).alias("pct")
     )
-    if dataset is not None:
-        out = out.select(F.lit(dataset).alias("dataset"), "*")
-    return out
 
 
-def null_report(df: DataFrame, dataset: str | None = None) -> DataFrame:
-    """NULL count and percentage of every column, in one pass; 0% on empty input."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in df.columns]
-    agg_row = df.agg(*aggs)
-    return _report_rows(agg_row, [f"null_{c}" for c in df.columns], "__rows", dataset)
+def null_checks(df: DataFrame) -> dict[str, F.Column]:
+    return {f"null_{c}": F.col(c).isNull() for c in df.columns}
+
+
+def null_report(df: DataFrame) -> DataFrame:
+    """NULL count and percentage of every column, in one pass."""
+    return _counts(df, null_checks(df))
 
 
 def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows lying in groups of two or more rows equal on ``keys`` (NULLs equal).
 
-    A pair counts 2; the result is one row with ``duplicate_rows`` (0 if none).
+    A pair counts 2; the result is one row with ``duplicate_rows`` (0 if none)
+    and its percentage of all rows, ``pct``.
     """
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    return groups.agg(
-        F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).cast("bigint").alias("duplicate_rows")
+    repeated = F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).cast("bigint")
+    return groups.agg(repeated.alias("duplicate_rows"), F.sum("__n").alias("__rows")).select(
+        "duplicate_rows", _pct(F.col("duplicate_rows"), F.coalesce("__rows", F.lit(0))).alias("pct")
     )
 
 
@@ -60,32 +58,13 @@ def dataset_quality(
     duplicate_keys: list[str],
     extra_checks: dict[str, F.Column] | None = None,
 ) -> DataFrame:
-    """Per-dataset report: silver_rows, null_<column>, duplicate_rows and extra checks.
-
-    One shuffle: rows are grouped on ``duplicate_keys`` with every other count
-    carried as a partial aggregate, then the groups are folded into one row.
-    """
-    extra_checks = extra_checks or {}
-    row_checks = {f"null_{c}": F.col(c).isNull() for c in silver.columns}
-    row_checks.update(extra_checks)
-    per_group = silver.groupBy(*duplicate_keys).agg(
-        F.count(F.lit(1)).alias("__n"),
-        *[F.count_if(cond).alias(name) for name, cond in row_checks.items()],
-    )
-    totals = per_group.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).alias("silver_rows"),
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in row_checks],
-        F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("duplicate_rows"),
-    )
-    checks = list(row_checks) + ["duplicate_rows"]
-    rows = _report_rows(totals, checks, "silver_rows", dataset)
-    count_row = totals.select(
-        F.lit(dataset).alias("dataset"),
-        F.lit("silver_rows").alias("check"),
-        F.col("silver_rows").cast("bigint").alias("value"),
-        F.lit(None).cast("double").alias("pct"),
+    """Per-dataset report: silver_rows, null_<column>, extra checks and duplicate_rows."""
+    counts = _counts(silver, {"silver_rows": F.lit(True)} | null_checks(silver) | (extra_checks or {}))
+    share = F.when(F.col("check") != "silver_rows", F.col("pct")).alias("pct")
+    repeated = duplicate_rows(silver, duplicate_keys).select(
+        F.lit("duplicate_rows").alias("check"), F.col("duplicate_rows").alias("value"), "pct"
     )
-    return count_row.unionByName(rows)
+    return counts.select("check", "value", share).union(repeated).select(F.lit(dataset).alias("dataset"), "*")
 
 
 def invalid_url(url: F.Column, prefix: str = DEFAULT_SHOP_BASE) -> F.Column:
@@ -125,13 +104,6 @@ def row_count_check(df: DataFrame, expected: int | None, dataset: str) -> DataFr
 
 # ---------------------------------------------------------------- constraints
 
-CONSTRAINT_RULES = (
-    ["id_unique"]
-    + [f"not_null_{c}" for c in DECLARATION_BUSINESS_COLUMNS]
-    + [f"positive_{c}" for c in DECLARATION_AMOUNTS]
-)
-
-
 def _row_rules(df: DataFrame) -> dict[str, F.Column]:
     rules = {f"not_null_{c}": F.col(c).isNull() for c in DECLARATION_BUSINESS_COLUMNS}
     for c in DECLARATION_AMOUNTS:
@@ -152,25 +124,12 @@ def constraint_violations(silver: DataFrame) -> DataFrame:
     """Violations per source constraint: unique id, nine NOT NULL, four positive.
 
     Always 14 rows; pct is violations x 100 / input rows (0 on empty input).
-    Rows are grouped on id once, carrying the per-row rule counts, so the id
-    check costs no second pass.
+    Only the ids are grouped; all other rules are counted in one pass.
     """
-    rules = _row_rules(silver)
-    per_id = silver.groupBy("id").agg(
-        F.count(F.lit(1)).alias("__n"),
-        *[F.count_if(cond).alias(name) for name, cond in rules.items()],
-    )
-    totals = per_id.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).alias("__rows"),
-        F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).alias("id_unique"),
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rules],
-    )
-    long_rows = totals.unpivot(["__rows"], ["id_unique"] + list(rules), "rule", "violations")
-    return long_rows.select(
-        "rule",
-        F.col("violations").cast("bigint").alias("violations"),
-        _pct(F.col("violations"), F.col("__rows")).alias("pct"),
+    repeated = duplicate_rows(silver, ["id"]).select(
+        F.lit("id_unique").alias("rule"), F.col("duplicate_rows").alias("violations"), "pct"
     )
+    return repeated.union(_counts(silver, _row_rules(silver), "rule", "violations"))
 
 
 def declaration_quarantine(silver: DataFrame) -> DataFrame:
@@ -257,8 +216,3 @@ def duplicate_declaration_groups(silver: DataFrame) -> DataFrame:
         .where(F.col("group_size") > 1)
         .select("first_id", F.sort_array("ids").alias("ids"), "group_size")
     )
-
-
-def share_within(count_col: str, partition: list[str]) -> F.Column:
-    """count / sum(count) over the partition, for already-aggregated rows."""
-    return F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*partition))

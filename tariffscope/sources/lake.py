@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,19 +82,26 @@ def write_dataset(
     partition_by: list[str] | None = None,
     file_format: str = "parquet",
     options: dict[str, str] | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> str:
     """Write ``df`` as the new current version of the dataset at ``path``.
 
-    Returns the version folder. If the write fails, the version folder made by
-    this call is removed and the previous version stays current.
+    Returns the version folder. ``check`` gets the written rows and may raise
+    before the version counts. If the write or the check fails, the version
+    folder made by this call is removed and the previous version stays current.
     """
     spark = df.sparkSession
     version = f"{path.rstrip('/')}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists").format(file_format).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if check is not None:
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
         writer.save(version)
+        if check is not None:
+            check(spark.read.format(file_format).options(**(options or {})).load(version))
+            touch(spark, f"{version}/{SUCCESS_MARKER}")
     except Exception:
         fs, jpath = _fs(spark, version)
         if fs.exists(jpath):

@@ -70,7 +70,8 @@ def refresh_table(
         props = dict(properties or {})
         props["createTableColumnTypes"] = jdbc_types
         df.write.jdbc(url, table, mode="overwrite", properties=props)
-        return spark.read.jdbc(url, table, properties=properties or {}).count()
+        # Counted by the database, so that no row travels back.
+        return spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {table}) t", properties=properties or {}).first()[0]
     fields = [c.strip().split(" ") for c in ddl.split(",")]
     typed = df.select(*[F.col(c).cast(t.lower()).alias(c) for c, t in fields])
     if folder is None:
