@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from tariffscope.config import cut_lineage
 from tariffscope.operators import listings, quality, valuation
+from tariffscope.operators.revisions import revision_winners
 from tariffscope.operators.silver import silver_declarations, silver_prices
 from tariffscope.schemas import BRONZE_DECLARATIONS, DEFAULT_CARDS_PER_CATEGORY, DEFAULT_SHOP_BASE, PRICE_COLUMNS
 from tariffscope.sources import csv as csv_source
@@ -223,6 +225,39 @@ def gold_marts(
     return spark.createDataFrame(rows, "name string, kind string, rows bigint")
 
 
+def revisions_to_gold(
+    fact: DataFrame, revisions: DataFrame, product_map: DataFrame, references: DataFrame, fx_rates: DataFrame, root: str
+) -> DataFrame:
+    """Carry the declarations' change feed into the valuation fact and its marts; list what changed.
+
+    Only revised declarations are valued again. ``fact`` is the valuation
+    before; applying revisions that it already holds changes nothing. The new
+    fact counts once it is complete, and the marts follow from it, so a stopped
+    run is simply run again. Returns (id, change, old and new VALEUR and verdict).
+    """
+    winners = cut_lineage(revision_winners(revisions))
+    ids = winners.select("id")
+    revised = cut_lineage(
+        valuation.value_declarations(winners.where("op <> 'D'"), product_map, references, fx_rates).select(fact.columns)
+    )
+    before = cut_lineage(fact.join(ids, "id", "left_semi").select(fact.columns))
+    path = dataset_path(root, "gold", "fct_declarations_valuation")
+    after = publish(fact.join(ids, "id", "left_anti").unionByName(revised), path)
+    for name in MARTS:
+        publish_mart(after, name, root)
+    row = F.struct(*fact.columns)
+    old, new = before.select("id", row.alias("old")), revised.select("id", row.alias("new"))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("updated")
+    return old.join(new, "id", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "id",
+        change.alias("change"),
+        F.col("old.VALEUR").alias("old_valeur"),
+        F.col("new.VALEUR").alias("new_valeur"),
+        F.col("old.verdict").alias("old_verdict"),
+        F.col("new.verdict").alias("new_verdict"),
+    )
+
+
 # ---------------------------------------------------------------- listings
 
 def pages_to_prices(
@@ -364,6 +399,24 @@ def lake_refresh(
     return lake_inventory(spark, root)
 
 
+def reconcile_declarations(source: DataFrame, root: str) -> DataFrame:
+    """Rows, distinct ids, filled dates and filled declared values of the source and of each layer's declarations."""
+    spark = source.sparkSession
+    layers = {"source": source}
+    for layer, name in (("bronze", "declarations"), ("silver", "declarations"), ("gold", "fct_declarations_valuation")):
+        layers[layer] = read_dataset(spark, dataset_path(root, layer, name))
+    counts = [
+        rows.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("id").alias("ids"),
+            F.count("DATE_DEPOT").alias("dates"),
+            F.count("VALEUR_INITIALE").alias("declared_values"),
+        ).select(F.lit(layer).alias("layer"), "*")
+        for layer, rows in layers.items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
 LAKE_DATASETS = (
     ("bronze", "declarations"),
     ("bronze", "prices"),
@@ -391,17 +444,3 @@ def lake_inventory(
         T.StructField("dataset", T.StringType()),
         T.StructField("rows", T.LongType()),
     ]))
-
-
-__all__ = [
-    "bronze_to_silver",
-    "gold_marts",
-    "incremental_silver",
-    "lake_inventory",
-    "lake_refresh",
-    "pages_to_prices",
-    "refresh_declarations_table",
-    "silver_by_month",
-    "silver_to_gold",
-    "sources_to_bronze",
-]

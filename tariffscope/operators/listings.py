@@ -80,16 +80,12 @@ def _ship_parser() -> None:
 def raw_cards(pages: DataFrame) -> DataFrame:
     """One row per card of every status-200 page (copies of a page included).
 
-    Parsing is Python work per page, so when the page scan yields fewer
-    splits than the cluster has cores (a few large files), the pages are
-    spread round-robin first; a many-file input keeps its scan splits.
+    Parsing costs far more than moving a page, so pages are spread evenly
+    first, however few files they come from.
     """
     _ship_parser()
     ok = pages.where(F.col("status") == 200).select("crawl_id", "fetch_seq", "html")
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if ok.rdd.getNumPartitions() < cores:
-        ok = ok.repartition(cores)
-    return ok.mapInPandas(_extract_batches, RAW_CARD_SCHEMA)
+    return ok.repartition("crawl_id", "fetch_seq").mapInPandas(_extract_batches, RAW_CARD_SCHEMA)
 
 
 def interpret_cards(cards: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFrame:
@@ -107,12 +103,8 @@ def interpret_cards(cards: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> Data
     )
 
 
-def crawl_events(pages: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFrame:
-    """Fetch rows and card rows of a crawl log, de-duplicated and triaged.
-
-    Fetch rows have ``card_pos`` NULL; card rows carry the interpreted card.
-    Every row has the crawl's ``first_block_seq`` and its fetch's ``usable``.
-    """
+def crawl_rows(pages: DataFrame) -> DataFrame:
+    """A row for each fetch, with ``card_pos`` NULL, and for each card: what a page tells by itself."""
     fetch_cols = ["crawl_id", "fetch_seq", "categorie", "status", "fetched_on"]
     fetches = pages.select(*fetch_cols)
     cards = raw_cards(pages)
@@ -128,7 +120,16 @@ def crawl_events(pages: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFra
         F.lit(None).cast("date").alias("fetched_on"),
         *[c for c in RAW_CARD_SCHEMA.fieldNames() if c not in ("crawl_id", "fetch_seq")],
     )
-    events = fetch_rows.unionByName(card_rows).repartition("crawl_id")
+    return fetch_rows.unionByName(card_rows)
+
+
+def settle_crawls(rows: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFrame:
+    """``crawl_rows`` of whole crawls, in any order and repeated or not, de-duplicated and triaged.
+
+    Card rows carry the interpreted card. Every row has the crawl's
+    ``first_block_seq`` and its fetch's ``usable``.
+    """
+    events = rows.repartition("crawl_id")
     # Copies of a logged fetch are identical, so are their cards.
     events = events.dropDuplicates(["crawl_id", "fetch_seq", "card_pos"])
     per_fetch = Window.partitionBy("crawl_id", "fetch_seq")
@@ -149,6 +150,10 @@ def crawl_events(pages: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFra
     return interpret_cards(events.withColumn("usable", usable), base_url)
 
 
+def crawl_events(pages: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFrame:
+    return settle_crawls(crawl_rows(pages), base_url)
+
+
 def product_cards(pages: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFrame:
     """Every card of every status-200 page, with raw fields, URL, price and usability."""
     events = crawl_events(pages, base_url).where(F.col("card_pos").isNotNull())

@@ -6,9 +6,12 @@ with DataFrame expressions and lookups, never on the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
@@ -55,48 +58,65 @@ def _declared_features(silver: DataFrame, hs_codes: DataFrame, fx_rates: DataFra
     )
 
 
-def _target_encoding(train: DataFrame, key: str, label: str, prior_weight: float = 20.0) -> DataFrame:
-    """Smoothed training share of ``label`` per ``key`` (prior: the overall share)."""
-    overall = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    per_key = train.groupBy(key).agg(F.sum(F.col(label).cast("double")).alias("__s"), F.count(F.lit(1)).alias("__c"))
-    return per_key.select(
-        key, ((F.col("__s") + prior_weight * F.lit(overall)) / (F.col("__c") + prior_weight)).alias(f"te_{key}")
+def _with_share(feats: DataFrame, key: str, overall: float, prior_weight: float = 20.0) -> DataFrame:
+    """Add the share of raised values among training rows with the same ``key``: ``te_<key>`` smoothed, ``share_<key>`` plain.
+
+    A training row belongs to a ``fold`` and learns from the other folds only,
+    so its own outcome is no part of its share. Rows without one learn from all.
+    """
+    counted = feats.where(F.col("fold").isNotNull()).groupBy(key, "fold").agg(F.sum("y").alias("up"), F.count("y").alias("n"))
+    known = counted.groupBy(key).agg(
+        F.sum("up").alias("__up"),
+        F.sum("n").alias("__n"),
+        F.map_from_entries(F.collect_list(F.struct("fold", F.struct("up", "n")))).alias("__folds"),
     )
+    # (up, n) of the row's own fold.
+    own = F.try_element_at("__folds", F.coalesce("fold", F.lit(-1)))
+    others = lambda total, part: F.coalesce(F.col(total) - F.coalesce(own[part], F.lit(0)), F.lit(0))
+    up, n = others("__up", "up"), others("__n", "n")
+    shares = {
+        f"te_{key}": (up + prior_weight * overall) / (n + prior_weight),
+        f"share_{key}": F.coalesce(F.try_divide(up, n), F.lit(float(overall))),
+    }
+    return feats.join(known, key, "left").withColumns(shares).drop("__up", "__n", "__folds")
 
 
-def revaluation_risk_model(silver: DataFrame, hs_codes: DataFrame, fx_rates: DataFrame, test_mod: int = 5) -> DataFrame:
+def revaluation_risk_model(
+    silver: DataFrame, hs_codes: DataFrame, fx_rates: DataFrame, test_mod: int = 5, folds: int = 5
+) -> DataFrame:
     """Probability that the inspector raises the declared value, for held-out rows.
 
     Training rows have ``id % test_mod <> 0``; the held-out rows are scored.
-    Logistic regression over smoothed per-code, per-partner and
-    per-currency up-revaluation shares learned from training rows, one-hot
-    family, partner and currency, and log amounts.
+    Logistic regression over the shares of raised values per code, partner,
+    currency and family, learned out of fold, and over log amounts. It has to
+    earn its place: unless it orders the declarations of a fold it hasn't seen
+    clearly better than the plain share per code, that share is the score.
     """
     base = silver.where(F.col("VALEUR").isNotNull() & F.col("VALEUR_INITIALE").isNotNull())
-    base = base.withColumn("label", (F.col("VALEUR") > F.col("VALEUR_INITIALE")))
-    feats = _declared_features(base, hs_codes, fx_rates).withColumn("y", F.col("label").cast("double"))
+    base = base.withColumn("label", F.col("VALEUR") > F.col("VALEUR_INITIALE"))
     is_test = (F.col("id") % test_mod) == 0
-    train = feats.where(~is_test)
-    for key in ("CODE_f", "PAYS_f", "DEVISE_f", "family"):
-        enc = _target_encoding(train, key, "y")
-        feats = feats.join(enc, key, "left")
-    overall = train.agg(F.avg("y")).first()[0] or 0.0
-    feats = feats.fillna(overall, subset=[c for c in feats.columns if c.startswith("te_")])
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("family", "PAYS_f", "DEVISE_f")
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in ("family", "PAYS_f", "DEVISE_f")],
-        outputCols=[f"{c}_oh" for c in ("family", "PAYS_f", "DEVISE_f")],
-        handleInvalid="keep",
-    )
-    numeric = ["te_CODE_f", "te_PAYS_f", "te_DEVISE_f", "te_family", "f_log_value", "f_log_weight", "f_log_mad", "f_log_unit"]
-    assembler = VectorAssembler(
-        inputCols=numeric + [f"{c}_oh" for c in ("family", "PAYS_f", "DEVISE_f")], outputCol="features"
-    )
+    fold = F.when(~is_test, F.pmod(F.xxhash64("id"), F.lit(folds)).cast("int"))
+    feats = _declared_features(base, hs_codes, fx_rates).withColumns({"y": F.col("label").cast("double"), "fold": fold})
+    overall = feats.where(~is_test).agg(F.avg("y")).first()[0] or 0.0
+    keys = ("CODE_f", "PAYS_f", "DEVISE_f", "family")
+    for key in keys:
+        feats = _with_share(feats, key, overall)
+    numeric = [f"te_{key}" for key in keys] + ["f_log_value", "f_log_weight", "f_log_mad", "f_log_unit"]
+    assembler = VectorAssembler(inputCols=numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=0.001)
-    model = Pipeline(stages=indexers + [encoder, assembler, lr]).fit(feats.where(~is_test))
-    scored = model.transform(feats.where(is_test))
+    learner = Pipeline(stages=[assembler, lr])
+
+    unseen = learner.fit(feats.where("fold > 0")).transform(feats.where("fold = 0"))
+    unseen = unseen.select("y", "share_CODE_f", vector_to_array("probability")[1].alias("learned"))
+    up, rows = unseen.agg(F.coalesce(F.sum("y"), F.lit(0.0)), F.count("y")).first()
+    if not 0 < up < rows:
+        return feats.where(is_test).select("id", "label", F.col("share_CODE_f").alias("score"))
+    area = lambda score: BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="y", numBins=0).evaluate(unseen)
+    # Three standard errors of the difference between two such areas when neither score knows anything.
+    margin = 3 * math.sqrt((rows + 1) / (6 * up * (rows - up)))
+    if area("learned") < area("share_CODE_f") + margin:
+        return feats.where(is_test).select("id", "label", F.col("share_CODE_f").alias("score"))
+    scored = learner.fit(feats.where(~is_test)).transform(feats.where(is_test))
     return scored.select("id", "label", vector_to_array("probability")[1].alias("score"))
 
 

@@ -82,14 +82,26 @@ def listing_product_clusters(silver_prices: DataFrame) -> DataFrame:
     )
 
 
-def trimmed_reference_prices(silver_prices: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Per category, drop prices beyond ``sigmas`` population deviations until stable.
+def _spread(kept: DataFrame) -> DataFrame:
+    """Mean and population deviation per category of (categorie, prix, cnt); exactly 0 for one price."""
+    price, lowest = F.col("prix").cast("double"), F.min("prix").cast("double")
+    one = F.min("prix") == F.max("prix")
+    means = kept.groupBy("categorie").agg(
+        F.when(one, lowest).otherwise(F.sum(F.col("prix") * F.col("cnt")).cast("double") / F.sum("cnt")).alias("__mean")
+    )
+    squares = F.sum(F.col("cnt") * F.pow(price - F.col("__mean"), 2))
+    return kept.join(means, "categorie").groupBy("categorie").agg(
+        F.first("__mean").alias("__mean"), F.sqrt(squares / F.sum("cnt")).alias("__sd")
+    )
+
+
+def trimmed_prices(silver_prices: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """(categorie, prix, cnt, dropped_in): in which round a price was dropped, NULL if it was kept.
 
     Works on (categorie, prix, count). Each round computes every category's
     mean and deviation over its kept prices and drops the outliers; a
     category stops changing once a round drops nothing, and the loop ends when
-    no category drops anything. ``rounds`` counts the rounds a category ran,
-    including the last one that dropped nothing.
+    no category drops anything.
     """
     state = priced(silver_prices).groupBy("categorie", "prix").agg(F.count(F.lit(1)).alias("cnt"))
     state = cut_lineage(state.withColumn("dropped_in", F.lit(None).cast("int")))
@@ -97,19 +109,7 @@ def trimmed_reference_prices(silver_prices: DataFrame, sigmas: float = 3.0) -> D
     while True:
         round_no += 1
         kept = state.where(F.col("dropped_in").isNull())
-        means = kept.groupBy("categorie").agg(
-            (F.sum(F.col("prix") * F.col("cnt")).cast("double") / F.sum("cnt")).alias("__mean")
-        )
-        spread = (
-            kept.join(means, "categorie")
-            .groupBy("categorie")
-            .agg(
-                F.first("__mean").alias("__mean"),
-                F.sqrt(
-                    F.sum(F.col("cnt") * F.pow(F.col("prix").cast("double") - F.col("__mean"), 2)) / F.sum("cnt")
-                ).alias("__sd"),
-            )
-        )
+        spread = _spread(kept)
         outlier = F.abs(F.col("prix").cast("double") - F.col("__mean")) > sigmas * F.col("__sd")
         state = cut_lineage(
             state.join(spread, "categorie", "left")
@@ -122,7 +122,32 @@ def trimmed_reference_prices(silver_prices: DataFrame, sigmas: float = 3.0) -> D
             .drop("__mean", "__sd")
         )
         if state.where(F.col("dropped_in") == round_no).limit(1).count() == 0:
-            break
+            return state
+
+
+def listing_price_outliers(silver_prices: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Price rows further than ``sigmas`` deviations from what their category's trimmed prices show."""
+    spread = _spread(trimmed_prices(silver_prices, sigmas).where(F.col("dropped_in").isNull()))
+    away = F.col("prix").cast("double") - F.col("__mean")
+    return priced(silver_prices).join(spread, "categorie").where(F.abs(away) > sigmas * F.col("__sd")).select(
+        "url",
+        "date_scraping",
+        "categorie",
+        "marque",
+        "modele",
+        "prix",
+        F.col("__mean").alias("trimmed_mean"),
+        F.when(F.col("__sd") > 0, away / F.col("__sd")).alias("deviations"),
+    )
+
+
+def trimmed_reference_prices(silver_prices: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Per category, the mean price without outliers (see ``trimmed_prices``).
+
+    ``rounds`` counts the rounds a category ran, including the last one that
+    dropped nothing.
+    """
+    state = trimmed_prices(silver_prices, sigmas)
     final_kept = F.col("dropped_in").isNull()
     return state.groupBy("categorie").agg(
         (

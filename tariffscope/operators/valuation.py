@@ -326,3 +326,28 @@ def partner_family_valuation(valuation: DataFrame, hs_codes: DataFrame) -> DataF
         F.when(F.col("valued") > 0, F.col("minore") / F.col("valued")).alias("minore_share"),
         F.when(F.col("valued") > 0, F.col("majore") / F.col("valued")).alias("majore_share"),
     )
+
+
+def undervaluation_recovery(valuation: DataFrame) -> DataFrame:
+    """Per declared code and month: how far under-valued declarations fall short of market value.
+
+    A declaration's ratio is its declared over its market value, so the market
+    value follows from both. ``recovered_mad`` is what inspectors added.
+    """
+    declared = F.col("VALEUR_INITIALE").cast("double") * F.col("rate")
+    added = (F.col("VALEUR") - F.col("VALEUR_INITIALE")).cast("double") * F.col("rate")
+    low = valuation.where((F.col("verdict") == "MINORE") & (F.col("VALEUR_INITIALE") > 0))
+    sums = low.groupBy("CODE_NGP_INITIAL", F.date_format("DATE_DEPOT", "yyyy-MM").alias("month")).agg(
+        F.first("match_score").alias("match_score"),
+        F.count(F.lit(1)).alias("declarations"),
+        F.sum(declared).alias("declared_mad"),
+        F.sum(declared / F.col("ratio")).alias("market_mad"),
+        F.coalesce(F.sum(F.when(added > 0, added)), F.lit(0.0)).alias("recovered_mad"),
+    )
+    shortfall = F.col("market_mad") - F.col("declared_mad")
+    return sums.select(
+        *sums.columns[:-1],
+        shortfall.alias("shortfall_mad"),
+        "recovered_mad",
+        (F.col("recovered_mad") / shortfall).alias("recovery_share"),
+    )

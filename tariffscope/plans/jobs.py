@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tariffscope import jobs
 from tariffscope.config import lake_root
-from tariffscope.operators import quality, valuation
+from tariffscope.operators import conform, quality, schema_tests, valuation
 from tariffscope.plans import inputs
 from tariffscope.plans.valuation import valuation_rows
 from tariffscope.sources.lake import dataset_path, publish
@@ -116,3 +116,30 @@ def declarations_sql_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "customs_source",
         folder=f"{root}/warehouse/customs_source.db/declarations",
     )
+
+
+def conformed_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve misspelt codes, countries and currencies; the spellings left over are a dataset of their own."""
+    silver, root = inputs.declarations(spark, data_dir), _root(spark, data_dir)
+    lookups = [read_table(spark, data_dir, name) for name in ("hs_codes", "countries", "fx_rates")]
+    conformed = publish(conform.conformed_declarations(silver, *lookups), dataset_path(root, "silver", "declarations_conformed"))
+    publish(conform.unresolved_spellings(silver, conformed), dataset_path(root, "silver", "unresolved_spellings"))
+    return conformed
+
+
+def gold_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact, root = declaration_valuation(spark, data_dir), _root(spark, data_dir)
+    marts = [jobs.publish_mart(fact, name, root) for name in ("mart_risk_by_hs_code", "mart_daily_kpis")]
+    lookups = [read_table(spark, data_dir, name) for name in ("hs_codes", "countries", "fx_rates")]
+    return schema_tests.gold_schema_tests(fact, *marts, *lookups)
+
+
+def revisions_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.revisions_to_gold(
+        declaration_valuation(spark, data_dir),
+        read_table(spark, data_dir, "declaration_revisions"),
+        read_table(spark, data_dir, "product_map"),
+        inputs.references(spark, data_dir),
+        read_table(spark, data_dir, "fx_rates"),
+        _root(spark, data_dir),
+    )

@@ -20,6 +20,10 @@ def trimmed_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.trimmed_reference_prices(inputs.prices(spark, data_dir))
 
 
+def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.listing_price_outliers(inputs.prices(spark, data_dir))
+
+
 def revaluation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.revaluation_risk_model(
         inputs.declarations(spark, data_dir), inputs.table(spark, data_dir, "hs_codes"), inputs.table(spark, data_dir, "fx_rates")

@@ -73,3 +73,7 @@ def declaration_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partner_family_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.partner_family_valuation(valuation_rows(spark, data_dir), inputs.table(spark, data_dir, "hs_codes"))
+
+
+def undervaluation_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return val.undervaluation_recovery(valuation_rows(spark, data_dir))

@@ -21,7 +21,7 @@ from tariffscope.operators.prices import current_prices
 from tariffscope.operators.silver import business_columns, silver_declarations, silver_prices
 from tariffscope.plans import inputs
 from tariffscope.sources import keyed
-from tariffscope.sources.lake import dataset_path, path_exists, read_dataset, write_dataset
+from tariffscope.sources.lake import dataset_path, read_dataset, write_dataset
 from tariffscope.sources.tables import read_table
 
 
@@ -181,66 +181,24 @@ def stream_duplicate_declarations(spark: SparkSession, data_dir: str) -> DataFra
 
 # ------------------------------------------------------------ listing pages
 
-CRAWL_BLOCK = 1024
-
-
 def pages_to_prices_stream(stream: DataFrame, folder: str) -> None:
-    """Price records from listing pages arriving in any order and batching.
-
-    Each micro-batch lands its page rows (partitioned by crawl block), then
-    recomputes the records of every crawl it touched from all landed rows of
-    those crawls, so a late fetch that blocks earlier-arrived ones is applied.
-    Records are written per batch id with the set of crawls the batch
-    recomputed; the result keeps, per crawl, the records of its latest
-    recomputation.
-    """
-    spark = stream.sparkSession
-    landing = f"{folder}/landing"
-    records = f"{folder}/records"
-    touched = f"{folder}/touched"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.withColumn("crawl_block", F.floor(F.col("crawl_id") / CRAWL_BLOCK).cast("bigint"))
-        pages.write.mode("overwrite").parquet(f"{landing}/batch_id={batch_id}")
-        crawls = pages.select("crawl_id", "crawl_block").distinct()
-        history = spark.read.parquet(landing).where(F.col("batch_id") <= batch_id)
-        history = history.join(crawls.select("crawl_block").distinct(), "crawl_block", "left_semi").join(
-            crawls.select("crawl_id"), "crawl_id", "left_semi"
-        )
-        out = listings.pages_to_prices(history.drop("batch_id", "crawl_block"))
-        out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{records}/batch_id={batch_id}")
-        crawls.select("crawl_id").write.mode("overwrite").parquet(f"{touched}/batch_id={batch_id}")
-
-    _run(stream.writeStream.foreachBatch(process), f"{folder}/checkpoint")
+    """Parse each arriving page once and append its fetch and cards, without the page itself."""
+    _run(listings.crawl_rows(stream).writeStream.format("parquet").option("path", f"{folder}/rows"), f"{folder}/checkpoint")
 
 
 def latest_records(spark: SparkSession, folder: str) -> DataFrame:
-    records = f"{folder}/records"
-    touched = f"{folder}/touched"
-    if not path_exists(spark, touched):
-        return None
-    last = spark.read.parquet(touched).groupBy("crawl_id").agg(F.max("batch_id").alias("__last"))
-    recs = spark.read.parquet(records)
-    return recs.join(last, "crawl_id").where(F.col("batch_id") == F.col("__last")).drop("batch_id", "__last")
+    """Price records of all pages so far.
+
+    Blocking, caps and repeated URLs are settled here, over whole crawls, so it
+    doesn't matter in which order their pages arrived.
+    """
+    rows = spark.read.parquet(f"{folder}/rows")
+    return listings.price_records(listings.kept_cards(listings.settle_crawls(rows)))
 
 
 def stream_pages_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = stream_folder(spark, data_dir, "pages_to_prices")
     pages_to_prices_stream(table_stream(spark, data_dir, "listing_pages"), folder)
-    out = latest_records(spark, folder)
-    if out is None:
-        out = listings.pages_to_prices(read_table(spark, data_dir, "listing_pages").limit(0))
-    return out.select(
+    return latest_records(spark, folder).select(
         "crawl_id", "marque", "modele", "prix", "devise", "type_prix", "site_source", "url", "date_scraping", "categorie"
     )
-
-
-__all__ = [
-    "stream_current_prices",
-    "stream_daily_kpis",
-    "stream_declaration_revisions",
-    "stream_declarations_to_silver",
-    "stream_duplicate_declarations",
-    "stream_pages_to_prices",
-    "stream_valuation_alerts",
-]

@@ -237,6 +237,15 @@ def test_revaluation_model_beats_code_baseline(tables):
     assert model_auc >= _auc(baseline, labels)
 
 
+def test_revaluation_model_learns_what_codes_do_not_tell(spark, tables):
+    """Made-up declarations of one code, whose values are raised when they are low."""
+    rows = tables["decl"].where("VALEUR_INITIALE > 0").withColumns(
+        {"CODE_NGP_INITIAL": F.lit("85171300"), "VALEUR": F.col("VALEUR_INITIALE") + (F.col("VALEUR_INITIALE") < 20000).cast("int")}
+    )
+    scored = models.revaluation_risk_model(rows, tables["hs_codes"], tables["fx"]).collect()
+    assert _auc([r["score"] for r in scored], [r["label"] for r in scored]) > 0.95
+
+
 def test_listing_category_model_accuracy(tables):
     out = models.listing_category_model(tables["prices"], tables["categories"]).collect()
     assert out
