@@ -1,16 +1,14 @@
 """Scoring texts with a Katz backoff model of word pairs.
 
-A word seen after its predecessor in training gets its Good-Turing discounted
-share of what followed there; any other backs off to its share of all tokens,
+A pair of words seen in training gets its Good-Turing discounted share of what
+followed its first word. Any other word backs off to its share of all tokens,
 with a weight that makes the probabilities after each word sum to one exactly.
-Single words are counted one by one over the whole corpus, and one more stands
-for all unseen ones. In pairs, words that make up less than ``COMMON_SHARE`` of
-the training tokens stand together as one class, within which a word has its
-share of the class. At most 1 / COMMON_SHARE words can be common, which bounds
-the table of pairs that every task gets.
 
-Texts are handled in slices. A slice names its words by their place in its own
-list, so that only distinct words are counted, joined and sent.
+All words and pairs are counted, however rare. They are known by 64-bit hashes,
+and their table is partitioned by hash. Texts are handled in slices: a slice
+sends each distinct word and pair once to its part of the table and gets the
+counts back in the same order. The weights of the words' backoff take the same
+way. Keys and counts travel as compressed columns.
 
 Defined results: A-Z are lower-cased, words end at ASCII whitespace, and every
 text ends with an end token, so a NULL or empty text has one token. Without any
@@ -25,15 +23,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffscope.config import cut_lineage
 
-COMMON_SHARE = 2.0**-12
 SLICE_BYTES = 1 << 23
-# Counts up to this one are discounted.
+# Keys that a part of the table holds, about.
+PART_KEYS = 1 << 21
+# Counts up to this one are discounted, by multiples of 1 / GRAIN, so that sums are exact.
 DISCOUNTED = 5
+GRAIN = 256
+_PAIR = np.uint64(1)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+REQUEST = "part long, slice long, keys binary, values array<binary>"
+ANSWER = "part long, slice long, owned binary, totals array<binary>, facts array<long>"
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit integers byte by byte, so that the empty upper bytes stand together."""
+    return zlib.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
 def _encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,99 +61,137 @@ def _encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 np.array([places.setdefault(w, len(places)) for w in (t or b"").lower().split()] + [0], "<u4")
                 for t in part["text"]
             ]
-            learned = [t for t, used in zip(texts, part["training"]) if used]
-            counts = np.bincount(np.concatenate(learned), minlength=len(places)) if learned else np.zeros(len(places), int)
             yield pd.DataFrame(
                 {
                     "ids": [part["doc_id"].tolist()],
                     "training": [part["training"].tolist()],
                     "lengths": [[len(t) for t in texts]],
                     "tokens": [zlib.compress(np.concatenate(texts).tobytes(), 1)],
-                    "words": [b" ".join(places).decode()],
-                    "counts": [counts.tolist()],
+                    "words": [np.array([xxhash.xxh64_intdigest(w) for w in places], "<u8").tobytes()],
                 }
             )
 
 
-def discounts(pairs: np.ndarray) -> np.ndarray:
-    """The factor for each count up to ``DISCOUNTED``, by Good-Turing, or half a count less where that has no answer."""
-    r = np.arange(1, DISCOUNTED + 1)
-    of = np.bincount(pairs[(pairs > 0) & (pairs <= DISCOUNTED + 1)].astype(int), minlength=DISCOUNTED + 2).astype(float)
-    if (of[1:] > 0).all():
-        cut = (DISCOUNTED + 1) * of[DISCOUNTED + 1] / of[1]
-        if cut < 1:
-            factor = ((r + 1) * of[r + 1] / (r * of[r]) - cut) / (1 - cut)
-            if ((factor > 0) & (factor < 1)).all():
-                return factor
-    return (r - 0.5) / r
-
-
-def katz_table(pairs: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Probability of each class (column) after each class (row), from pair counts and the classes' own shares."""
-    factor = np.concatenate([[0], discounts(pairs)])
-    kept = np.where(pairs <= DISCOUNTED, factor[np.minimum(pairs, DISCOUNTED).astype(int)], 1.0) * pairs
-    seen, total = pairs > 0, pairs.sum(axis=1, keepdims=True)
-    unseen = np.where(seen, 0, single).sum(axis=1, keepdims=True)
-    # Where no count was discounted, one more is set aside for what is unseen.
-    total = total + ((unseen > 0) & (kept.sum(axis=1, keepdims=True) >= total))
-    free = total - kept.sum(axis=1, keepdims=True)
-    back = np.divide(free, total * unseen, out=np.zeros_like(unseen), where=unseen > 0)
-    table = np.where(seen, kept / total, back * single)
-    return table / table.sum(axis=1, keepdims=True)
+class Grams:
+    """The distinct words and pairs of a slice, by rising key; pairs have odd keys.
+
+    ``word`` and ``pair`` hold the place among the keys of each token and of the
+    pair that it ends; ``context`` that of the word before it. A text starts
+    after an end token.
+    """
+
+    def __init__(self, row):
+        hashes = np.frombuffer(row.words, "<u8")
+        tokens = np.frombuffer(zlib.decompress(row.tokens), "<u4")
+        before = np.concatenate([[0], tokens[:-1]])
+        pairs = (hashes[before] * _SPREAD + hashes[tokens]) | _PAIR
+        self.keys, self.first, at = np.unique(
+            np.concatenate([hashes[tokens] & ~_PAIR, pairs]), return_index=True, return_inverse=True
+        )
+        self.word, self.pair = at[: len(tokens)], at[len(tokens) :]
+        place = np.zeros(len(hashes), np.int64)
+        place[tokens] = self.word
+        self.context = place[before]
+        self.is_pair = (self.keys & _PAIR).astype(bool)
+
+    def training_counts(self, row) -> np.ndarray:
+        learned = np.repeat(np.array(row.training, bool), row.lengths)
+        return np.bincount(np.concatenate([self.word[learned], self.pair[learned]]), minlength=len(self.keys))
+
+
+def _requests(slice_: int, keys: np.ndarray, values: list[np.ndarray], parts: int) -> pd.DataFrame:
+    """The sorted keys and their values, cut by the part of the table that holds them."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    cut = lambda numbers: np.split(numbers, starts[1:])
+    return pd.DataFrame(
+        {
+            "part": part[starts],
+            "slice": slice_,
+            "keys": [_pack(np.diff(k, prepend=np.uint64(0))) for k in cut(keys)],
+            "values": [list(map(_pack, own)) for own in zip(*map(cut, values))],
+        }
+    )
+
+
+def _sum_up(requests: pd.DataFrame) -> pd.DataFrame:
+    """Answers each slice with the totals of its keys; one slice owns each key.
+
+    The first answer also tells facts about the part: its training tokens and
+    distinct words, and how many pairs occur once, twice and so on.
+    """
+    keys = [np.cumsum(_unpack(k).view("<u8"), dtype=np.uint64) for k in requests["keys"]]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    distinct, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    owned = np.zeros(len(at), np.int64)
+    owned[first] = 1
+    totals = []
+    for values in zip(*requests["values"]):
+        total = np.zeros(len(distinct), np.int64)
+        np.add.at(total, at, np.concatenate([_unpack(v) for v in values]))
+        totals.append(total)
+    pair = (distinct & _PAIR).astype(bool)
+    words, pairs = totals[0][~pair], totals[0][pair]
+    often = np.bincount(pairs[(pairs > 0) & (pairs <= DISCOUNTED + 1)], minlength=DISCOUNTED + 2)[1:]
+    facts = [int(words.sum()), int((words > 0).sum()), *often.tolist()]
+    answers = [np.split(total[at], ends) for total in totals]
+    return pd.DataFrame(
+        {
+            "part": requests["part"],
+            "slice": requests["slice"],
+            "owned": [_pack(o) for o in np.split(owned, ends)],
+            "totals": [list(map(_pack, own)) for own in zip(*answers)],
+            "facts": [facts, *[[0] * len(facts)] * (len(keys) - 1)],
+        }
+    )
+
+
+def _joined(answers: pd.DataFrame, column: int | None = None) -> np.ndarray:
+    """A slice's answers in the order of its keys: which it owns, or the given totals."""
+    answers = answers.sort_values("part")
+    return np.concatenate([_unpack(a) for a in (answers["owned"] if column is None else answers["totals"].str[column])])
+
+
+def discounts(often: list[int]) -> np.ndarray:
+    """What is taken off each count from 0 to ``DISCOUNTED`` + 1, in units of 1 / ``GRAIN``.
+
+    ``often`` tells how many pairs occur once, twice and so on. Good-Turing
+    discounts that are not between nothing and all of a count are replaced by a half.
+    """
+    r, of = np.arange(1, DISCOUNTED + 1), np.array([0, *often], float)
+    cut = np.full(DISCOUNTED, 0.5)
+    if (of[1:] > 0).all() and (beyond := (DISCOUNTED + 1) * of[-1] / of[1]) < 1:
+        found = r - ((r + 1) * of[r + 1] / of[r] - r * beyond) / (1 - beyond)
+        if ((found > 1 / GRAIN) & (found < r - 1 / GRAIN)).all():
+            cut = found
+    return np.array([0, *np.round(cut * GRAIN), 0], np.int64)
 
 
 @dataclass
-class PairModel:
-    """``classes`` maps common words to rows of ``log_table``; its last row is for all others."""
+class KatzModel:
+    """``tokens`` and ``distinct`` words of the training texts, and the discounts of pair counts."""
 
-    classes: dict[str, int]
-    log_table: np.ndarray
-    log_rare: float
     tokens: int
     distinct: int
+    cuts: np.ndarray
 
-    def log_single(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1) / (self.tokens + self.distinct + 1))
-
-
-def _classes(words: str, classes: dict[str, int]) -> np.ndarray:
-    return np.array([classes.get(w, len(classes)) for w in words.split(" ")])
+    def cut(self, pairs: np.ndarray) -> np.ndarray:
+        return self.cuts[np.minimum(pairs, DISCOUNTED + 1)]
 
+    @property
+    def whole(self) -> int:
+        """Every distinct word counts once more, and one stands for all unseen ones."""
+        return self.tokens + self.distinct + 1
 
-def _tokens(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), "<u4")
+    def probability(self, word, pair, context, freed, followers) -> np.ndarray:
+        """Of words after their contexts, from the counts of ``word``, ``pair`` and ``context``.
 
-
-def _pair_counts(slices: DataFrame, classes: dict[str, int]) -> np.ndarray:
-    """How often each class follows each class in the training texts; a text starts after an end token."""
-    size = len(classes) + 1
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                tokens = _classes(row.words, classes)[_tokens(row.tokens)]
-                pair = np.concatenate([[classes[""]], tokens[:-1]]) * size + tokens
-                found, n = np.unique(pair[np.repeat(row.training, row.lengths).astype(bool)], return_counts=True)
-                yield pd.DataFrame({"pair": found, "n": n})
-
-    counted = slices.select("words", "tokens", "training", "lengths").mapInPandas(count, "pair long, n long")
-    pairs = np.zeros(size * size)
-    for row in counted.groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
-        pairs[row["pair"]] = row["n"]
-    return pairs.reshape(size, size)
-
-
-def fit_pairs(slices: DataFrame, vocabulary: DataFrame, common_share: float = COMMON_SHARE) -> PairModel:
-    totals = vocabulary.agg(F.sum("n"), F.count("n")).first()
-    tokens, distinct = totals[0] or 0, totals[1]
-    often = (F.col("n") >= common_share * tokens) | (F.col("word") == "")
-    common = {r["word"]: r["n"] for r in vocabulary.where(often).collect()} | ({} if tokens else {"": 0})
-    classes = {word: place for place, word in enumerate(sorted(common))}
-    single = np.array([common[w] + 1 for w in classes] + [0.0]) / (tokens + distinct + 1)
-    single[-1] = max(1 - single.sum(), 1 / (tokens + distinct + 1))
-    with np.errstate(divide="ignore"):
-        table = np.log10(katz_table(_pair_counts(slices, classes), single / single.sum()))
-    return PairModel(classes, table.astype(np.float32), float(np.log10(single[-1])), tokens, distinct)
+        ``freed`` is what discounts took from the context's pairs, ``followers``
+        the counts, each plus one, of the words seen after it. Where nothing was
+        freed, one more count is set aside for unseen words.
+        """
+        total, free = context + (freed == 0), np.where(freed == 0, 1, freed / GRAIN)
+        return np.where(pair > 0, pair - self.cut(pair) / GRAIN, free * (word + 1) / (self.whole - followers)) / total
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -150,41 +203,57 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"), training.alias("training"))
     kind = dict(own.dtypes)["doc_id"]
-    columns = f"ids array<{kind}>, training array<boolean>, lengths array<int>, tokens binary, words string, counts array<long>"
+    columns = f"ids array<{kind}>, training array<boolean>, lengths array<int>, tokens binary, words binary"
     # The numbers are fixed once the slices are stored.
     slices = cut_lineage(own.mapInPandas(_encode, columns).withColumn("slice", F.monotonically_increasing_id()))
+    tokens = slices.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
+    parts = 1 + tokens // PART_KEYS
 
-    words = slices.select("slice", "counts", F.posexplode(F.split("words", " ")).alias("place", "word"))
-    words = words.select("slice", "place", "word", F.col("counts")[F.col("place")].alias("n"))
-    vocabulary = cut_lineage(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")))
-    model = docs.sparkSession.sparkContext.broadcast(fit_pairs(slices, vocabulary))
-    known = words.select("slice", "place", "word").join(vocabulary, "word")
-    known = known.groupBy("slice").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("known"))
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fitted = model.value
+    def ask_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                classes = _classes(row.words, fitted.classes)
-                counts = np.zeros(len(classes), np.int64)
-                if row.places is not None:
-                    counts[row.places] = row.known
-                single = fitted.log_single(counts)
-                within = np.where(classes == len(fitted.classes), single - fitted.log_rare, 0)
-                tokens = _tokens(row.tokens)
-                after = np.concatenate([[0], tokens[:-1]])
-                paired = fitted.log_table[classes[after], classes[tokens]] + within[tokens]
-                starts = np.cumsum(row.lengths) - row.lengths
-                yield pd.DataFrame(
-                    {
-                        "doc_id": row.ids,
-                        "n_tokens": row.lengths,
-                        "n_known": np.add.reduceat(counts[tokens] > 0, starts, dtype=np.int64),
-                        "train_tokens": fitted.tokens,
-                        "base_score": np.add.reduceat(single[tokens], starts),
-                        "score": np.add.reduceat(paired, starts),
-                    }
-                )
-
+                grams = Grams(row)
+                yield _requests(row.slice, grams.keys, [grams.training_counts(row)], parts)
+
+    counts = cut_lineage(slices.mapInPandas(ask_counts, REQUEST).groupBy("part").applyInPandas(_sum_up, ANSWER))
+    sums = counts.agg(*[F.sum(F.col("facts")[i]) for i in range(DISCOUNTED + 3)]).first()
+    facts = [n or 0 for n in sums]
+    model = KatzModel(facts[0], facts[1], discounts(facts[2:]))
+
+    def ask_weights(held: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row = next(held.itertuples())
+        grams, count = Grams(row), _joined(answers, 0)
+        mine = np.flatnonzero(grams.is_pair & (_joined(answers) > 0) & (count > 0))
+        token = grams.first[mine] - len(grams.word)
+        freed, followers = np.zeros(len(count), np.int64), np.zeros(len(count), np.int64)
+        np.add.at(freed, grams.context[token], model.cut(count[mine]))
+        np.add.at(followers, grams.context[token], count[grams.word[token]] + 1)
+        words = ~grams.is_pair
+        return _requests(row.slice, grams.keys[words], [freed[words], followers[words]], parts)
+
+    def score(held: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row = next(held.itertuples())
+        grams, weighs = Grams(row), answers["weighs"]
+        count = _joined(answers[~weighs], 0)
+        freed, followers = np.zeros(len(count), np.int64), np.zeros(len(count), np.int64)
+        freed[~grams.is_pair], followers[~grams.is_pair] = _joined(answers[weighs], 0), _joined(answers[weighs], 1)
+        word, context = count[grams.word], grams.context
+        paired = model.probability(word, count[grams.pair], count[context], freed[context], followers[context])
+        starts = np.cumsum(row.lengths) - row.lengths
+        return pd.DataFrame(
+            {
+                "doc_id": row.ids,
+                "n_tokens": row.lengths,
+                "n_known": np.add.reduceat(word > 0, starts, dtype=np.int64),
+                "train_tokens": model.tokens,
+                "base_score": np.add.reduceat(np.log10((word + 1) / model.whole), starts),
+                "score": np.add.reduceat(np.log10(paired), starts),
+            }
+        )
+
+    by_slice = slices.groupBy("slice")
+    asked = by_slice.cogroup(counts.groupBy("slice")).applyInPandas(ask_weights, REQUEST)
+    weights = asked.groupBy("part").applyInPandas(_sum_up, ANSWER)
+    answers = counts.withColumn("weighs", F.lit(False)).unionByName(weights.withColumn("weighs", F.lit(True)))
     result = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return slices.select("slice", "ids", "lengths", "tokens", "words").join(known, "slice", "left").mapInPandas(score, result)
+    return by_slice.cogroup(answers.groupBy("slice")).applyInPandas(score, result)

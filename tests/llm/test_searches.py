@@ -89,16 +89,48 @@ def test_scores_of_odd_texts(documents, odd_rows):
     assert backoff.score_texts(documents([]), F.lit(True)).count() == 0
 
 
-def test_pair_probabilities_sum_to_one():
+def _plain_katz(texts, learned):
+    """The probability of any word after any other, counted in plain Python."""
+    words = lambda t: [b"", *(t or "").encode().lower().split(), b""]
+    single = Counter(w for t in learned for w in words(t)[1:])
+    pairs = Counter(p for t in learned for p in zip(words(t), words(t)[1:]))
+    often = Counter(pairs.values())
+    cuts = backoff.discounts([often[r] for r in range(1, backoff.DISCOUNTED + 2)]) / backoff.GRAIN
+    whole = sum(single.values()) + len(single) + 1
+
+    def probability(before, word):
+        seen = {b: n for (a, b), n in pairs.items() if a == before}
+        kept = {b: n - (cuts[n] if n <= backoff.DISCOUNTED else 0) for b, n in seen.items()}
+        total = sum(seen.values())
+        if total == sum(kept.values()):
+            total += 1
+        if word in kept:
+            return kept[word] / total
+        return (total - sum(kept.values())) / total * (single[word] + 1) / (whole - sum(single[b] + 1 for b in seen))
+
+    return probability, single, [sum(math.log10(probability(a, b)) for a, b in zip(words(t), words(t)[1:])) for t in texts]
+
+
+@pytest.mark.parametrize("part_keys", [1 << 21, 40])
+def test_pair_scores_over_several_slices(documents, monkeypatch, part_keys):
+    monkeypatch.setattr(backoff, "PART_KEYS", part_keys)
     draw = np.random.default_rng(4)
-    single = draw.dirichlet(np.ones(30))
-    for rate in (0.0, 0.3, 3, 50):
-        pairs = draw.poisson(rate, (30, 30)).astype(float)
-        pairs[3] = 0
-        table = backoff.katz_table(pairs, single)
-        np.testing.assert_allclose(table.sum(axis=1), 1)
-        assert (table > 0).all()
-        np.testing.assert_allclose(table[3], single)
+    texts = [" ".join(f"w{min(n, 60)}" for n in draw.geometric(0.08, draw.integers(0, 40))) for _ in range(150)]
+    texts[3:6] = [None, "never seen", "w1 w1 w1"]
+    learned = [t for i, t in enumerate(texts) if i >= 20]
+    probability, single, expected = _plain_katz(texts, learned)
+    for before in [*single, b"unseen"]:
+        assert sum(probability(before, w) for w in [*single, b"unseen"]) == pytest.approx(1)
+    rows = documents(list(enumerate(texts))).repartition(5)
+    scored = {r["doc_id"]: r["score"] for r in backoff.score_texts(rows, F.col("doc_id") >= 20).collect()}
+    assert [scored[i] for i in range(len(texts))] == pytest.approx(expected)
+
+
+def test_discounts_follow_good_turing():
+    # As many pairs for each count r as 1000 / (r (r + 1)) tells.
+    cuts = backoff.discounts([500, 167, 83, 50, 33, 24]) / backoff.GRAIN
+    assert cuts[0] == cuts[-1] == 0 and all(0 < cut < r for r, cut in enumerate(cuts[1:-1], 1))
+    assert (backoff.discounts([5, 0, 0, 0, 0, 0])[1:-1] == backoff.GRAIN / 2).all()
 
 
 def _plain_search(rows, k):
