@@ -43,7 +43,7 @@ ANSWER = "part long, slice long, owned binary, totals array<binary>, facts array
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit integers byte by byte, so that the empty upper bytes stand together."""
+    """64-bit integers by place of their bytes, so that the empty upper ones stand together."""
     return zlib.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
@@ -58,7 +58,7 @@ def _encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, part in frame.groupby(sizes // SLICE_BYTES):
             places: dict[bytes, int] = {b"": 0}
             texts = [
-                np.array([places.setdefault(w, len(places)) for w in (t or b"").lower().split()] + [0], "<u4")
+                np.array([places.setdefault(w, len(places)) for w in (t or b"").lower().split()] + [0])
                 for t in part["text"]
             ]
             yield pd.DataFrame(
@@ -66,8 +66,8 @@ def _encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "ids": [part["doc_id"].tolist()],
                     "training": [part["training"].tolist()],
                     "lengths": [[len(t) for t in texts]],
-                    "tokens": [zlib.compress(np.concatenate(texts).tobytes(), 1)],
-                    "words": [np.array([xxhash.xxh64_intdigest(w) for w in places], "<u8").tobytes()],
+                    "tokens": [_pack(np.concatenate(texts))],
+                    "words": [zlib.compress(b" ".join(places), 1)],
                 }
             )
 
@@ -81,8 +81,8 @@ class Grams:
     """
 
     def __init__(self, row):
-        hashes = np.frombuffer(row.words, "<u8")
-        tokens = np.frombuffer(zlib.decompress(row.tokens), "<u4")
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in zlib.decompress(row.words).split(b" ")], np.uint64)
+        tokens = _unpack(row.tokens)
         before = np.concatenate([[0], tokens[:-1]])
         pairs = (hashes[before] * _SPREAD + hashes[tokens]) | _PAIR
         self.keys, self.first, at = np.unique(
@@ -146,10 +146,14 @@ def _sum_up(requests: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _joined(answers: pd.DataFrame, column: int | None = None) -> np.ndarray:
-    """A slice's answers in the order of its keys: which it owns, or the given totals."""
-    answers = answers.sort_values("part")
-    return np.concatenate([_unpack(a) for a in (answers["owned"] if column is None else answers["totals"].str[column])])
+def _by_slice(answers: DataFrame, name: str) -> DataFrame:
+    """All answers to a slice in one row, in the order of its keys."""
+    answer = F.struct("part", "owned", "totals")
+    return answers.groupBy("slice").agg(F.sort_array(F.collect_list(answer)).alias(name))
+
+
+def _joined(packed: Iterator[bytes]) -> np.ndarray:
+    return np.concatenate([_unpack(p) for p in packed])
 
 
 def discounts(often: list[int]) -> np.ndarray:
@@ -220,40 +224,40 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     facts = [n or 0 for n in sums]
     model = KatzModel(facts[0], facts[1], discounts(facts[2:]))
 
-    def ask_weights(held: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row = next(held.itertuples())
-        grams, count = Grams(row), _joined(answers, 0)
-        mine = np.flatnonzero(grams.is_pair & (_joined(answers) > 0) & (count > 0))
-        token = grams.first[mine] - len(grams.word)
-        freed, followers = np.zeros(len(count), np.int64), np.zeros(len(count), np.int64)
-        np.add.at(freed, grams.context[token], model.cut(count[mine]))
-        np.add.at(followers, grams.context[token], count[grams.word[token]] + 1)
-        words = ~grams.is_pair
-        return _requests(row.slice, grams.keys[words], [freed[words], followers[words]], parts)
-
-    def score(held: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row = next(held.itertuples())
-        grams, weighs = Grams(row), answers["weighs"]
-        count = _joined(answers[~weighs], 0)
-        freed, followers = np.zeros(len(count), np.int64), np.zeros(len(count), np.int64)
-        freed[~grams.is_pair], followers[~grams.is_pair] = _joined(answers[weighs], 0), _joined(answers[weighs], 1)
-        word, context = count[grams.word], grams.context
-        paired = model.probability(word, count[grams.pair], count[context], freed[context], followers[context])
-        starts = np.cumsum(row.lengths) - row.lengths
-        return pd.DataFrame(
-            {
-                "doc_id": row.ids,
-                "n_tokens": row.lengths,
-                "n_known": np.add.reduceat(word > 0, starts, dtype=np.int64),
-                "train_tokens": model.tokens,
-                "base_score": np.add.reduceat(np.log10((word + 1) / model.whole), starts),
-                "score": np.add.reduceat(np.log10(paired), starts),
-            }
-        )
-
-    by_slice = slices.groupBy("slice")
-    asked = by_slice.cogroup(counts.groupBy("slice")).applyInPandas(ask_weights, REQUEST)
-    weights = asked.groupBy("part").applyInPandas(_sum_up, ANSWER)
-    answers = counts.withColumn("weighs", F.lit(False)).unionByName(weights.withColumn("weighs", F.lit(True)))
+    def ask_weights(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                grams, count = Grams(row), _joined(a["totals"][0] for a in row.counts)
+                mine = np.flatnonzero(grams.is_pair & (_joined(a["owned"] for a in row.counts) > 0) & (count > 0))
+                token = grams.first[mine] - len(grams.word)
+                freed, followers = np.zeros(len(count), np.int64), np.zeros(len(count), np.int64)
+                np.add.at(freed, grams.context[token], model.cut(count[mine]))
+                np.add.at(followers, grams.context[token], count[grams.word[token]] + 1)
+                words = ~grams.is_pair
+                yield _requests(row.slice, grams.keys[words], [freed[words], followers[words]], parts)
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                grams, count = Grams(row), _joined(a["totals"][0] for a in row.counts)
+                freed, followers = np.zeros(len(count), np.int64), np.zeros(len(count), np.int64)
+                for place, weight in enumerate((freed, followers)):
+                    weight[~grams.is_pair] = _joined(a["totals"][place] for a in row.weights)
+                word, context = count[grams.word], grams.context
+                paired = model.probability(word, count[grams.pair], count[context], freed[context], followers[context])
+                starts = np.cumsum(row.lengths) - row.lengths
+                yield pd.DataFrame(
+                    {
+                        "doc_id": row.ids,
+                        "n_tokens": row.lengths,
+                        "n_known": np.add.reduceat(word > 0, starts, dtype=np.int64),
+                        "train_tokens": model.tokens,
+                        "base_score": np.add.reduceat(np.log10((word + 1) / model.whole), starts),
+                        "score": np.add.reduceat(np.log10(paired), starts),
+                    }
+                )
+
+    counted = slices.join(_by_slice(counts, "counts"), "slice")
+    weights = counted.mapInPandas(ask_weights, REQUEST).groupBy("part").applyInPandas(_sum_up, ANSWER)
     result = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return by_slice.cogroup(answers.groupBy("slice")).applyInPandas(score, result)
+    return counted.join(_by_slice(weights, "weights"), "slice").mapInPandas(score, result)
