@@ -7,17 +7,18 @@ with DataFrame expressions and lookups, never on the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
+    FeatureHasher,
     HashingTF,
     IDF,
     IndexToString,
     NGram,
-    OneHotEncoder,
     RegexTokenizer,
     StringIndexer,
     VectorAssembler,
@@ -26,6 +27,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tariffscope.config import cut_lineage
 from tariffscope.functions.text import trim_spaces
 from tariffscope.operators.valuation import with_rate
 
@@ -167,7 +169,8 @@ def valuation_anomaly_model(silver: DataFrame, hs_codes: DataFrame, countries: D
     rarity of the currency for the partner, distance of the log unit value
     from its code's median in robust deviations (sketch-based medians), and
     the relative gap between measured and declared weight. All statistics are
-    grouped aggregates joined back by key.
+    grouped aggregates joined back by key. The signals are stored once, for
+    their own statistics and for the result.
     """
     df = _declared_features(silver, hs_codes, fx_rates)
     pair = df.groupBy("CODE_f", "PAYS_f").agg(F.count(F.lit(1)).alias("__np"))
@@ -193,7 +196,7 @@ def valuation_anomaly_model(silver: DataFrame, hs_codes: DataFrame, countries: D
         "unit_value_z": F.col("__absdev") / (1.4826 * F.greatest(F.col("__mad"), F.lit(1e-6))),
         "weight_gap": F.coalesce(F.abs(F.col("POIDS").cast("double") - pi) / F.nullif(pi, F.lit(0.0)), F.lit(0.0)),
     }
-    scored = scored.withColumns(signals)
+    scored = cut_lineage(scored.select("id", *[signal.alias(name) for name, signal in signals.items()]))
     stats = scored.agg(
         *[F.avg(c).alias(f"m_{c}") for c in signals], *[F.stddev_pop(c).alias(f"s_{c}") for c in signals]
     ).first()
@@ -211,10 +214,10 @@ def unit_value_clusters(
 ) -> DataFrame:
     """Behaviour groups per tariff family from unit value, weight and partner.
 
-    One k-means over all families: the family one-hot is weighted so heavily
-    that no cluster spans two families, and unit value and weight are
-    standardised within their family. Cluster numbers are renumbered from 0
-    inside each family by ascending mean unit value.
+    Each family of the code lookup gets its own k-means with ``k_per_family``
+    groups, fewer only if it has fewer different declarations. Unit value and
+    weight are standardised within the family. Groups are numbered from 0 by
+    ascending mean unit value.
     """
     df = _declared_features(silver, hs_codes, fx_rates).where(
         (F.col("family") != "unknown") & (F.col("f_log_unit") > 0) & (F.col("f_log_weight") > 0)
@@ -231,23 +234,14 @@ def unit_value_clusters(
             "z_weight": (F.col("f_log_weight") - F.col("__mu_w")) / F.col("__sd_w"),
         }
     )
-    families = moments.count()
-    encode = Pipeline(
-        stages=[
-            StringIndexer(inputCol="family", outputCol="__fam_ix"),
-            StringIndexer(inputCol="PAYS_f", outputCol="__pays_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["__fam_ix", "__pays_ix"], outputCols=["__fam_oh", "__pays_oh"], dropLast=False),
-        ]
-    )
-    prepared = encode.fit(df).transform(df)
-    features = F.concat(
-        F.transform(vector_to_array("__fam_oh"), lambda v: v * 100.0),
-        F.array("z_unit", "z_weight"),
-        F.transform(vector_to_array("__pays_oh"), lambda v: v * 0.3),
+    partner = FeatureHasher(inputCols=["PAYS_f"], outputCol="__partner", numFeatures=64).transform(df)
+    features = F.concat(F.array("z_unit", "z_weight"), F.transform(vector_to_array("__partner"), lambda v: v * 0.3))
+    prepared = cut_lineage(
+        partner.select("id", "family", "f_log_unit", "POIDS_INITIAL", "PAYS", array_to_vector(features).alias("__x"))
     )
-    prepared = prepared.withColumn("__x", array_to_vector(features))
-    model = KMeans(featuresCol="__x", predictionCol="__cluster", k=max(2, k_per_family * families), seed=seed).fit(prepared)
-    out = model.transform(prepared)
+    grouping = KMeans(featuresCol="__x", predictionCol="__cluster", k=k_per_family, seed=seed)
+    parts = [prepared.where(F.col("family") == row["family"]) for row in prepared.select("family").distinct().collect()]
+    out = reduce(DataFrame.union, [grouping.fit(part).transform(part) for part in parts], prepared.where("false").withColumn("__cluster", F.lit(0)))
     order = out.groupBy("family", "__cluster").agg(F.avg("f_log_unit").alias("__mu")).withColumn(
         "cluster", F.dense_rank().over(Window.partitionBy("family").orderBy("__mu")) - 1
     )

@@ -265,7 +265,7 @@ def test_anomaly_scores_and_clusters(tables):
     assert scores.where(F.col("score").isNull()).count() == 0
     clusters = models.unit_value_clusters(tables["decl"], tables["hs_codes"], tables["fx"], k_per_family=3)
     per_family = clusters.groupBy("family").agg(F.countDistinct("cluster").alias("k"), F.min("cluster").alias("lo")).collect()
-    assert per_family and all(r["lo"] == 0 and 1 <= r["k"] <= 3 * len(per_family) for r in per_family)
+    assert per_family and all((r["lo"], r["k"]) == (0, 3) for r in per_family)
     assert clusters.select("id").distinct().count() == clusters.count()
 
 
