@@ -51,6 +51,13 @@ def test_a_lone_key_does_not_vouch_for_an_endpoint(documents):
     assert credentials.find_credentials(documents([(1, f"{KEY} or 10.0.0.1")])).first()["spans"] == []
 
 
+def test_a_key_right_after_an_equals_sign(documents):
+    # A made-up .env file.
+    text = f"AWS_ACCESS_KEY_ID={IDENTIFIER}\nAWS_SECRET_ACCESS_KEY={KEY}\n"
+    spans = credentials.find_credentials(documents([(1, text)])).first()["spans"]
+    assert [(s["kind"], text[s["start"] : s["end"]]) for s in spans] == [("access", IDENTIFIER), ("key", KEY)]
+
+
 RULES = {"org/": "allow", "example.org/es/": "block", "com/de/": "block"}
 
 
