@@ -2,14 +2,14 @@
 
 Three kinds of match are reported wherever they occur: values assigned to a
 password-like name, access key identifiers, and long hexadecimal strings. Two
-weak kinds are reported only with a complementary part in the same scope, which
-is ``SCOPE`` characters to either side: a bare 40-character key beside an access
+weak kinds are reported only with a complementary part on either side, at most
+``SCOPE`` characters between the two: a bare 40-character key beside an access
 identifier, and an endpoint beside an identifier or an assigned value.
 
-Positions are found once per text. Parts are then joined by intervals: a scope
-is cut into bins as wide as itself, each bin keeps the first and last part of
-every role, and a candidate meets its own bin and the two beside it. That
-decides exactly whether a part is within reach, without pairing parts up.
+Positions are found once per text. For every span, running extremes over the
+text's spans in order of start give the latest end of the parts that start before
+it and the first start of those after it. That decides exactly whether a part is
+within reach, however long either is, without pairing parts up.
 
 Defined results: a NULL text counts as empty and has no spans. Rows that repeat
 are separate texts. Positions count characters from 0, ends excluded.
@@ -58,24 +58,18 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), found)
 
 
-def _scopes(spans: DataFrame) -> DataFrame:
-    """Per row, bin and kind: where the first part starts and the last one ends."""
-    return spans.groupBy("row", F.floor(F.col("start") / SCOPE).alias("bin"), "kind").agg(
-        F.min("start").alias("first"), F.max("start").alias("last")
-    )
-
-
-def _linked(spans: DataFrame) -> DataFrame:
-    """The weak spans that have a complementary part within ``SCOPE`` characters, by their starts."""
-    weak = spans.where(F.col("kind").isin(list(COMPLEMENTS)))
-    near = F.explode(F.sequence(F.floor(F.col("start") / SCOPE) - 1, F.floor(F.col("start") / SCOPE) + 1))
-    parts = _scopes(spans).select("row", "bin", F.col("kind").alias("part"), "first", "last")
-    fits = F.lit(False)
+def _linked() -> Column:
+    """Whether a weak span has a complementary part at most ``SCOPE`` characters from either of its ends."""
+    # Ranges hold all spans with the same start.
+    upwards = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    downwards = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    linked = F.lit(False)
     for kind, others in COMPLEMENTS.items():
-        fits = fits | ((F.col("kind") == kind) & F.col("part").isin(others))
-    # In a bin beside the span's own, the nearest part is the last or the first.
-    reach = F.least(F.abs(F.col("start") - F.col("first")), F.abs(F.col("start") - F.col("last"))) <= SCOPE
-    return weak.withColumn("bin", near).join(parts, ["row", "bin"]).where(fits & reach).select("row", "kind", "start", "end").distinct()
+        part = F.col("kind").isin(others)
+        before = F.col("start") - F.max(F.when(part, F.col("end"))).over(upwards) <= SCOPE
+        after = F.min(F.when(part, F.col("start"))).over(downwards) - F.col("end") <= SCOPE
+        linked = linked | ((F.col("kind") == kind) & (F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))))
+    return linked
 
 
 def find_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -103,7 +97,7 @@ def find_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         .select("row", "kind", (F.col("end") - F.col("width")).alias("start"), "end")
     )
     strong = [k for k, rule in KINDS.items() if rule[3]]
-    reported = spans.where(F.col("kind").isin(strong)).unionByName(_linked(spans))
+    reported = spans.withColumn("linked", _linked()).where(F.col("kind").isin(strong) | F.col("linked"))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     span = F.struct("start", order.alias("order"), "kind", "end", (~F.col("kind").isin(strong)).alias("weak"))
     by_row = reported.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))

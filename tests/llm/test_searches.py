@@ -58,6 +58,19 @@ def test_a_key_right_after_an_equals_sign(documents):
     assert [(s["kind"], text[s["start"] : s["end"]]) for s in spans] == [("access", IDENTIFIER), ("key", KEY)]
 
 
+def test_reach_is_the_gap_between_spans(documents):
+    # Made-up secrets and addresses.
+    long_value, long_url = f"token={'eyJ0' * 100}", f"https://host.example/{'path/' * 100}"
+    texts = [f"{long_value} 10.0.0.1", f"{long_url} password=abcdef12"]
+    texts += [f"{long_value}{' ' * gap}10.0.0.1" for gap in (200, 201)]
+    texts += [f"10.0.0.1{' ' * gap}{long_value}" for gap in (200, 201)]
+    found = credentials.find_credentials(documents(list(enumerate(texts)))).collect()
+    linked = {r["doc_id"]: [s["kind"] for s in r["spans"] if s["weak"]] for r in found}
+    assert [linked[i] for i in range(6)] == [["endpoint"]] * 3 + [[], ["endpoint"], []]
+    same_start = credentials.find_credentials(documents([(1, IDENTIFIER + "a" * (40 - len(IDENTIFIER)))])).first()["spans"]
+    assert [s["kind"] for s in same_start] == ["access", "key"]
+
+
 RULES = {"org/": "allow", "example.org/es/": "block", "com/de/": "block"}
 
 
