@@ -2,8 +2,12 @@
 
 Token totals per (source, language, topic) are scaled by iterative proportional
 fitting until each of the three dimensions has its target shares. A document's
-probability is its cell's fitted tokens over its actual ones, on the scale at
-which the most wanted cell is taken whole.
+probability is its cell's fitted tokens over its actual ones, at most 1, in the
+largest sample that meets the shares.
+
+A value too scarce to fill its share in a sample of ``LEAST`` of the tokens is
+taken whole, and the others make up for it in proportion. So rare values do not
+set the size of the sample.
 
 Targets name the values they treat apart; all others, NULL included, share what
 is left. So the table of cells is as small as the targets, whatever the number
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REST = "(rest)"
+LEAST = 0.5
 Targets = dict[str, dict[str, float]]
 
 
@@ -35,13 +40,19 @@ def text_form(text: str = "text") -> Column:
     )
 
 
-def fit_shares(tokens: np.ndarray, shares: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
-    """Scale ``tokens`` until its sums along each axis have the given shares of the total."""
+def fit_shares(
+    tokens: np.ndarray, shares: list[np.ndarray], size: float = 0, rounds: int = 200, tolerance: float = 1e-9
+) -> np.ndarray:
+    """Scale ``tokens`` until its sums along each axis have the given shares of the total.
+
+    With a ``size``, no cell gets more than its tokens are of a sample of that size.
+    """
+    most = tokens / size if size else np.full(tokens.shape, np.inf)
     fitted = tokens / max(tokens.sum(), 1)
     for _ in range(rounds):
         worst = 0.0
         for axis, share in enumerate(shares):
-            sums = fitted.sum(axis=tuple(i for i in range(fitted.ndim) if i != axis))
+            sums = along(np.minimum(fitted, most), axis)
             share = np.where(sums > 0, share, 0)
             share = share / (share.sum() or 1)
             factor = np.divide(share, sums, out=np.zeros_like(sums), where=sums > 0)
@@ -49,7 +60,51 @@ def fit_shares(tokens: np.ndarray, shares: list[np.ndarray], rounds: int = 200,
             fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
         if worst < tolerance:
             break
-    return fitted
+    return np.minimum(fitted, most)
+
+
+def along(cells: np.ndarray, axis: int) -> np.ndarray:
+    return cells.sum(axis=tuple(i for i in range(cells.ndim) if i != axis))
+
+
+def largest_size(tokens: np.ndarray, share: np.ndarray, least: float) -> float:
+    """Tokens of the largest sample in which all values but those too scarce for ``least`` tokens fill their share."""
+    whole, left = 0.0, 1.0
+    wanted = share > 0
+    for have, want in sorted(zip(tokens[wanted], share[wanted]), key=lambda v: v[0] / v[1]):
+        size = whole + left * have / want
+        if size >= least:
+            return size
+        whole, left = whole + have, left - want
+    return whole
+
+
+def fillable(tokens: np.ndarray, share: np.ndarray, size: float) -> np.ndarray:
+    """``share`` with each value limited to its tokens in a sample of ``size``; the others get the remainder."""
+    most = tokens / size
+    full = np.zeros(len(share), bool)
+    while True:
+        raised = share * (1 - most[full].sum()) / (share[~full].sum() or 1)
+        over = ~full & (raised > most * (1 + 1e-9))
+        if not over.any():
+            return np.where(full, most, raised)
+        full |= over
+
+
+def sample_cells(tokens: np.ndarray, shares: list[np.ndarray]) -> np.ndarray:
+    """The probability of each cell in the largest sample that meets the shares, as far as scarce values can."""
+    total = tokens.sum()
+    if not total:
+        return np.ones(tokens.shape)
+    sums = [along(tokens, axis) for axis in range(tokens.ndim)]
+    size = min(total, *(largest_size(s, share, LEAST * total) for s, share in zip(sums, shares)))
+    while True:
+        wanted = [fillable(s, share, size) for s, share in zip(sums, shares)]
+        fitted = fit_shares(tokens, wanted, size)
+        missed = max(np.abs(along(fitted, axis) - share).max() for axis, share in enumerate(wanted))
+        if missed < 5e-4 or size <= LEAST * total:
+            return np.divide(fitted * size, tokens, out=np.ones(tokens.shape), where=tokens > 0).clip(0, 1)
+        size = max(size * 0.98, LEAST * total)
 
 
 def mix_sources(docs: DataFrame, targets: Targets, doc_id: str = "doc_id", text: str = "text", seed: int = 17) -> DataFrame:
@@ -70,9 +125,7 @@ def mix_sources(docs: DataFrame, targets: Targets, doc_id: str = "doc_id", text:
     for row in docs.groupBy(cell.alias("cell")).agg(F.sum(tokens).alias("tokens")).collect():
         totals[int(row["cell"])] = row["tokens"]
     wanted = [np.array([*s.values(), max(0.0, 1 - sum(s.values()))]) for s in targets.values()]
-    fitted = fit_shares(totals.reshape(shape), wanted).ravel()
-    ratio = np.divide(fitted, totals, out=np.zeros_like(totals), where=totals > 0)
-    probability = np.where(totals > 0, ratio / (ratio.max() or 1), 1.0)
+    probability = sample_cells(totals.reshape(shape), wanted).ravel()
 
     chance = F.element_at(F.array(*map(F.lit, probability.tolist())), (cell + 1).cast("int"))
     # The upper 53 bits of the hash as a fraction of 1.

@@ -74,6 +74,15 @@ def test_fitted_shares_meet_all_targets():
     assert mixing.fit_shares(np.zeros((2, 2)), [np.array([0.5, 0.5])] * 2).sum() == 0
 
 
+def test_a_rare_value_does_not_shrink_the_sample():
+    wanted = [np.array([0.6, 0.4]), np.array([0.95, 0.05])]
+    for rare in (0, 1, 30):
+        tokens = np.array([[60_000.0, rare], [40_000, rare]])
+        chance = mixing.sample_cells(tokens, wanted)
+        assert (chance * tokens).sum() > 0.95 * tokens.sum()
+        assert (chance[:, 1] > 0.9).all()
+
+
 def test_mixture_meets_its_shares(spark, documents, odd_rows):
     mixed = queries.document_mixture(spark, sf_dir("sf0.01"))
     weight = F.sum(F.col("tokens") * F.col("probability"))
