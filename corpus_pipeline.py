@@ -18,9 +18,13 @@ from tariffscope.sources.tables import read_table
 
 
 def identify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages that the corpus labels; those without any go."""
+    """Documents in one of the languages that the corpus labels; those without any go.
+
+    Documents without a label get the language found.
+    """
     judged = language.identify_language(docs, language.language_profiles(docs))
-    return judged.where((F.col("language.lang") != language.UNDETERMINED) & (F.col("language.score") > 0)).select(docs.columns)
+    known = judged.where((F.col("language.lang") != language.UNDETERMINED) & (F.col("language.score") > 0))
+    return known.withColumn("lang", F.coalesce("lang", "language.lang")).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ taken whole, and the others make up for it in proportion. So rare values do not
 set the size of the sample.
 
 Targets name the values they treat apart; all others, NULL included, share what
-is left. So the table of cells is as small as the targets, whatever the number
+is left, or keep their own share of the tokens where the targets leave nothing. So the table of cells is as small as the targets, whatever the number
 of sources, and is fitted on the driver.
 
 Defined results: a NULL text has no tokens; its document follows its cell's
@@ -107,11 +107,21 @@ def sample_cells(tokens: np.ndarray, shares: list[np.ndarray]) -> np.ndarray:
         size = max(size * 0.98, LEAST * total)
 
 
+def with_rest(shares: list[float], tokens: np.ndarray) -> np.ndarray:
+    """The shares of the named values and, last, of all others."""
+    named = np.array(shares, float)
+    rest = 1 - named.sum()
+    if rest < 1e-9:
+        rest = tokens[-1] / max(tokens.sum(), 1)
+    return np.array([*named * (1 - rest) / (named.sum() or 1), rest])
+
+
 def mix_sources(docs: DataFrame, targets: Targets, doc_id: str = "doc_id", text: str = "text", seed: int = 17) -> DataFrame:
     """``docs`` with the column ``mix``: a struct of tokens, probability and sampled.
 
     ``targets`` maps each dimension, a column of ``docs``, to the shares of its
-    values; what they leave to 1 goes to all other values.
+    values; what they leave to 1 goes to all other values. Where they leave
+    nothing, the others keep the share of the tokens that they have.
     """
     values = {name: [*shares, REST] for name, shares in targets.items()}
     cell = F.lit(0)
@@ -124,8 +134,9 @@ def mix_sources(docs: DataFrame, targets: Targets, doc_id: str = "doc_id", text:
     totals = np.zeros(int(np.prod(shape)))
     for row in docs.groupBy(cell.alias("cell")).agg(F.sum(tokens).alias("tokens")).collect():
         totals[int(row["cell"])] = row["tokens"]
-    wanted = [np.array([*s.values(), max(0.0, 1 - sum(s.values()))]) for s in targets.values()]
-    probability = sample_cells(totals.reshape(shape), wanted).ravel()
+    totals = totals.reshape(shape)
+    wanted = [with_rest(list(s.values()), along(totals, axis)) for axis, s in enumerate(targets.values())]
+    probability = sample_cells(totals, wanted).ravel()
 
     chance = F.element_at(F.array(*map(F.lit, probability.tolist())), (cell + 1).cast("int"))
     # The upper 53 bits of the hash as a fraction of 1.

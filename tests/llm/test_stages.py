@@ -20,6 +20,12 @@ def test_stages_keep_columns_and_take_odd_rows(spark, documents, odd_rows):
     assert copies.where("text LIKE 'a dog%'").collect()[0]["doc_id"] == 31
 
 
+def test_missing_language_labels_are_filled(spark, documents):
+    rows = [(1, "the cat and the dog", "en", "web"), (2, "der Hund und die Katze", "de", "web"), (3, "und der Hund", None, "web")]
+    kept = corpus_pipeline.identify(spark, documents(rows).select(COLUMNS), "")
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {1: "en", 2: "de", 3: "de"}
+
+
 def test_whole_run(spark):
     docs = spark.read.parquet(f"{sf_dir('sf0.001')}/documents.parquet")
     encoded = corpus_pipeline.run(spark, sf_dir("sf0.001"))

@@ -83,6 +83,12 @@ def test_a_rare_value_does_not_shrink_the_sample():
         assert (chance[:, 1] > 0.9).all()
 
 
+def test_values_without_a_target_are_sampled_too(documents):
+    rows = [(i, "one two three", ("en", "de", "it", None)[i % 4], "web") for i in range(400)]
+    mixed = mixing.mix_sources(documents(rows), {"lang": {"en": 0.5, "de": 0.5}})
+    assert mixed.where("mix.probability < 0.9").count() == 0
+
+
 def test_mixture_meets_its_shares(spark, documents, odd_rows):
     mixed = queries.document_mixture(spark, sf_dir("sf0.01"))
     weight = F.sum(F.col("tokens") * F.col("probability"))
