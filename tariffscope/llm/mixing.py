@@ -13,6 +13,11 @@ Targets name the values they treat apart; all others, NULL included, share what
 is left, or keep their own share of the tokens where the targets leave nothing. So the table of cells is as small as the targets, whatever the number
 of sources, and is fitted on the driver.
 
+A dimension can have one upper share for all its values instead. Then those with
+more than twice that share of the tokens are brought to it, however they are named.
+Where only a few values hold nearly all tokens, each may have as many as an ordinary
+one of them, which is the smallest that, with all smaller ones, holds a tenth.
+
 Defined results: a NULL text has no tokens; its document follows its cell's
 probability. Targets for values without tokens go to the others in proportion.
 Rows that repeat an id are taken or left together.
@@ -24,9 +29,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffscope.config import cut_lineage
+
 REST = "(rest)"
 LEAST = 0.5
-Targets = dict[str, dict[str, float]]
+Targets = dict[str, dict[str, float] | float]
 
 
 def text_form(text: str = "text") -> Column:
@@ -91,20 +98,38 @@ def fillable(tokens: np.ndarray, share: np.ndarray, size: float) -> np.ndarray:
         full |= over
 
 
-def sample_cells(tokens: np.ndarray, shares: list[np.ndarray]) -> np.ndarray:
-    """The probability of each cell in the largest sample that meets the shares, as far as scarce values can."""
-    total = tokens.sum()
+def limited_shares(tokens: dict[str, int], total: int, limit: float) -> dict[str, float]:
+    """The shares of the values to bring down, from the ``tokens`` of all that hold more than ``limit`` of the total."""
+    smaller, ordinary = total - sum(tokens.values()), 0
+    for held in sorted(tokens.values()):
+        if smaller < total / 10:
+            smaller, ordinary = smaller + held, held
+    large = [value for value, held in tokens.items() if held > 2 * max(ordinary, limit * total)]
+    others = total - sum(tokens[value] for value in large)
+    each = max(ordinary, limit * others / (1 - limit * len(large)))
+    return {value: each / (others + each * len(large)) for value in large}
+
+
+def sample_cells(tokens: np.ndarray, shares: list[np.ndarray], total: float | None = None) -> np.ndarray:
+    """The probability of each cell in the largest sample that meets the shares, as far as scarce values can.
+
+    ``total`` is the size of the largest sample wanted, by default all tokens.
+    """
+    total = tokens.sum() if total is None else total
     if not total:
         return np.ones(tokens.shape)
     sums = [along(tokens, axis) for axis in range(tokens.ndim)]
-    size = min(total, *(largest_size(s, share, LEAST * total) for s, share in zip(sums, shares)))
-    while True:
+    largest = min(total, *(largest_size(s, share, LEAST * total) for s, share in zip(sums, shares)))
+    first = None
+    for size in largest * 0.98 ** np.arange(40):
         wanted = [fillable(s, share, size) for s, share in zip(sums, shares)]
         fitted = fit_shares(tokens, wanted, size)
-        missed = max(np.abs(along(fitted, axis) - share).max() for axis, share in enumerate(wanted))
-        if missed < 5e-4 or size <= LEAST * total:
-            return np.divide(fitted * size, tokens, out=np.ones(tokens.shape), where=tokens > 0).clip(0, 1)
-        size = max(size * 0.98, LEAST * total)
+        chance = np.divide(fitted * size, tokens, out=np.ones(tokens.shape), where=tokens > 0).clip(0, 1)
+        if max(np.abs(along(fitted, axis) - share).max() for axis, share in enumerate(wanted)) < 5e-4:
+            return chance
+        first = chance if first is None else first
+    # No smaller sample meets the shares either.
+    return first
 
 
 def with_rest(shares: list[float], tokens: np.ndarray) -> np.ndarray:
@@ -121,22 +146,35 @@ def mix_sources(docs: DataFrame, targets: Targets, doc_id: str = "doc_id", text:
 
     ``targets`` maps each dimension, a column of ``docs``, to the shares of its
     values; what they leave to 1 goes to all other values. Where they leave
-    nothing, the others keep the share of the tokens that they have.
+    nothing, the others keep the share of the tokens that they have. A number
+    instead of shares is the upper share of every value.
     """
-    values = {name: [*shares, REST] for name, shares in targets.items()}
+    tokens = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    sums = cut_lineage(docs.groupBy(*targets).agg(F.sum(tokens).alias("tokens")))
+    total = sums.agg(F.sum("tokens")).first()[0] or 0
+    shares, size = {}, total
+    for name, share in targets.items():
+        if not isinstance(share, dict):
+            by_value = sums.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("tokens").alias("tokens"))
+            held = {r[0]: r[1] for r in by_value.where(F.col("tokens") > share * total).collect()}
+            share = limited_shares(held, total, share)
+            # Beside the large values, all others can be taken whole.
+            size = min(size, (total - sum(held[v] for v in share)) / (1 - sum(share.values())))
+        shares[name] = share
+
+    values = {name: [*share, REST] for name, share in shares.items()}
     cell = F.lit(0)
     for name, known in values.items():
         place = F.coalesce(F.array_position(F.array(*map(F.lit, known[:-1])), F.col(name)), F.lit(0))
         cell = cell * len(known) + F.when(place > 0, place - 1).otherwise(len(known) - 1)
-    tokens = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
     shape = [len(known) for known in values.values()]
     totals = np.zeros(int(np.prod(shape)))
-    for row in docs.groupBy(cell.alias("cell")).agg(F.sum(tokens).alias("tokens")).collect():
+    for row in sums.groupBy(cell.alias("cell")).agg(F.sum("tokens").alias("tokens")).collect():
         totals[int(row["cell"])] = row["tokens"]
     totals = totals.reshape(shape)
-    wanted = [with_rest(list(s.values()), along(totals, axis)) for axis, s in enumerate(targets.values())]
-    probability = sample_cells(totals, wanted).ravel()
+    wanted = [with_rest(list(s.values()), along(totals, axis)) for axis, s in enumerate(shares.values())]
+    probability = sample_cells(totals, wanted, size).ravel()
 
     chance = F.element_at(F.array(*map(F.lit, probability.tolist())), (cell + 1).cast("int"))
     # The upper 53 bits of the hash as a fraction of 1.

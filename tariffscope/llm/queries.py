@@ -12,10 +12,10 @@ from tariffscope.llm.common import in_fold
 from tariffscope.sources.tables import read_table
 
 SHARDS = 16
-# Shares of the training mixture's tokens. One source, which can be very large,
-# gets the share of an ordinary one; other languages than English are raised.
+# Shares of the training mixture's tokens. Any very large source gets the share
+# of an ordinary one; other languages than English are raised.
 MIXTURE = {
-    "source": {"src0": 0.05},
+    "source": 0.05,
     "lang": {"en": 0.58, "de": 0.16, "fr": 0.16, "es": 0.10},
     "form": {"prose": 0.92, "symbols": 0.035, "table": 0.035},
 }

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -89,6 +90,20 @@ def test_values_without_a_target_are_sampled_too(documents):
     assert mixed.where("mix.probability < 0.9").count() == 0
 
 
+def test_any_large_source_is_brought_to_its_share(documents):
+    rows = [(i, "one two three", "en", "large" if i % 3 == 0 else f"s{i % 40}") for i in range(1200)]
+    mixed = mixing.mix_sources(documents(rows), {"source": 0.05, "lang": {"en": 1.0}})
+    weights = {r[0]: r[1] for r in mixed.groupBy(F.col("source") == "large").agg(F.sum("mix.probability")).collect()}
+    assert abs(weights[True] / sum(weights.values()) - 0.05) < 1e-3 and weights[False] > 790
+
+
+def test_limits_spare_ordinary_values():
+    assert mixing.limited_shares({"a": 60, "b": 40}, 100, 0.05) == {}
+    assert mixing.limited_shares({"a": 100}, 100, 0.05) == {}
+    assert mixing.limited_shares({"a": 80, "b": 15}, 100, 0.05) == {"a": 15 / 35}
+    assert mixing.limited_shares({"a": 60}, 100, 0.05)["a"] == pytest.approx(0.05)
+
+
 def test_mixture_meets_its_shares(spark, documents, odd_rows):
     mixed = queries.document_mixture(spark, sf_dir("sf0.01"))
     weight = F.sum(F.col("tokens") * F.col("probability"))
