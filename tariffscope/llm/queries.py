@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffscope.llm import backoff, credentials, exact, language, mixing, pieces, sharding, simhash, urls, vectors
+from tariffscope.llm import backoff, contamination, credentials, exact, language, mixing, pieces, sharding, simhash, urls, vectors
 from tariffscope.llm.common import in_fold
 from tariffscope.sources.tables import read_table
 
@@ -119,3 +119,18 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner products."""
     return vectors.top_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items every document repeats, and how many of its words lie in such passages."""
+    shards = contamination.suffix_shards(_documents(spark, data_dir, "doc_id", "text"))
+    found = contamination.benchmark_passages(shards, read_table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("passages", F.lit(0).cast("long"), lambda sum_, p: sum_ + p["end"] - p["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("items") > 0).alias("contaminated"),
+    )
