@@ -12,14 +12,18 @@ Rows without text or language teach nothing.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tariffscope.llm.common import in_slices
+
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 _STEP = 1 << 20
@@ -34,12 +38,13 @@ def letter_grams(text: str) -> Iterator[np.ndarray]:
     """Codes of the one- to three-letter n-grams of the lower-cased words.
 
     A word is a run of letters with a blank at either end. A code holds 21 bits
-    for each character. A long text comes in several arrays.
+    for each character. A long text is converted and returned in steps.
     """
-    points = np.frombuffer(f" {text.lower()}  ".encode("utf-32-le", "surrogatepass"), "<u4")
-    points = np.where(_letters()[points], points, ord(" ")).astype(np.int64)
-    for at in range(1, len(points) - 1, _STEP):
-        before, here, after = (points[at + shift : min(at + _STEP, len(points) - 1) + shift] for shift in (-1, 0, 1))
+    text = f" {text.lower()}  "
+    for at in range(1, len(text) - 1, _STEP):
+        points = np.frombuffer(text[at - 1 : at + _STEP + 1].encode("utf-32-le", "surrogatepass"), "<u4")
+        points = np.where(_letters()[points], points, ord(" ")).astype(np.int64)
+        before, here, after = points[:-2], points[1:-1], points[2:]
         letter = here != ord(" ")
         pair = before << 21 | here
         yield np.concatenate(
@@ -58,15 +63,19 @@ def gram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def language_profiles(docs: DataFrame, size: int = PROFILE_SIZE, text: str = "text", lang: str = "lang") -> DataFrame:
     """The ``size`` most frequent n-grams of each language over all rows: (lang, gram, rank from 0)."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            characters = frame["text"].str.len().cumsum() // _STEP
-            for (name, _), part in frame.groupby([frame["lang"], characters]):
-                codes, n = gram_counts(part["text"].tolist())
-                yield pd.DataFrame({"lang": name, "gram": codes, "n": n})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = iter(batch["lang"].to_pylist())
+            for texts in in_slices(iter([batch["text"]])):
+                by_lang = defaultdict(list)
+                for name, own in zip(islice(langs, len(texts)), texts):
+                    by_lang[name].append(own)
+                for name, own in by_lang.items():
+                    codes, n = gram_counts(own)
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(codes), pa.string()), "gram": codes, "n": n})
 
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    counts = known.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return (
         counts.withColumn("rank", F.row_number().over(by_count) - 1).where(F.col("rank") < size).select("lang", "gram", "rank")
@@ -98,8 +107,10 @@ def identify_language(docs: DataFrame, profiles: DataFrame, text: str = "text")
         best = int(places.argmin())
         return langs[best], 1 - places[best] / (size * len(codes))
 
-    @F.pandas_udf("lang string, score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            found, scores = zip(*map(nearest, texts))
+            yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return docs.withColumn("language", identify(F.col(text)))

@@ -10,8 +10,9 @@ taken whole, and the others make up for it in proportion. So rare values do not
 set the size of the sample.
 
 Targets name the values they treat apart; all others, NULL included, share what
-is left, or keep their own share of the tokens where the targets leave nothing. So the table of cells is as small as the targets, whatever the number
-of sources, and is fitted on the driver.
+is left, or keep their own share of the tokens where the targets leave nothing.
+So the table of cells is as small as the targets, whatever the number of
+sources, and is fitted on the driver.
 
 A dimension can have one upper share for all its values instead. Then those with
 more than twice that share of the tokens are brought to it, however they are named.

@@ -17,15 +17,19 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tariffscope.llm.common import in_slices
+
 MARKER = "▁"
 _MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
-# Marked words that a task remembers at most; it starts anew beyond them.
-TABLE_SIZE = 400_000
+# Bytes of marked words that a task remembers; it starts anew beyond them.
+TABLE_BYTES = 48 << 20
+# What the table takes for an entry beside its characters and ids.
+_ENTRY_BYTES = 200
 
 
 def _pack(ids: list[int]) -> bytes:
@@ -35,18 +39,19 @@ def _pack(ids: list[int]) -> bytes:
 class WordTable:
     """The pieces of distinct marked words, as packed little-endian 32-bit ids."""
 
-    def __init__(self, processor: SentencePieceProcessor, size: int = TABLE_SIZE):
-        self.processor, self.size, self.ids = processor, size, {}
+    def __init__(self, processor: SentencePieceProcessor, size: int = TABLE_BYTES):
+        self.processor, self.size, self.held, self.ids = processor, size, 0, {}
         self.blank = _pack([processor.piece_to_id(MARKER)])
 
     def encode(self, text: str) -> bytes:
         # The library puts one marker before a text, here and for each word.
         words = _MARKED_WORD.findall(" " + text) if text else []
         if new := [w for w in dict.fromkeys(words) if w not in self.ids]:
-            if len(self.ids) > self.size:
-                self.ids, new = {}, list(dict.fromkeys(words))
+            if self.held > self.size:
+                self.ids, self.held, new = {}, 0, list(dict.fromkeys(words))
             for word, ids in zip(new, self.processor.encode([w[1:] for w in new], num_threads=1)):
                 self.ids[word] = _pack(ids) if len(word) > 1 else self.blank
+                self.held += len(word) + 4 * len(ids) + _ENTRY_BYTES
         ends = self.processor.bos_id(), self.processor.eos_id()
         return b"".join([_pack(ends[:1]), *map(self.ids.__getitem__, words), _pack(ends[1:])])
 
@@ -64,13 +69,13 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
         raise ValueError(f"{model_file} has pieces that cross whitespace markers")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("ids binary, decoded string")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, decoded string")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=shared.value)
         table = WordTable(processor)
-        for texts in batches:
+        for texts in in_slices(batches):
             ids = [table.encode(t or "") for t in texts]
             decoded = [processor.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]
-            yield pd.DataFrame({"ids": ids, "decoded": decoded})
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return docs.withColumn("pieces", encode(F.col(text)))

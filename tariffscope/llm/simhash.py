@@ -20,11 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffscope.config import cut_lineage
+from tariffscope.llm.common import in_slices
 from tariffscope.llm.components import connected_components
 
 SEED = 42
@@ -54,9 +56,10 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, text: str = "text") -> DataFrame:
     """``docs`` with the column ``fingerprint``, a long with the 64 bits."""
 
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            yield pa.array(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
 
     return docs.withColumn("fingerprint", of(F.col(text).cast("binary")))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import sf_dir
 
@@ -20,6 +22,36 @@ def test_stages_keep_columns_and_take_odd_rows(spark, documents, odd_rows):
     assert copies.where("text LIKE 'a dog%'").collect()[0]["doc_id"] == 31
 
 
+# Names that the operators give to columns of their own.
+CLASHING = ["language", "mix", "form", "content_sha256", "kept_id", "keep_id", "fingerprint", "document", "key", "stays", "pieces"]
+
+
+def test_every_column_comes_back_unchanged(spark, documents, odd_rows):
+    docs = documents([*odd_rows, (30, "a dog ran over the hill")]).select(*COLUMNS, *[F.lit(c).alias(c) for c in CLASHING])
+    docs = docs.withColumn("mark", F.xxhash64("doc_id", "text"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and kept.count() > 0
+        assert all([r[c] for c in CLASHING] == CLASHING for r in kept.collect())
+        assert kept.where("mark <> xxhash64(doc_id, text)").count() == 0
+    assert corpus_pipeline.encode(spark, docs, "").count() == docs.count()
+
+
+def test_encoding_of_odd_rows(spark, documents, odd_rows):
+    encoded = corpus_pipeline.encode(spark, documents(odd_rows), "").collect()
+    assert len(encoded) == len(odd_rows)
+    assert all(r["n_tokens"] == 2 for r in encoded if r["doc_id"] in (1, 2))
+    assert corpus_pipeline.encode(spark, documents([]), "").count() == 0
+
+
+def test_near_copies_where_ids_repeat(spark, documents):
+    text = " ".join(f"word{i}" for i in range(400))
+    rows = [(1, text), (2, f"{text} more"), (2, "a text of its own, whatever its id"), (1, f"{text} else"), (3, "alone"), (3, "alone")]
+    kept = corpus_pipeline.drop_near_copies(spark, documents(rows), "").collect()
+    assert sorted(r["text"] for r in kept if not r["text"].startswith("word0")) == ["a text of its own, whatever its id", "alone"]
+    assert [r["doc_id"] for r in kept if r["text"].startswith("word0")] == [1]
+
+
 def test_missing_language_labels_are_filled(spark, documents):
     rows = [(1, "the cat and the dog", "en", "web"), (2, "der Hund und die Katze", "de", "web"), (3, "und der Hund", None, "web")]
     kept = corpus_pipeline.identify(spark, documents(rows).select(COLUMNS), "")
