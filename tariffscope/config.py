@@ -17,7 +17,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 LAKE_CONF = "spark.tariffscope.lake.root"
 # Storage layout of the lake (dataset versions, keyed datasets, stream state).
 # A new layout lives beside older ones instead of reading their state.
-LAKE_LAYOUT = "layout-5"
+LAKE_LAYOUT = "layout-6"
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -22,7 +22,8 @@ from tariffscope.operators.revisions import revision_winners
 from tariffscope.operators.silver import silver_declarations, silver_prices
 from tariffscope.schemas import BRONZE_DECLARATIONS, DEFAULT_CARDS_PER_CATEGORY, DEFAULT_SHOP_BASE, PRICE_COLUMNS
 from tariffscope.sources import csv as csv_source
-from tariffscope.sources import sqltable
+from tariffscope.sources import keyed, sqltable
+from tariffscope.sources.digests import SourceDigest
 from tariffscope.sources.lake import (
     append_batch,
     check_reachable,
@@ -110,8 +111,8 @@ def sources_to_bronze(
 
     Checks the lake is reachable and both sources exist before writing; writes
     each source unchanged; reads each Bronze copy back and fails, leaving the
-    previous copy current, unless the row count and the ordered column names
-    match. With ``jdbc_url`` the table is read from that database, over
+    previous copy current, unless its rows and ordered column names are those
+    that were read. Each source is read once. With ``jdbc_url`` the table is read from that database, over
     ``jdbc_partitions`` connections at once.
     """
     check_reachable(spark, root)
@@ -120,18 +121,13 @@ def sources_to_bronze(
     )
     prices = csv_source.read_price_csv(spark, prices_csv)
     rows = []
-    for name, source in (("declarations", declarations), ("prices", prices)):
-        source_rows = source.count()
-
-        def check(back: DataFrame) -> None:
-            if back.count() != source_rows or back.columns != source.columns:
-                raise RuntimeError(f"Bronze {name} differs from its source: {back.count()} of {source_rows} rows, columns {back.columns}")
-
-        version = write_dataset(source, dataset_path(root, "bronze", name), check=check)
+    for name, source, key in (("declarations", declarations, "id"), ("prices", prices, None)):
+        read = SourceDigest(source, key)
+        version = write_dataset(read.observed, dataset_path(root, "bronze", name), check=read.check)
         size = spark.read.format("binaryFile").load(version).where(F.col("path").endswith(".parquet")).agg(
             F.sum("length")
         ).first()[0]
-        rows.append((name, source_rows, source_rows, True, int(size or 0)))
+        rows.append((name, read.rows, read.rows, True, int(size or 0)))
     return spark.createDataFrame(
         rows, "dataset string, source_rows bigint, bronze_rows bigint, columns_match boolean, bytes bigint"
     )
@@ -306,6 +302,47 @@ def incremental_silver(bronze: DataFrame, path: str) -> DataFrame:
     return read_batches(spark, path)
 
 
+# ------------------------------------------------------------ versioned Silver
+
+def load_revisions_by_month(
+    bronze: DataFrame, revisions: DataFrame, path: str, keep: int = keyed.KEPT_VERSIONS
+) -> DataFrame:
+    """Silver declarations in monthly versions, of which the newest ``keep`` stay.
+
+    Version 0 holds the declarations as extracted; each month (UTC) with
+    revisions makes the next one. Months that are loaded already are passed
+    over, so a stopped run goes on where it was. Returns (version, month, rows,
+    assessed_total) for every version that can be read.
+    """
+    spark = bronze.sparkSession
+    silver, changes = incremental_silver(bronze, f"{path}/extracted"), f"{path}/changes"
+    if not keyed.version_numbers(spark, changes):
+        keyed.add_version(spark, changes, [])
+    loaded = keyed.read_version(spark, changes)["label"] or ""
+    utc = F.to_utc_timestamp("extracted_at", F.current_timezone())
+    months = revisions.select(F.date_format(utc, "yyyy-MM").alias("month")).distinct().where(F.col("month") > loaded)
+    for month in sorted(row["month"] for row in months.collect()):
+        start = F.lit(f"{month}-01 00:00:00Z").cast("timestamp")
+        following = f"{int(month[:4]) + month.endswith('12')}-{int(month[5:]) % 12 + 1:02d}"
+        end = F.lit(f"{following}-01 00:00:00Z").cast("timestamp")
+        keyed.merge(revisions.where((F.col("extracted_at") >= start) & (F.col("extracted_at") < end)), changes, month)
+        keyed.clean_up(spark, changes, keep)
+    # Once more for the files of the versions forgotten last.
+    keyed.clean_up(spark, changes, keep)
+    kept = [
+        keyed.read_current(silver, changes, number)
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("VALEUR").alias("assessed_total"))
+        .select(
+            F.lit(number).alias("version"),
+            F.lit(keyed.read_version(spark, changes, number)["label"]).cast("string").alias("month"),
+            "rows",
+            "assessed_total",
+        )
+        for number in keyed.version_numbers(spark, changes)
+    ]
+    return reduce(DataFrame.union, kept)
+
+
 # ---------------------------------------------------------- partitioned Silver
 
 def silver_by_month(bronze: DataFrame, path: str) -> DataFrame:

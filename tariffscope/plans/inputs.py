@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tariffscope.config import lake_root
 from tariffscope.operators.silver import silver_declarations, silver_prices
-from tariffscope.operators.valuation import reference_prices
+from tariffscope.references import price_counts, reference_prices
 from tariffscope.sources.lake import dataset_path, publish
 from tariffscope.sources.tables import read_table
 
@@ -27,14 +27,15 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference prices, computed and stored in Gold.
+    """The reference prices, brought up to date and stored in Gold.
 
-    A stored copy has a known size, one row per category, so the declarations
-    it is joined to need no shuffle however many prices it came from.
+    Only price files that no earlier call has counted are read. The stored copy
+    has a known size, one row per category, so the declarations it is joined to
+    need no shuffle however many prices it came from.
     """
-    return publish(
-        reference_prices(prices(spark, data_dir)), dataset_path(lake_root(spark, data_dir), "gold", "reference_prices")
-    )
+    root = lake_root(spark, data_dir)
+    counts = price_counts(read_table(spark, data_dir, "price_listings"), dataset_path(root, "gold", "price_counts"))
+    return publish(reference_prices(counts), dataset_path(root, "gold", "reference_prices"))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

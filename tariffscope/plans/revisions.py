@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tariffscope.config import lake_root
 from tariffscope.operators import revisions as rev
 from tariffscope.plans import inputs
-from tariffscope.jobs import incremental_silver
+from tariffscope.jobs import incremental_silver, load_revisions_by_month
 from tariffscope.sources import keyed
 from tariffscope.sources.lake import dataset_path
 
@@ -30,6 +30,15 @@ def declaration_revisions_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return keyed.read_current(silver, path)
 
 
+def lake_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the change feed month by month and keep the newest versions of Silver declarations."""
+    return load_revisions_by_month(
+        inputs.table(spark, data_dir, "declarations"),
+        inputs.table(spark, data_dir, "declaration_revisions"),
+        dataset_path(lake_root(spark, data_dir), "silver", "declarations_by_version"),
+    )
+
+
 def declarations_asof_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_SNAPSHOT_AT) -> DataFrame:
     return rev.declarations_asof_snapshot(
         inputs.declarations(spark, data_dir), inputs.table(spark, data_dir, "declaration_revisions"), as_of

@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# Folders and files that this process has written, the only ones it may remove.
+_own: set[str] = set()
 
 
 def dataset_path(root: str, layer: str, name: str) -> str:
@@ -35,6 +37,35 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, which appears under its name only once it is complete."""
+    fs, jpath = _fs(spark, path)
+    _, part = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(part, jpath):
+        raise FileExistsError(f"{path} cannot be written")
+    _own.add(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
+def remove_own(spark: SparkSession, paths: list[str]) -> None:
+    """Remove those of ``paths`` that this process has written."""
+    for path in paths:
+        if path in _own:
+            fs, jpath = _fs(spark, path)
+            fs.delete(jpath, True)
+            _own.discard(path)
+
+
 def list_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Names of the entries of a folder starting with ``prefix`` (empty if absent)."""
     fs, jpath = _fs(spark, path)
@@ -107,6 +138,7 @@ def write_dataset(
         if fs.exists(jpath):
             fs.delete(jpath, True)
         raise
+    _own.add(version)
     return version
 
 

@@ -119,7 +119,7 @@ def current_prices_stream(stream: DataFrame, folder: str) -> None:
     result = f"{folder}/result"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        keyed.append_state(batch, result, batch_id)
+        keyed.append_state(batch, result, batch_id, "url")
 
     _run(state.writeStream.outputMode("update").foreachBatch(append), f"{folder}/checkpoint")
 
