@@ -52,12 +52,18 @@ def _preview(df: DataFrame, key: str, label: str) -> None:
 
 # ------------------------------------------------------------ Bronze -> Silver
 
+def _by_date(silver: DataFrame, date: str, key: str) -> DataFrame:
+    """Rows dealt to files by date, so that a query for some days skips most files; ``key`` splits busy days."""
+    return silver.repartitionByRange(date, key).sortWithinPartitions(date, key)
+
+
 def write_silver_declarations(bronze: DataFrame, root: str) -> DataFrame:
-    return publish(silver_declarations(bronze), dataset_path(root, "silver", "declarations"))
+    silver = _by_date(silver_declarations(bronze), "DATE_DEPOT", "id")
+    return publish(silver, dataset_path(root, "silver", "declarations"))
 
 
 def write_silver_prices(bronze: DataFrame, root: str) -> DataFrame:
-    return publish(silver_prices(bronze), dataset_path(root, "silver", "prices"))
+    return publish(_by_date(silver_prices(bronze), "date_scraping", "url"), dataset_path(root, "silver", "prices"))
 
 
 def bronze_to_silver(
@@ -190,24 +196,24 @@ def publish_mart(fact: DataFrame, name: str, root: str, database: str = GOLD_DAT
     return sqltable.replace_table(MARTS[name](fact), name, database, f"{folder}/{name}")
 
 
-def gold_marts(
-    silver_decl: DataFrame,
-    silver_px: DataFrame,
-    matches: DataFrame,
-    root: str,
-    database: str = GOLD_DATABASE,
-) -> DataFrame:
+STAGING_VIEWS = {
+    "stg_declarations": ("silver", "declarations"),
+    "stg_market_prices": ("silver", "prices"),
+    "stg_product_matches": ("gold", "product_matches"),
+}
+
+
+def gold_marts(spark: SparkSession, root: str, database: str = GOLD_DATABASE) -> DataFrame:
     """Staging views, Gold mart tables and the positive declared value data test.
 
-    The fact table lies over the valuation fact's current version in Gold.
+    The views and the fact table show the current versions in the lake; they are
+    kept in the catalog, so that other sessions find them.
     Returns (name, kind, rows); a failing data test is reported, not raised.
     """
-    spark = silver_decl.sparkSession
-    views = {"stg_declarations": silver_decl, "stg_market_prices": silver_px, "stg_product_matches": matches}
     rows = []
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        rows.append((name, "view", spark.table(name).count()))
+    for name, dataset in STAGING_VIEWS.items():
+        view = sqltable.view_over(spark, current_version(spark, dataset_path(root, *dataset)), name)
+        rows.append((name, "view", view.count()))
     sqltable.ensure_database(spark, database, f"{root}/warehouse/{database}.db")
     version = current_version(spark, dataset_path(root, "gold", "fct_declarations_valuation"))
     fact = sqltable.table_over(spark, version, "fct_declarations_valuation", database)
@@ -423,12 +429,7 @@ def lake_refresh(
                 root,
             )
         elif stage == "gold_marts":
-            gold_marts(
-                read_dataset(spark, dataset_path(root, "silver", "declarations")),
-                read_dataset(spark, dataset_path(root, "silver", "prices")),
-                read_dataset(spark, dataset_path(root, "gold", "product_matches")),
-                root,
-            ).collect()
+            gold_marts(spark, root).collect()
         touch(spark, f"{run}/{stage}")
         if stop_after == stage:
             return lake_inventory(spark, root, include_marts=done("gold_marts"))

@@ -3,7 +3,7 @@
 Bad rows are counted, listed or copied to quarantine; they are never dropped
 from Silver. All counts of a dataset come from one aggregate without a
 grouping, which shuffles one row per task. Only finding duplicates needs a
-grouping, which carries nothing but its keys and a count.
+grouping, which carries nothing but a hash and a count.
 """
 
 from __future__ import annotations
@@ -39,16 +39,22 @@ def null_report(df: DataFrame) -> DataFrame:
     return _counts(df, null_checks(df))
 
 
-def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+def duplicate_rows(df: DataFrame, keys: list[str], hashed: F.Column | None = None) -> DataFrame:
     """Rows lying in groups of two or more rows equal on ``keys`` (NULLs equal).
 
     A pair counts 2; the result is one row with ``duplicate_rows`` (0 if none)
-    and its percentage of all rows, ``pct``.
+    and its percentage of all rows, ``pct``. Only hashes of the keys are
+    counted for all rows; rows whose hash repeats are then compared in full.
     """
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    repeated = F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).cast("bigint")
-    return groups.agg(repeated.alias("duplicate_rows"), F.sum("__n").alias("__rows")).select(
-        "duplicate_rows", _pct(F.col("duplicate_rows"), F.coalesce("__rows", F.lit(0))).alias("pct")
+    rows = df.select(*keys, (F.xxhash64(*keys) if hashed is None else hashed).alias("__hash"))
+    hashes = rows.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n"))
+    candidates = rows.join(hashes.where("__n > 1").select("__hash"), "__hash", "left_semi")
+    repeated = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    zero = F.lit(0).cast("bigint")
+    sums = hashes.agg(F.sum("__n").alias("__rows"), zero.alias("__repeated")).union(repeated.agg(zero, F.sum("__n")))
+    totals = sums.agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in ("__rows", "__repeated")])
+    return totals.select(
+        F.col("__repeated").alias("duplicate_rows"), _pct(F.col("__repeated"), F.col("__rows")).alias("pct")
     )
 
 

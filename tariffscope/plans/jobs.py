@@ -87,10 +87,10 @@ def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, data_dir)
     silver_decl = jobs.write_silver_declarations(read_table(spark, data_dir, "declarations"), root)
     silver_px = jobs.write_silver_prices(read_table(spark, data_dir, "price_listings"), root)
-    _, matches, _ = jobs.silver_to_gold(
+    jobs.silver_to_gold(
         silver_decl, silver_px, read_table(spark, data_dir, "product_map"), read_table(spark, data_dir, "fx_rates"), root
     )
-    return jobs.gold_marts(silver_decl, silver_px, matches, root)
+    return jobs.gold_marts(spark, root)
 
 
 def pages_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Two back-ends with one interface: a JDBC database (``url`` given; the
 production source) or the session catalog (no ``url``; a table in a database
-whose location is a lake folder). A refresh drops the table, recreates it
-with the fixed column types and bulk-inserts every row, so reruns never
-accumulate.
+whose location is a lake folder). A refresh replaces all rows of the table, so
+reruns never accumulate.
 """
 
 from __future__ import annotations
@@ -33,22 +32,38 @@ def _qualified(table: str, database: str | None) -> str:
 def replace_table(df: DataFrame, table: str, database: str | None, folder: str, ddl: str | None = None) -> DataFrame:
     """Replace a catalog table by a new committed version of its data.
 
-    The rows are bulk-written as a new version under ``folder``; only then is
-    the table dropped and recreated over that version, so a failed load never
-    leaves a half-filled table and a rerun never meets a leftover location.
+    The rows are bulk-written as a new version under ``folder``; only then does
+    the table move to that version, so a failed load leaves it as it was.
     """
     return table_over(df.sparkSession, write_dataset(df, folder), table, database, ddl)
 
 
 def table_over(spark: SparkSession, version: str, table: str, database: str | None, ddl: str | None = None) -> DataFrame:
-    """Drop a catalog table and create it again over the Parquet folder ``version``."""
+    """Have a catalog table show the Parquet folder ``version``.
+
+    An existing table moves there in one step, so readers always find it. It is
+    created again only if its columns change.
+    """
     name = _qualified(table, database)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    reader = spark.read.schema(ddl) if ddl else spark.read
+    if spark.catalog.tableExists(name):
+        columns = lambda rows: [(f.name, f.dataType) for f in rows.schema]
+        if columns(spark.table(name)) == columns(reader.parquet(version)):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
     columns = f"({ddl}) " if ddl else ""
     spark.sql(f"CREATE TABLE {name} {columns}USING parquet LOCATION '{version}'")
     return spark.table(name)
 
 
+def view_over(spark: SparkSession, version: str, view: str) -> DataFrame:
+    """A view, stored in the catalog's current database, of the Parquet folder ``version``."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT * FROM parquet.`{version}`")
+    return spark.table(view)
+
+
 def refresh_table(
     df: DataFrame,
     table: str,
@@ -80,6 +95,23 @@ def refresh_table(
     return replace_table(typed, table, database, folder, ddl).count()
 
 
+def id_ranges(
+    spark: SparkSession, url: str, table: str, column: str, parts: int, properties: dict[str, str]
+) -> list[str]:
+    """Conditions that cut a database table into ranges of about equally many rows.
+
+    The database ranks the ids, so gaps between them don't matter. Every row
+    meets one condition, those without an id the first.
+    """
+    ranked = f"SELECT {column}, NTILE({parts}) OVER (ORDER BY {column}) AS part FROM {table} WHERE {column} IS NOT NULL"
+    query = f"(SELECT part, MIN({column}) AS first_id FROM ({ranked}) ranked GROUP BY part) ranges"
+    starts = sorted({int(row["first_id"]) for row in spark.read.jdbc(url, query, properties=properties).collect()})[1:]
+    if not starts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(starts, starts[1:])]
+    return [f"{column} < {starts[0]} OR {column} IS NULL", *inner, f"{column} >= {starts[-1]}"]
+
+
 def read_table(
     spark: SparkSession,
     table: str,
@@ -91,25 +123,14 @@ def read_table(
 ) -> DataFrame:
     """Read a whole SQL table; fails when it does not exist.
 
-    Over JDBC the read is split into ``num_partitions`` id ranges between the
-    table's smallest and largest id, so a large source is read in parallel.
+    Over JDBC the read is split into ``num_partitions`` ranges of ids, so a
+    large source is read in parallel.
     """
     if url is not None:
         props = properties or {}
         if num_partitions and num_partitions > 1:
-            bounds = spark.read.jdbc(
-                url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b", properties=props
-            ).first()
-            if bounds is not None and bounds["lo"] is not None:
-                return spark.read.jdbc(
-                    url,
-                    table,
-                    column=partition_column,
-                    lowerBound=int(bounds["lo"]),
-                    upperBound=int(bounds["hi"]) + 1,
-                    numPartitions=num_partitions,
-                    properties=props,
-                )
+            ranges = id_ranges(spark, url, table, partition_column, num_partitions, props)
+            return spark.read.jdbc(url, table, predicates=ranges, properties=props)
         return spark.read.jdbc(url, table, properties=props)
     name = _qualified(table, database)
     if not spark.catalog.tableExists(name):

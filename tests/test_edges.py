@@ -36,6 +36,8 @@ def test_duplicates_treat_nulls_as_equal(spark):
     assert [(g["first_id"], list(g["ids"]), g["group_size"]) for g in groups] == [(1, [1, 2, 3], 3)]
     urls = spark.createDataFrame([(None,), (None,), ("https://shop.example/p/1",)], "url string")
     assert quality.duplicate_rows(urls, ["url"]).first()["duplicate_rows"] == 2
+    # Rows that only share a hash are told apart.
+    assert quality.duplicate_rows(urls, ["url"], F.lit(1)).first()["duplicate_rows"] == 2
 
 
 def test_match_levels_and_ties(spark):
