@@ -113,4 +113,5 @@ def identify_language(docs: DataFrame, profiles: DataFrame, text: str = "text")
             found, scores = zip(*map(nearest, texts))
             yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return docs.withColumn("language", identify(F.col(text)))
+    # Else a filter on the result would have it computed once more.
+    return docs.withColumn("language", identify.asNondeterministic()(F.col(text)))

@@ -20,6 +20,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffscope.config import cut_lineage
+
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.7
@@ -50,41 +52,55 @@ def url_tokens(url: str = "url", host: str = "host", path: str = "path") -> Colu
     return F.array_distinct(F.concat(labels, steps, keys))
 
 
-def block_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> list[tuple[frozenset, float]]:
-    """Token combinations that go with blocked URLs, with their confidence.
+def common_tokens(labelled: DataFrame, least: float) -> dict[str, str]:
+    """Tokens of at least ``least`` rows, each with the first of those that always occur together with it.
+
+    Such tokens have equal sums over the rows that hold them. Their number is
+    bounded by ``least``, not by the rows.
+    """
+    row = F.xxhash64("tokens").cast("decimal(38,0)")
+    held = labelled.select(F.explode("tokens").alias("token"), row.alias("row"))
+    sums = held.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("row").alias("rows")).where(F.col("n") >= least)
+    together = sums.groupBy("n", "rows").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    return {token: row["tokens"][0] for row in together.select("tokens").collect() for token in row["tokens"]}
+
+
+def block_rules(labelled: DataFrame, names: dict[str, str], min_support: float, min_confidence: float) -> dict[frozenset, float]:
+    """Combinations of ``common_tokens`` that go with blocked URLs, with their confidence.
 
     ``labelled`` holds ``tokens`` and ``verdict``. A combination is left out
-    when a part of it is as sure. Their number is bounded by the support, not
-    by the rows.
+    when a part of it is as sure. Most of these go before the rest is collected.
     """
-    common = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    rows = labelled.count()
-    frequent = [r["token"] for r in common.where(F.col("count") >= max(1, min_support * rows)).select("token").collect()]
-    if not frequent:
-        return []
-    known = F.array_intersect("tokens", F.array(*map(F.lit, frequent)))
+    if not names:
+        return {}
+    known = F.array_intersect("tokens", F.array(*map(F.lit, sorted(set(names.values())))))
     baskets = labelled.select(F.concat(known, F.array("verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     mined = model.associationRules.where(F.col("consequent")[0] == BLOCK).where(~F.array_contains("antecedent", ALLOW))
+    mined = cut_lineage(mined.select(F.array_sort("antecedent").alias("tokens"), "confidence"))
+    parts = mined.select("tokens", "confidence", F.explode("tokens").alias("token"))
+    parts = parts.select("tokens", "confidence", F.array_remove("tokens", F.col("token")).alias("part"))
+    shorter = mined.select(F.col("tokens").alias("part"), F.col("confidence").alias("sure"))
+    needless = parts.join(shorter, "part").where(F.col("sure") >= F.col("confidence")).select("tokens")
     found: dict[frozenset, float] = {}
-    for row in sorted(mined.select("antecedent", "confidence").collect(), key=lambda r: len(r["antecedent"])):
-        tokens = frozenset(row["antecedent"])
+    for row in sorted(mined.join(needless, "tokens", "left_anti").collect(), key=lambda r: len(r["tokens"])):
+        tokens = frozenset(row["tokens"])
         if not any(part < tokens and sure >= row["confidence"] for part, sure in found.items()):
             found[tokens] = row["confidence"]
-    return sorted(found.items(), key=lambda x: (-x[1], sorted(x[0])))
+    return found
 
 
-def matched_confidence(rules: list[tuple[frozenset, float]], tokens: str = "tokens") -> Column:
-    """The highest confidence of the rules whose tokens a URL holds, else 0."""
+def matched_confidence(rules: dict[frozenset, float], names: dict[str, str], tokens: str = "tokens") -> Column:
+    """The highest confidence of the rules whose tokens, or others known by their names, a URL holds, else 0."""
     index = defaultdict(list)
-    for number, (parts, _) in enumerate(rules):
+    for parts in rules:
         for token in parts:
-            index[token].append(number)
+            index[token].append(parts)
     index = dict(index)
 
     def surest(held: list[str]) -> float:
-        met = Counter(n for token in held for n in index.get(token, ()))
-        return max((rules[n][1] for n, count in met.items() if count == len(rules[n][0])), default=0.0)
+        met = Counter(parts for name in {names.get(t) for t in held} for parts in index.get(name, ()))
+        return max((rules[parts] for parts, count in met.items() if count == len(parts)), default=0.0)
 
     @F.pandas_udf("double")
     def match(batch: pd.Series) -> pd.Series:
@@ -93,14 +109,23 @@ def matched_confidence(rules: list[tuple[frozenset, float]], tokens: str = "toke
     return match(F.col(tokens))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], page_id: str = "page_id", url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: dict[str, str],
+    page_id: str = "page_id",
+    url: str = "url",
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict and the confidence of a mined rule."""
     host, path = host_and_path(url)
     parsed = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), host.alias("host"), path.alias("path"))
     rule, verdict = site_rule(rules)
     parsed = parsed.select("*", rule.alias("rule"), verdict.alias("verdict"), url_tokens().alias("tokens"))
-    mined = block_rules(parsed.where(F.col("verdict").isNotNull()))
+    labelled = parsed.where(F.col("verdict").isNotNull())
+    names = common_tokens(labelled, max(1, min_support * labelled.count()))
+    mined = block_rules(labelled, names, min_support, min_confidence)
     learned = F.when(F.col("confidence") > 0, BLOCK).otherwise(ALLOW)
-    return parsed.withColumn("confidence", matched_confidence(mined)).select(
+    return parsed.withColumn("confidence", matched_confidence(mined, names)).select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "confidence"
     )

@@ -11,7 +11,8 @@ bound reaches the query's worst hit.
 Queries and annuli meet in groups of bounded size, each of which returns its
 own best hits.
 
-Defined results: components are turned into floor(256 * x), held to 32 bits.
+Defined results: components are turned into floor(256 * x), held to 62 bits, and
+scores are exact as far as a long holds them.
 Vectors that are NULL, empty or hold NULL or non-finite components take no
 part, nor do those without an id. Shorter vectors count as padded with zeros.
 Equal scores go to the smaller id. Rows that repeat an id are one hit each, and
@@ -44,7 +45,7 @@ def quantised(vectors: list, width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width), np.float64)
     for row, vector in zip(out, vectors):
         row[: len(vector)] = vector
-    return np.clip(np.floor(out * 256), -(2**31), 2**31 - 1)
+    return np.clip(np.floor(out * 256), -(2.0**62), 2.0**62)
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -53,16 +54,20 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     if most < 2**53:
         kind = np.float32 if most < 2**23 else np.float64
         return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
-    return a.astype(np.int64) @ b.astype(np.int64).T
+    a, b = a.astype(np.int64), b.astype(np.int64)
+    if most < 2**62:
+        return a @ b.T
+    # Python's own numbers have no limit. The lowest longs stand for no score.
+    return np.clip(a.astype(object) @ b.astype(object).T, 2 - 2**63, 2**63 - 1).astype(np.int64)
 
 
-def _annuli():
+def _annuli(kind: str):
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for pivot, part in frame.groupby("pivot"):
                 for at in range(0, len(part), ANNULUS):
                     own = part.iloc[at : at + ANNULUS].sort_values("id")
-                    matrix = np.frombuffer(b"".join(own["vector"]), "<i4").reshape(len(own), -1)
+                    matrix = np.frombuffer(b"".join(own["vector"]), kind).reshape(len(own), -1)
                     near, far = own["distance"].min(), own["distance"].max()
                     longest = np.linalg.norm(matrix.astype(float), axis=1).max()
                     yield pd.DataFrame(
@@ -79,10 +84,10 @@ def _annuli():
     return cut
 
 
-def _search(pivots: np.ndarray, k: int):
+def _search(pivots: np.ndarray, k: int, kind: str):
     def search(queries: pd.DataFrame, annuli: pd.DataFrame) -> pd.DataFrame:
         width = pivots.shape[1]
-        asked = np.frombuffer(b"".join(queries["vector"]), "<i4").reshape(-1, width).astype(float)
+        asked = np.frombuffer(b"".join(queries["vector"]), kind).reshape(-1, width).astype(float)
         own = queries["id"].to_numpy(np.int64)
         none = np.iinfo(np.int64).min + 1  # can be negated
         scores, hits = np.full((len(own), k), none), np.full((len(own), k), np.iinfo(np.int64).max)
@@ -97,7 +102,7 @@ def _search(pivots: np.ndarray, k: int):
             if not len(open_):
                 continue
             ids = np.frombuffer(annuli["ids"].iloc[at], "<i8")
-            matrix = np.frombuffer(annuli["matrix"].iloc[at], "<i4").reshape(len(ids), width)
+            matrix = np.frombuffer(annuli["matrix"].iloc[at], kind).reshape(len(ids), width)
             found = _products(asked[open_], matrix.astype(float))
             found[own[open_][:, None] == ids] = none
             # Ids rise along a row, so a score and its place rank without ties.
@@ -129,9 +134,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "ve
         F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks")
     )
     result = "query_id long, vec_id long, score long"
-    width = own.agg(F.max(F.size("vector"))).first()[0]
+    size = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
+    width, largest = own.agg(F.max(F.size("vector")), F.max(size)).first()
     if width is None:
         return session.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    kind = "<i4" if largest * 256 < 2**31 - 1 else "<i8"
     # Any rows will do as pivots; these depend on the ids alone.
     sample = own.orderBy(F.xxhash64("id"), "vector").limit(PIVOTS).collect()
     pivots = np.unique(quantised([r["vector"] for r in sample], width), axis=0)
@@ -142,13 +149,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "ve
             squares = (matrix**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * matrix @ pivots.T
             near = squares.argmin(axis=1)
             frame["pivot"], frame["distance"] = near, np.sqrt(np.maximum(squares.min(axis=1), 0))
-            frame["vector"] = [row.tobytes() for row in matrix.astype("<i4")]
+            frame["vector"] = [row.tobytes() for row in matrix.astype(kind)]
             yield frame[["id", "vector", "pivot", "distance"]]
 
     keyed = "id long, vector binary, pivot int, distance double"
     order = ["pivot", "distance", "id"]
     annuli = own.select("id", "vector").mapInPandas(key, keyed).repartitionByRange(*order).sortWithinPartitions(*order)
-    annuli = annuli.mapInPandas(_annuli(), "pivot int, near double, far double, longest double, ids binary, matrix binary")
+    annuli = annuli.mapInPandas(_annuli(kind), "pivot int, near double, far double, longest double, ids binary, matrix binary")
     annuli = cut_lineage(annuli.withColumn("slice", F.pmod(F.xxhash64("ids"), F.lit(1 << 30))))
     slices = max(1, annuli.count() // GROUP)
     annuli = annuli.withColumn("slice", F.pmod("slice", F.lit(slices)).cast("int"))
@@ -158,7 +165,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "ve
     queries = queries.mapInPandas(key, keyed).select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("part"))
     queries = queries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     annuli = annuli.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    met = queries.groupBy("part", "slice").cogroup(annuli.groupBy("part", "slice")).applyInPandas(_search(pivots, k), result)
+    met = queries.groupBy("part", "slice").cogroup(annuli.groupBy("part", "slice")).applyInPandas(_search(pivots, k, kind), result)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

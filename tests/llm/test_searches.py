@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -93,6 +94,45 @@ def test_url_rules_and_mined_combinations(spark):
     assert urls.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_many_tokens_that_go_together_make_few_rules(spark):
+    keys = "&".join(f"k{i:02d}=1" for i in range(16))
+    rows = [(i, f"https://a.com/de/{i}?{keys}") for i in range(40)] + [(i, f"https://a.com/fr/{i}?page=1") for i in range(40, 120)]
+    rows += [(200, "http://x.net/?k07=2"), (201, "http://x.net/?page=2"), (202, "http://x.net/de/")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages, {"com/de/": "block", "com/fr/": "allow"}).collect()}
+    assert [found[i] for i in (0, 50, 200, 201, 202)] == ["block", "allow", "block", "allow", "block"]
+    labelled = spark.createDataFrame(
+        [([*"abcdefghijklmnop", "x"], "block")] * 9 + [(["x", "y"], "allow")] * 9 + [(["x", "z"], "block")] * 9, "tokens array<string>, verdict string"
+    )
+    names = urls.common_tokens(labelled, 2)
+    assert {names[t] for t in "abcdefghijklmnop"} == {"a"}
+    assert urls.block_rules(labelled, names, 0.1, 0.6) == {frozenset("a"): 1.0, frozenset("z"): 1.0, frozenset("x"): pytest.approx(2 / 3)}
+
+
+def _plain_rules(rows, support, confidence):
+    """Every combination of tokens, counted one by one."""
+    tokens = sorted({t for held, _ in rows for t in held})
+    sure = {}
+    for size in range(1, len(tokens) + 1):
+        for parts in map(frozenset, combinations(tokens, size)):
+            verdicts = [v for held, v in rows if parts <= set(held)]
+            blocked = verdicts.count("block")
+            if blocked and blocked >= support * len(rows) and blocked >= confidence * len(verdicts):
+                share = blocked / len(verdicts)
+                if not any(p < parts and s >= share for p, s in sure.items()):
+                    sure[parts] = share
+    return sure
+
+
+def test_rules_match_a_plain_count(spark):
+    draw = np.random.default_rng(8)
+    for _ in range(3):
+        rows = [([t for t in "abcdef" if draw.random() < 0.5], str(draw.choice(["block", "allow"]))) for _ in range(60)]
+        labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+        found = urls.block_rules(labelled, urls.common_tokens(labelled, 6), 0.1, 0.6)
+        assert found == pytest.approx(_plain_rules(rows, 0.1, 0.6))
+
+
 def test_scores_of_odd_texts(documents, odd_rows):
     rows = odd_rows + [(i, f"the cat sat on the mat {i}") for i in range(20, 60)] + [(99, "the Dog sat")]
     scored = backoff.score_texts(documents(rows), F.coalesce(F.col("doc_id") != 99, F.lit(False))).collect()
@@ -162,7 +202,17 @@ def _plain_search(rows, k):
             yield query, rank, i, -value
 
 
-@pytest.mark.parametrize("scale", [1.0, 1e5])
+def test_large_components(spark):
+    rows = [(0, [1.0, 1.0]), (1, [2e7, 0.0]), (2, [1e7, 0.0]), (3, [1e8, -1e8]), (4, [-3.0, 1e8]), (5, [1e300, 0.0])]
+    frame = spark.createDataFrame(rows[:5], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, vectors.top_products(frame, F.col("vec_id") == 0, 5).collect())) == sorted(_plain_search(rows[:5], 5))[:4]
+    # Beyond a long, scores are held to its range.
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    best = vectors.top_products(frame, F.col("vec_id") == 5, 1).first()
+    assert tuple(best) == (5, 1, 0, 2**63 - 1)
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e5, 1e6])
 def test_best_vectors(spark, monkeypatch, scale):
     monkeypatch.setattr(vectors, "ANNULUS", 7)
     monkeypatch.setattr(vectors, "QUERIES", 3)
