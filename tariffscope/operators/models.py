@@ -27,7 +27,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffscope.config import cut_lineage
+from tariffscope.config import cut_lineage, stored
 from tariffscope.functions.text import trim_spaces
 from tariffscope.operators.valuation import with_rate
 
@@ -80,7 +80,7 @@ def _with_share(feats: DataFrame, key: str, overall: float, prior_weight: float
         f"te_{key}": (up + prior_weight * overall) / (n + prior_weight),
         f"share_{key}": F.coalesce(F.try_divide(up, n), F.lit(float(overall))),
     }
-    return feats.join(known, key, "left").withColumns(shares).drop("__up", "__n", "__folds")
+    return feats.join(stored(known), key, "left").withColumns(shares).drop("__up", "__n", "__folds")
 
 
 def revaluation_risk_model(
@@ -181,14 +181,14 @@ def valuation_anomaly_model(silver: DataFrame, hs_codes: DataFrame, countries: D
     cur = df.groupBy("PAYS_f", "DEVISE_f").agg(F.count(F.lit(1)).alias("__npd"))
     pays = df.groupBy("PAYS_f").agg(F.count(F.lit(1)).alias("__npays"))
     scored = (
-        df.join(pair, ["CODE_f", "PAYS_f"])
-        .join(code, "CODE_f")
-        .join(cur, ["PAYS_f", "DEVISE_f"])
-        .join(pays, "PAYS_f")
+        df.join(stored(pair), ["CODE_f", "PAYS_f"])
+        .join(stored(code), "CODE_f")
+        .join(stored(cur), ["PAYS_f", "DEVISE_f"])
+        .join(stored(pays), "PAYS_f")
     )
     scored = scored.withColumn("__absdev", F.abs(F.col("f_log_unit") - F.col("__med")))
     mad = scored.groupBy("CODE_f").agg(F.percentile_approx("__absdev", 0.5, 10_000).alias("__mad"))
-    scored = scored.join(mad, "CODE_f")
+    scored = scored.join(stored(mad), "CODE_f")
     pi = F.col("POIDS_INITIAL").cast("double")
     signals = {
         "pair_rarity": -F.log((F.col("__np") + 1.0) / (F.col("__nc") + 2.0)),
@@ -228,7 +228,7 @@ def unit_value_clusters(
         F.avg("f_log_weight").alias("__mu_w"),
         F.coalesce(F.nullif(F.stddev_pop("f_log_weight"), F.lit(0.0)), F.lit(1.0)).alias("__sd_w"),
     )
-    df = df.join(moments, "family").withColumns(
+    df = df.join(stored(moments), "family").withColumns(
         {
             "z_unit": (F.col("f_log_unit") - F.col("__mu_u")) / F.col("__sd_u"),
             "z_weight": (F.col("f_log_weight") - F.col("__mu_w")) / F.col("__sd_w"),

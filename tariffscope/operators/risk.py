@@ -22,6 +22,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffscope.config import stored
 from tariffscope.functions.text import trim_spaces
 from tariffscope.operators.audits import ALTERNATE_CURRENCIES
 from tariffscope.operators.stats import exact_median
@@ -40,9 +41,9 @@ def unit_value_scale(silver: DataFrame, fx_rates: DataFrame, min_values: int = 2
             "unit_value"
         ),
     ).where(F.col("unit_value").isNotNull() & F.col("CODE_NGP_INITIAL").isNotNull())
-    med = exact_median(uv, ["CODE_NGP_INITIAL"], "unit_value", "__med").where(F.col("n") >= min_values).drop("n")
+    med = stored(exact_median(uv, ["CODE_NGP_INITIAL"], "unit_value", "__med").where(F.col("n") >= min_values)).drop("n")
     dev = uv.join(med, "CODE_NGP_INITIAL").withColumn("__ad", F.abs(F.col("unit_value") - F.col("__med")))
-    mad = exact_median(dev, ["CODE_NGP_INITIAL"], "__ad", "__mad").drop("n")
+    mad = stored(exact_median(dev, ["CODE_NGP_INITIAL"], "__ad", "__mad").drop("n"))
     return med.join(mad, "CODE_NGP_INITIAL")
 
 

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tariffscope.config import stored
+
 # Relative rank error of the sketch, and how far the bracket reaches around a
 # wanted rank, as a multiple of that error.
 SKETCH_ACCURACY = 100_000
@@ -50,7 +52,8 @@ def value_runs(df: DataFrame, keys: list[str], value: str, probs: list[float]) -
         low, high = F.col("__q")[i], F.col("__q")[k + i]
         near = near | v.between(low, high)
         passed = passed + (v > high).cast("int")
-    # One row per group: the planner broadcasts it when the group count is small.
+    # One row per group, whose size the planner then knows.
+    bounds = stored(bounds)
     joined = vals.join(bounds, _key_cond(vals, bounds, keys, "__k_"))
     runs = joined.groupBy(*keys, F.when(near, v).alias("__value"), F.when(~near, passed).alias("__gap"))
     return runs.agg(

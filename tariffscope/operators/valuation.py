@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tariffscope.config import stored
 from tariffscope.functions.text import match_key_part, trim_spaces
 from tariffscope.operators.stats import exact_median
 from tariffscope.operators.audits import revaluation_class
@@ -290,10 +291,10 @@ def unit_value_outliers(
     uv = unit_values(silver, fx_rates).where(
         F.col("unit_value").isNotNull() & F.col("CODE_NGP_INITIAL").isNotNull()
     ).select("id", "CODE_NGP_INITIAL", "unit_value")
-    med = exact_median(uv, ["CODE_NGP_INITIAL"], "unit_value", "median_unit_value").where(F.col("n") >= min_values)
+    med = stored(exact_median(uv, ["CODE_NGP_INITIAL"], "unit_value", "median_unit_value").where(F.col("n") >= min_values))
     with_med = uv.join(med.drop("n"), "CODE_NGP_INITIAL")
     dev = with_med.withColumn("__absdev", F.abs(F.col("unit_value") - F.col("median_unit_value")))
-    mad = exact_median(dev, ["CODE_NGP_INITIAL"], "__absdev", "mad").drop("n")
+    mad = stored(exact_median(dev, ["CODE_NGP_INITIAL"], "__absdev", "mad").drop("n"))
     scored = dev.join(mad, "CODE_NGP_INITIAL").withColumn(
         "robust_z",
         F.when(F.col("mad") != 0, (F.col("unit_value") - F.col("median_unit_value")) / (1.4826 * F.col("mad"))),

@@ -59,6 +59,19 @@ def test_valuing_never_shuffles_declarations(spark, data_dir):
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
+def test_lookups_of_aggregates_shuffle_no_declarations(spark, data_dir):
+    """The declarations are over the broadcast limit, the stored aggregates are not."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100000")
+    assert os.path.getsize(f"{data_dir}/declarations.parquet") > 100_000
+    try:
+        plans = [_plan(q(spark, data_dir)) for q in (valuation.unit_value_outliers, prices.asof_valuation)]
+    finally:
+        spark.conf.set(limit, before)
+    assert not any("SortMergeJoin" in p or "ShuffledHashJoin" in p for p in plans)
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in _plan(trends.top_codes_by_month(spark, data_dir))
     rows = val.value_declarations(
