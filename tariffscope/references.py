@@ -36,13 +36,14 @@ def price_counts(bronze: DataFrame, path: str) -> DataFrame:
     version, fresh, counts = current_version(spark, path), bronze, None
     if version is not None:
         stored = spark.read.parquet(version)
-        known, counts = stored.where("file IS NOT NULL").select("file"), stored.where("file IS NULL").drop("file")
-        new = [row["file"] for row in files.join(known, "file", "left_anti").collect()]
-        if known.join(files, "file", "left_anti").isEmpty():
-            log.info("%d new price files to count", len(new))
-            if not new:
+        counts = stored.where("file IS NULL").drop("file")
+        # Spark's driver lists the files of every table anyway.
+        known, present = ({row["file"] for row in own.collect()} for own in (stored.select("file").where("file IS NOT NULL"), files))
+        if known <= present:
+            log.info("%d new price files to count", len(present - known))
+            if known == present:
                 return counts
-            fresh = bronze.where(F.expr(_FILE).isin(new))
+            fresh = bronze.where(F.expr(_FILE).isin(sorted(present - known)))
         else:
             log.info("a counted price file has changed; counting all again")
             counts = None
