@@ -6,10 +6,14 @@ weak kinds are reported only with a complementary part on either side, at most
 ``SCOPE`` characters between the two: a bare 40-character key beside an access
 identifier, and an endpoint beside an identifier or an assigned value.
 
-Positions are found once per text. For every span, running extremes over the
-text's spans in order of start give the latest end of the parts that start before
-it and the first start of those after it. That decides exactly whether a part is
-within reach, however long either is, without pairing parts up.
+Positions are found once per text. Each part then meets the complementary ones
+whose scope it lies in: both are laid over cells of ``SCOPE`` characters and joined
+by text and cell. Spans of one kind never overlap, so a cell holds a bounded
+number of them, however long the text is.
+
+Parts form a credential around a leading one. A key, an endpoint or an assigned
+value follows the nearest complementary part (of two as near, the first one); an
+endpoint beside an assigned value belongs to whatever that value follows.
 
 Defined results: a NULL text counts as empty and has no spans. Rows that repeat
 are separate texts. Positions count characters from 0, ends excluded.
@@ -36,8 +40,9 @@ KINDS: dict[str, tuple[str, int, int, bool]] = {
     "key": (_KEY, 0, 40, False),
     "endpoint": (_ENDPOINT, 0, 1, False),
 }
-# A weak kind, and the kinds of which one must be in its scope.
-COMPLEMENTS = {"key": ["access"], "endpoint": ["assign", "access"]}
+# The kinds that a part can follow. Weak kinds need one of them in their scope.
+COMPLEMENTS = {"key": ["access"], "endpoint": ["assign", "access"], "assign": ["access"]}
+STRONG = [kind for kind, rule in KINDS.items() if rule[3]]
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -58,24 +63,33 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), found)
 
 
-def _linked() -> Column:
-    """Whether a weak span has a complementary part at most ``SCOPE`` characters from either of its ends."""
-    # Ranges hold all spans with the same start.
-    upwards = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
-    downwards = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
-    linked = F.lit(False)
+def _cells(scope: int) -> Column:
+    """The cells that a span and ``scope`` characters on either side of it touch."""
+    return F.explode(F.sequence(F.floor((F.col("start") - scope) / SCOPE), F.floor((F.col("end") + scope) / SCOPE)))
+
+
+def _followed(spans: DataFrame) -> DataFrame:
+    """The spans to report, each with the nearest complementary part as ``beside`` (gap, start, kind) if there is one."""
+    leading = sorted({kind for kinds in COMPLEMENTS.values() for kind in kinds})
+    leaders = spans.where(F.col("kind").isin(leading)).select(
+        "row", _cells(SCOPE).alias("cell"), F.struct("start", "kind", "end").alias("leader")
+    )
+    followers = spans.where(F.col("kind").isin(list(COMPLEMENTS))).select("*", _cells(0).alias("cell"))
+    fits = F.lit(False)
     for kind, others in COMPLEMENTS.items():
-        part = F.col("kind").isin(others)
-        before = F.col("start") - F.max(F.when(part, F.col("end"))).over(upwards) <= SCOPE
-        after = F.min(F.when(part, F.col("start"))).over(downwards) - F.col("end") <= SCOPE
-        linked = linked | ((F.col("kind") == kind) & (F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))))
-    return linked
+        fits = fits | ((F.col("kind") == kind) & F.col("leader.kind").isin(others))
+    gap = F.greatest(F.col("leader.start") - F.col("end"), F.col("start") - F.col("leader.end"), F.lit(0))
+    beside = F.struct(gap.alias("gap"), "leader.start", "leader.kind").alias("beside")
+    met = followers.join(leaders, ["row", "cell"]).where(fits & (gap <= SCOPE)).select(*spans.columns, beside)
+    alone = spans.where(F.col("kind").isin(STRONG)).select("*", F.lit(None).cast(met.schema["beside"].dataType).alias("beside"))
+    return met.unionByName(alone).groupBy(spans.columns).agg(F.min("beside").alias("beside"))
 
 
 def find_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id and ``spans``, an array of (start, kind, end, weak) in order of start.
+    """One row per document: doc_id and ``spans``, an array of (start, kind, end, weak, credential) in order of start.
 
-    Kinds with the same start are in the order of ``KINDS``.
+    Kinds with the same start are in the order of ``KINDS``. Parts of one credential
+    share ``credential``, the start of its leading part; hexadecimal strings have none.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(F.col(doc_id).alias("doc_id"), *[_matches(whole, k).alias(k) for k in KINDS])
@@ -96,12 +110,15 @@ def find_credentials(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         .where("valid")
         .select("row", "kind", (F.col("end") - F.col("width")).alias("start"), "end")
     )
-    strong = [k for k, rule in KINDS.items() if rule[3]]
-    reported = spans.withColumn("linked", _linked()).where(F.col("kind").isin(strong) | F.col("linked"))
+    weak = ~F.col("kind").isin(STRONG)
+    # An assigned value and the endpoints beside it meet at the value's start.
+    reported = _followed(spans).withColumn("at", F.when(weak, F.col("beside.start")).otherwise(F.col("start")))
+    value_follows = F.max(F.when(F.col("kind") == "assign", F.col("beside.start"))).over(Window.partitionBy("row", "at"))
+    credential = F.when(F.col("kind") != "hex", F.coalesce(value_follows, "at")).alias("credential")
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    span = F.struct("start", order.alias("order"), "kind", "end", (~F.col("kind").isin(strong)).alias("weak"))
-    by_row = reported.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    none = F.array().cast("array<struct<start:bigint,order:bigint,kind:string,end:bigint,weak:boolean>>")
+    span = F.struct("start", order.alias("order"), "kind", "end", weak.alias("weak"), credential)
+    by_row = reported.select("row", span.alias("span")).groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    none = F.array().cast("array<struct<start:bigint,order:bigint,kind:string,end:bigint,weak:boolean,credential:bigint>>")
     return found.select("doc_id", "row").join(by_row, "row", "left").select(
         "doc_id", F.coalesce("spans", none).alias("spans")
     )

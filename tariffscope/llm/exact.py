@@ -1,20 +1,26 @@
 """Exact duplicates by sorting contents.
 
 Texts are equal when they are equal without their whitespace. The normalised
-texts are dealt to partitions by sampled splitters and sorted there, so that
-equal ones become neighbours, are compared in full, and shrink to one row that
-names the text to keep: the one with the most characters, then the smallest id.
+texts are dealt to partitions by sampled splitters and sorted there with their
+ids, so that equal ones become neighbours and are compared in full. Each group
+starts with the row to keep: the one with the most characters, then the smallest
+id. Every row learns of it where it lies, so that no row moves again.
 
 A text that makes up a large share of all rows would fill one partition. Such
-texts are looked up in a sample first and their rows spread over several runs;
-runs of one text meet again through its digest.
+texts are looked up in a sample first and their rows spread over several runs.
+Each run sends one row to settle the group, and what is settled, a row for each
+such text, goes to all partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tariffscope.config import cut_lineage
 from tariffscope.llm.common import WHITESPACE
 
 # A text is spread when it makes up this share of the sampled rows or more,
@@ -43,6 +49,18 @@ def _hot_texts(contents: DataFrame, sample: float) -> list[int]:
     return [r["hash"] for r in most if r["hash"] is not None and r["count"] >= max(2, HOT_SHARE * total)]
 
 
+@contextmanager
+def _few_rows_in_memory(session: SparkSession) -> Iterator[None]:
+    """Lets groups of more than 64 rows spill. Spark's own limit counts rows as well, 4096 whole texts."""
+    setting = "spark.sql.windowExec.buffer.in.memory.threshold"
+    before = session.conf.get(setting)
+    session.conf.set(setting, "64")
+    try:
+        yield
+    finally:
+        session.conf.set(setting, before)
+
+
 def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: float = 0.05) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, content_sha256.
 
@@ -51,27 +69,33 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     contents = _contents(docs, doc_id, text)
     # The 0 keeps the column from being folded away when no text is hot.
-    hot = F.xxhash64("content").isin([0, *_hot_texts(contents, sample)])
-    run = F.when(hot, F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))).otherwise(F.lit(0))
+    hot = F.col("hash").isin([0, *_hot_texts(contents, sample)])
     best = F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"))
-    # Never NULL, and the planner sees it: else it computes digests once more to filter them.
-    digest = F.coalesce(F.sha2("content", 256), F.lit("")).alias("content_sha256")
-    runs = (
-        contents.withColumn("run", run)
-        .withColumns({"head": F.substring("content", 1, HEAD), "hash": F.xxhash64("content")})
+    equal = Window.partitionBy("head", "hash", "run", "content").orderBy("best")
+    group = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sorted_ = (
+        contents.select("doc_id", "content", best.alias("best"), F.substring("content", 1, HEAD).alias("head"), F.xxhash64("content").alias("hash"))
+        .withColumn("run", F.when(hot, F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD))).otherwise(F.lit(-1)))
         .repartitionByRange("head", "hash", "run")
-        .groupBy("head", "hash", "run", "content")
-        .agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("n"))
-        .select(digest, "best", "n")
+        .select(
+            "doc_id",
+            (F.col("run") >= 0).alias("spread"),
+            F.sha2("content", 256).alias("content_sha256"),
+            F.row_number().over(equal).alias("place"),
+            F.first("best").over(group).alias("best"),
+            F.count(F.lit(1)).over(group).alias("n"),
+        )
     )
-    groups = runs.groupBy("content_sha256").agg(F.min("best").alias("best"), F.sum("n").alias("group_size"))
-    repeats = Window.partitionBy("doc_id", "content_sha256").orderBy(F.desc("chars"))
-    members = contents.select("doc_id", "chars", digest).withColumn("repeat", F.row_number().over(repeats))
-    keep = F.col("best.doc_id")
-    return members.join(groups, "content_sha256").select(
+    with _few_rows_in_memory(docs.sparkSession):
+        placed = cut_lineage(sorted_)
+    # At most 1 / HOT_SHARE + 1 rows, as many as there are hot texts.
+    firsts = placed.where(F.col("spread") & (F.col("place") == 1))
+    settled = firsts.groupBy("content_sha256").agg(F.min("best").alias("first"), F.sum("n").alias("all"))
+    first = F.coalesce("first", "best")
+    return placed.join(F.broadcast(settled), "content_sha256", "left").select(
         "doc_id",
-        keep.alias("keep_id"),
-        "group_size",
-        (F.col("doc_id").eqNullSafe(keep) & (F.col("repeat") == 1)).alias("kept"),
+        first["doc_id"].alias("keep_id"),
+        F.coalesce("all", "n").alias("group_size"),
+        ((F.col("place") == 1) & (F.col("best") == first)).alias("kept"),
         "content_sha256",
     )

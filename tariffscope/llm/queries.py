@@ -90,7 +90,10 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and positions of the secrets in every document."""
+    """Counts and positions of the secrets in every document.
+
+    ``credentials`` holds, for each of ``spans``, where its credential starts.
+    """
     found = credentials.find_credentials(_documents(spark, data_dir, "doc_id", "text"))
     strong = F.filter("spans", lambda s: ~s["weak"])
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
@@ -100,6 +103,7 @@ def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
         *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(listed(strong), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.array_join("spans.credential", ",", "").alias("credentials"),
     )
 
 

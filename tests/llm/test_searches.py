@@ -72,6 +72,50 @@ def test_reach_is_the_gap_between_spans(documents):
     assert [s["kind"] for s in same_start] == ["access", "key"]
 
 
+def _plain_credentials(spans):
+    """The start of each reported part's credential, from all pairs of parts."""
+    follows = {}
+    for kind, start, end in spans:
+        near = [
+            (max(other - end, start - other_end, 0), other, other_kind)
+            for other_kind, other, other_end in spans
+            if other_kind in credentials.COMPLEMENTS.get(kind, [])
+        ]
+        near = [pair for pair in near if pair[0] <= credentials.SCOPE]
+        if near:
+            follows[kind, start] = min(near)[1:]
+
+    def leading(kind, start):
+        after = follows.get((kind, start))
+        return leading(*after[::-1]) if after else start
+
+    shown = [(k, s) for k, s, _ in spans if k in ("assign", "access", "hex") or (k, s) in follows]
+    return {(k, s): None if k == "hex" else leading(k, s) for k, s in shown}
+
+
+def test_parts_form_credentials(documents):
+    # Made-up secrets and addresses.
+    parts = {
+        "access": IDENTIFIER, "key": KEY, "endpoint": "https://host.example/x", "assign": "password=abcdef12", "hex": "0f" * 12
+    }
+    draw = np.random.default_rng(3)
+    texts, placed = [], []
+    for _ in range(60):
+        text, spans = "", []
+        for kind in draw.choice(list(parts), draw.integers(1, 12)):
+            text += " " * int(draw.choice([1, 30, 199, 200, 201, 450]))
+            spans.append((str(kind), len(text), len(text) + len(parts[kind])))
+            text += parts[kind]
+        texts.append(text)
+        placed.append(spans)
+    two = f"{IDENTIFIER} {KEY}{' ' * 60}{IDENTIFIER} {KEY}"
+    found = {r["doc_id"]: r["spans"] for r in credentials.find_credentials(documents([*enumerate(texts), (99, two)])).collect()}
+    for place, spans in enumerate(placed):
+        assert {(s["kind"], s["start"]): s["credential"] for s in found[place]} == _plain_credentials(spans)
+    second = two.rindex(IDENTIFIER)
+    assert [s["credential"] for s in found[99]] == [0, 0, second, second]
+
+
 RULES = {"org/": "allow", "example.org/es/": "block", "com/de/": "block"}
 
 
