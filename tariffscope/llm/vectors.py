@@ -2,14 +2,14 @@
 
 Every vector is keyed by its nearest pivot and its distance from it. Sorted by
 that key, the vectors are cut into annuli, blocks of neighbours that know their
-nearest and farthest distance. A query goes through annuli from the most
-promising one on. By the triangle inequality no vector of an annulus is nearer
-to the query than their distances from the pivot differ; with the annulus's
-longest vector that bounds the inner product, and the search stops once no
-bound reaches the query's worst hit.
+nearest and farthest distance. By the triangle inequality no vector of an annulus
+is nearer to the query than their distances from the pivot differ; with the
+annulus's longest vector that bounds the inner product.
 
-Queries and annuli meet in groups of bounded size, each of which returns its
-own best hits.
+A query first meets its most promising annulus. The worst of the hits found there
+rules out all annuli whose bound doesn't reach it, and the query is sent to the
+others only. Of equal vectors in a block only those with the smallest ids can be
+hits, so the rest are left out.
 
 Defined results: components are turned into floor(256 * x), held to 62 bits, and
 scores are exact as far as a long holds them.
@@ -33,7 +33,9 @@ from tariffscope.config import cut_lineage
 PIVOTS = 64
 ANNULUS = 2048
 QUERIES = 4096
-GROUP = 16
+# Annuli are judged in so many rings at most. Beyond that, neighbours share a ring.
+RINGS = 1 << 17
+NO_SCORE = 1 - 2**63  # can be negated
 
 
 def usable(vector: str) -> Column:
@@ -61,9 +63,11 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip(a.astype(object) @ b.astype(object).T, 2 - 2**63, 2**63 - 1).astype(np.int64)
 
 
-def _annuli(kind: str):
+def _annuli(kind: str, k: int):
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            # One id more than hits, since a query's own doesn't count.
+            frame = frame[frame.groupby("vector")["id"].rank("dense") <= k + 1]
             for pivot, part in frame.groupby("pivot"):
                 for at in range(0, len(part), ANNULUS):
                     own = part.iloc[at : at + ANNULUS].sort_values("id")
@@ -84,19 +88,44 @@ def _annuli(kind: str):
     return cut
 
 
+def _bounds(asked: np.ndarray, pivots: np.ndarray, rings: pd.DataFrame) -> np.ndarray:
+    """For every query and ring, a score that no vector of the ring exceeds."""
+    squares = (asked**2).sum(axis=1)
+    away = np.sqrt(np.maximum(squares[:, None] + (pivots**2).sum(axis=1) - 2 * asked @ pivots.T, 0))[:, rings["pivot"]]
+    gap = np.maximum(np.maximum(away - rings["far"].to_numpy(), rings["near"].to_numpy() - away), 0)
+    # From |q - x| >= gap: 2 q.x <= |q|^2 + |x|^2 - gap^2. The rest is for rounding.
+    bound = (squares[:, None] + rings["longest"].to_numpy() ** 2 - gap**2) / 2
+    return bound + 1 + 1e-9 * (squares[:, None] + gap**2)
+
+
+def _visits(pivots: np.ndarray, kind: str, rings: pd.DataFrame, first: bool):
+    """Sends queries to their most promising ring, or to all others that can reach ``least``."""
+    rows = max(1, (1 << 21) // len(rings))
+    number = rings["ring"].to_numpy()
+
+    def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), rows):
+                part = frame.iloc[at : at + rows]
+                asked = np.frombuffer(b"".join(part["vector"]), kind).reshape(len(part), -1).astype(float)
+                bound = _bounds(asked, pivots, rings)
+                if first:
+                    query, ring = np.arange(len(part)), bound.argmax(axis=1)
+                else:
+                    open_ = (bound >= part["least"].to_numpy()[:, None]) & (number != part["ring"].to_numpy()[:, None])
+                    query, ring = np.nonzero(open_)
+                yield part[["id", "vector"]].iloc[query].assign(ring=number[ring])
+
+    return visit
+
+
 def _search(pivots: np.ndarray, k: int, kind: str):
     def search(queries: pd.DataFrame, annuli: pd.DataFrame) -> pd.DataFrame:
         width = pivots.shape[1]
         asked = np.frombuffer(b"".join(queries["vector"]), kind).reshape(-1, width).astype(float)
         own = queries["id"].to_numpy(np.int64)
-        none = np.iinfo(np.int64).min + 1  # can be negated
-        scores, hits = np.full((len(own), k), none), np.full((len(own), k), np.iinfo(np.int64).max)
-        squares = (asked**2).sum(axis=1)
-        away = np.sqrt(np.maximum(squares[:, None] + (pivots**2).sum(axis=1) - 2 * asked @ pivots.T, 0))[:, annuli["pivot"]]
-        gap = np.maximum(np.maximum(away - annuli["far"].to_numpy(), annuli["near"].to_numpy() - away), 0)
-        # From |q - x| >= gap: 2 q.x <= |q|^2 + |x|^2 - gap^2. The rest is for rounding.
-        bound = (squares[:, None] + annuli["longest"].to_numpy() ** 2 - gap**2) / 2
-        bound += 1 + 1e-9 * (squares[:, None] + gap**2)
+        scores, hits = np.full((len(own), k), NO_SCORE), np.full((len(own), k), np.iinfo(np.int64).max)
+        bound = _bounds(asked, pivots, annuli)
         for at in np.argsort(-bound.max(axis=0), kind="stable"):
             open_ = np.flatnonzero(bound[:, at] >= scores[:, -1])
             if not len(open_):
@@ -104,7 +133,7 @@ def _search(pivots: np.ndarray, k: int, kind: str):
             ids = np.frombuffer(annuli["ids"].iloc[at], "<i8")
             matrix = np.frombuffer(annuli["matrix"].iloc[at], kind).reshape(len(ids), width)
             found = _products(asked[open_], matrix.astype(float))
-            found[own[open_][:, None] == ids] = none
+            found[own[open_][:, None] == ids] = NO_SCORE
             # Ids rise along a row, so a score and its place rank without ties.
             if len(ids) > k:
                 place = np.argpartition(-found, k - 1, axis=1)[:, :k]
@@ -119,7 +148,7 @@ def _search(pivots: np.ndarray, k: int, kind: str):
             best = np.lexsort((all_hits, -all_scores), axis=1)[:, :k]
             scores[open_] = np.take_along_axis(all_scores, best, axis=1)
             hits[open_] = np.take_along_axis(all_hits, best, axis=1)
-        there = scores > none
+        there = scores > NO_SCORE
         return pd.DataFrame(
             {"query_id": np.repeat(own, there.sum(axis=1)), "vec_id": hits[there], "score": scores[there]}
         )
@@ -127,13 +156,23 @@ def _search(pivots: np.ndarray, k: int, kind: str):
     return search
 
 
+def _meet(visits: DataFrame, annuli: DataFrame, search) -> DataFrame:
+    """The best hits of each query in each ring that it visits, with at most about ``QUERIES`` queries in a group."""
+    groups = visits.groupBy("ring").agg(F.ceil(F.count(F.lit(1)) / QUERIES).alias("groups"))
+    # A row for each ring, whose number is bounded.
+    groups = F.broadcast(cut_lineage(groups))
+    asked = visits.join(groups, "ring").withColumn("part", F.pmod(F.xxhash64("id"), "groups")).drop("groups")
+    met = annuli.join(groups, "ring").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
+    sides = asked.groupBy("ring", "part").cogroup(met.drop("groups").groupBy("ring", "part"))
+    return sides.applyInPandas(search, "query_id long, vec_id long, score long")
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank from 1, vec_id, score): for each row where ``is_query`` holds, the ``k`` best other ids."""
     session = vectors.sparkSession
     own = vectors.where(usable(vector) & F.col(vec_id).isNotNull()).select(
         F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks")
     )
-    result = "query_id long, vec_id long, score long"
     size = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
     width, largest = own.agg(F.max(F.size("vector")), F.max(size)).first()
     if width is None:
@@ -155,17 +194,22 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, vec_id: str = "ve
     keyed = "id long, vector binary, pivot int, distance double"
     order = ["pivot", "distance", "id"]
     annuli = own.select("id", "vector").mapInPandas(key, keyed).repartitionByRange(*order).sortWithinPartitions(*order)
-    annuli = annuli.mapInPandas(_annuli(kind), "pivot int, near double, far double, longest double, ids binary, matrix binary")
-    annuli = cut_lineage(annuli.withColumn("slice", F.pmod(F.xxhash64("ids"), F.lit(1 << 30))))
-    slices = max(1, annuli.count() // GROUP)
-    annuli = annuli.withColumn("slice", F.pmod("slice", F.lit(slices)).cast("int"))
-
-    queries = own.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
-    groups = max(1, -(-queries.count() // QUERIES))
-    queries = queries.mapInPandas(key, keyed).select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("part"))
-    queries = queries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    annuli = annuli.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    met = queries.groupBy("part", "slice").cogroup(annuli.groupBy("part", "slice")).applyInPandas(_search(pivots, k, kind), result)
+    annuli = annuli.mapInPandas(_annuli(kind, k), "pivot int, near double, far double, longest double, ids binary, matrix binary")
+    annuli = cut_lineage(annuli.withColumn("place", F.monotonically_increasing_id()))
+    together = -(-annuli.count() // RINGS)
+    annuli = annuli.withColumn("ring", F.expr(f"place div {together}") * PIVOTS + F.col("pivot")).drop("place")
+    extent = [F.min("near").alias("near"), F.max("far").alias("far"), F.max("longest").alias("longest")]
+    rings = annuli.groupBy("ring", "pivot").agg(*extent).toPandas()
+
+    queries = own.where("asks").groupBy("id").agg(F.min("vector").alias("vector")).mapInPandas(key, keyed)
+    visit = "id long, vector binary, ring long"
+    search = _search(pivots, k, kind)
+    nearest = cut_lineage(queries.mapInPandas(_visits(pivots, kind, rings, True), visit))
+    found = cut_lineage(_meet(nearest, annuli, search))
+    full = found.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n")).where(F.col("n") == k)
+    waiting = nearest.join(full, "id", "left").select("id", "vector", "ring", F.coalesce("least", F.lit(NO_SCORE)).alias("least"))
+    others = waiting.mapInPandas(_visits(pivots, kind, rings, False), visit)
+    met = found.union(_meet(others, annuli, search))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -256,11 +256,11 @@ def test_large_components(spark):
     assert tuple(best) == (5, 1, 0, 2**63 - 1)
 
 
-@pytest.mark.parametrize("scale", [1.0, 1e5, 1e6])
-def test_best_vectors(spark, monkeypatch, scale):
+@pytest.mark.parametrize("scale, rings", [(1.0, 5), (1e5, 1000), (1e6, 1000)])
+def test_best_vectors(spark, monkeypatch, scale, rings):
     monkeypatch.setattr(vectors, "ANNULUS", 7)
     monkeypatch.setattr(vectors, "QUERIES", 3)
-    monkeypatch.setattr(vectors, "GROUP", 4)
+    monkeypatch.setattr(vectors, "RINGS", rings)
     draw = np.random.default_rng(2)
     rows = [(i, [float(x) for x in draw.normal(size=6) * scale]) for i in range(120)]
     rows += [(i, rows[30][1]) for i in range(120, 160)] + [(160, [1.0]), (170, [0.0] * 6)]
@@ -270,6 +270,23 @@ def test_best_vectors(spark, monkeypatch, scale):
     assert sorted(map(tuple, found)) == sorted(_plain_search(rows, 5))
 
 
+def test_queries_visit_few_rings(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "ANNULUS", 20)
+    visits, meet = [], vectors._meet
+    monkeypatch.setattr(vectors, "_meet", lambda asked, annuli, search: visits.append((asked.count(), annuli.count())) or meet(asked, annuli, search))
+    draw = np.random.default_rng(5)
+    middles = draw.normal(size=(20, 8))
+    middles /= np.linalg.norm(middles, axis=1)[:, None]
+    rows = [(i, [float(x) for x in middles[i % 20] + draw.normal(size=8) * 0.01]) for i in range(1000)]
+    # One vector that a third of all rows repeat.
+    rows += [(i, rows[7][1]) for i in range(1000, 1500)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vectors.top_products(frame, F.col("vec_id") % 10 == 0, 5).collect()
+    assert sorted(map(tuple, found)) == sorted(_plain_search(rows, 5))
+    (first, rings), (others, _) = visits
+    assert first == 150 and first + others < 150 * rings / 4
+
+
 def test_few_or_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in vectors.top_products(frame, F.col("vec_id") == 0, 5).collect()] == [(0, 1, 1, 131072)]
