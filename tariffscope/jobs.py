@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tariffscope.config import cut_lineage
 from tariffscope.operators import listings, quality, valuation
-from tariffscope.operators.revisions import revision_winners
+from tariffscope.operators.revisions import declaration_states, revision_winners
 from tariffscope.operators.silver import silver_declarations, silver_prices
 from tariffscope.schemas import BRONZE_DECLARATIONS, DEFAULT_CARDS_PER_CATEGORY, DEFAULT_SHOP_BASE, PRICE_COLUMNS
 from tariffscope.sources import csv as csv_source
@@ -286,6 +286,23 @@ def pages_to_prices(
     return records, counts
 
 
+def pages_to_gold(
+    pages: DataFrame, categories: DataFrame, silver_decl: DataFrame, product_map: DataFrame, fx_rates: DataFrame, root: str
+) -> DataFrame:
+    """Carry stored pages through every layer and value the declarations against their prices.
+
+    Pages without any price record raise before anything is written. Returns
+    the reference price and the verdicts of each category.
+    """
+    spark, csv = pages.sparkSession, dataset_path(root, "landing", "price_csv")
+    pages_to_prices(pages, categories, csv)
+    landed = csv_source.read_price_csv(spark, current_version(spark, csv))
+    silver_px = write_silver_prices(publish(landed, dataset_path(root, "bronze", "prices")), root)
+    _, _, fact = silver_to_gold(silver_decl, silver_px, product_map, fx_rates, root)
+    references = read_dataset(spark, dataset_path(root, "gold", "reference_prices"))
+    return valuation.valuation_by_category(fact, references, categories)
+
+
 # ------------------------------------------------------------- incremental
 
 def incremental_silver(bronze: DataFrame, path: str) -> DataFrame:
@@ -308,6 +325,20 @@ def incremental_silver(bronze: DataFrame, path: str) -> DataFrame:
     return read_batches(spark, path)
 
 
+def declaration_history(bronze: DataFrame, revisions: DataFrame, path: str) -> DataFrame:
+    """Every state of every declaration, with the time it was valid.
+
+    New declarations and revisions are added to those of earlier runs. The
+    history follows from all of them, so loading some again changes nothing,
+    and a run that stopped halfway is simply run again.
+    """
+    silver, changes = incremental_silver(bronze, f"{path}/extracted"), f"{path}/changes"
+    moments = ("id", "extracted_at")
+    keyed.merge(revisions, changes, keys=moments)
+    states = declaration_states(silver, keyed.read_revisions(bronze.sparkSession, changes, moments))
+    return publish(states, f"{path}/states")
+
+
 # ------------------------------------------------------------ versioned Silver
 
 def load_revisions_by_month(

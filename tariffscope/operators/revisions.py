@@ -11,7 +11,7 @@ order or batching of the feed gives the same winner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffscope.config import cut_lineage
@@ -31,18 +31,18 @@ def revision_order_key() -> F.Column:
     )
 
 
-def revision_winners(revisions: DataFrame, as_of=None) -> DataFrame:
-    """One row per revised id: the winning revision, typed as Silver.
+def revision_winners(revisions: DataFrame, as_of=None, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """One row per revised id, or per other ``keys``: the winning revision, typed as Silver.
 
-    Columns: the ten Silver columns, ``op`` and ``_rev`` (the winner's
-    ordering key, kept so later batches can be compared with it).
+    Columns: the keys, the nine business columns, ``op`` and ``_rev`` (the
+    winner's ordering key, kept so later batches can be compared with it).
     """
     typed = silver_declarations(revisions)
     if as_of is not None:
         typed = typed.where(F.col("extracted_at") <= F.lit(as_of).cast("timestamp"))
-    best = typed.groupBy("id").agg(F.max(revision_order_key()).alias(REVISION_KEY))
+    best = typed.groupBy(*keys).agg(F.max(revision_order_key()).alias(REVISION_KEY))
     return best.select(
-        "id",
+        *keys,
         *[F.col(f"{REVISION_KEY}.{c}").alias(c) for c in DECLARATION_BUSINESS_COLUMNS],
         F.col(f"{REVISION_KEY}.op").alias("op"),
         REVISION_KEY,
@@ -69,6 +69,24 @@ def declarations_asof_snapshot(silver: DataFrame, revisions: DataFrame, as_of) -
     return apply_revisions(silver, revision_winners(revisions, as_of))
 
 
+def declaration_states(silver: DataFrame, counted: DataFrame) -> DataFrame:
+    """Every state that each declaration has had, from ``valid_from`` up to but without ``valid_to``.
+
+    ``counted`` holds one revision per id and moment. A state as first extracted
+    has no ``valid_from``, one that is still valid no ``valid_to``. A revision
+    that leaves all business columns as they were starts no state.
+    """
+    state = F.struct(*DECLARATION_BUSINESS_COLUMNS)
+    first = silver.select("id", F.lit(None).cast("timestamp").alias("valid_from"), state.alias("state"))
+    later = counted.select("id", F.col("extracted_at").alias("valid_from"), F.when(F.col("op") != "D", state).alias("state"))
+    in_time = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())
+    # A deleted declaration has the state NULL, as has one before its first revision.
+    events = first.unionByName(later).withColumn("before", F.lag("state").over(in_time))
+    changes = events.where(~F.col("state").eqNullSafe(F.col("before")))
+    ended = changes.withColumn("valid_to", F.lead("valid_from").over(in_time))
+    return ended.where(F.col("state").isNotNull()).select("id", "valid_from", "valid_to", "state.*")
+
+
 def revision_lag_profile(revisions: DataFrame, silver: DataFrame) -> DataFrame:
     """Per extraction month (UTC) and op: revisions, known ids and median filing lag.
 

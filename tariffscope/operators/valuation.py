@@ -154,7 +154,7 @@ def value_declarations(
 
 # --------------------------------------------------------------------- marts
 
-def _verdict_counts() -> list[F.Column]:
+def verdict_counts() -> list[F.Column]:
     v = F.col("verdict")
     return [
         F.count_if(v == "MINORE").alias("minore"),
@@ -166,7 +166,7 @@ def _verdict_counts() -> list[F.Column]:
 
 def risk_by_hs_code(valuation: DataFrame) -> DataFrame:
     """Per declared code: declarations, verdict counts and the MINORE share of valued ones."""
-    out = valuation.groupBy("CODE_NGP_INITIAL").agg(F.count(F.lit(1)).alias("declarations"), *_verdict_counts())
+    out = valuation.groupBy("CODE_NGP_INITIAL").agg(F.count(F.lit(1)).alias("declarations"), *verdict_counts())
     valued = F.col("minore") + F.col("normal") + F.col("majore")
     return out.withColumn("minore_share", F.when(valued > 0, F.col("minore") / valued))
 
@@ -181,10 +181,19 @@ def daily_kpis(valuation: DataFrame) -> DataFrame:
         F.sum(declared).alias("declared_mad"),
         F.sum(assessed).alias("assessed_mad"),
         F.count_if(rate.isNull()).alias("unconverted"),
-        *_verdict_counts(),
+        *verdict_counts(),
     )
 
 
+def valuation_by_category(valuation: DataFrame, references: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per known category: its listings and reference price, and the verdicts on its declarations."""
+    verdicts = valuation.groupBy("categorie").agg(F.count(F.lit(1)).alias("declarations"), *verdict_counts())
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    out = categories.select("categorie").join(references, "categorie", "left").join(verdicts, "categorie", "left")
+    counts = [count(c) for c in verdicts.columns[1:]]
+    return out.select("categorie", count("listings"), "prix_reference", *counts)
+
+
 def verdict_vs_revaluation(valuation: DataFrame) -> DataFrame:
     """Back-test: valuation verdicts against what inspectors did to the value."""
     v = F.coalesce(F.col("verdict"), F.lit("NONE")).alias("verdict")

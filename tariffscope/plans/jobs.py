@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tariffscope import jobs
 from tariffscope.config import lake_root
-from tariffscope.operators import conform, quality, schema_tests, valuation
+from tariffscope.operators import conform, features, quality, schema_tests, valuation
 from tariffscope.plans import inputs
 from tariffscope.plans.valuation import valuation_rows
 from tariffscope.sources.lake import dataset_path, publish
@@ -102,6 +102,23 @@ def pages_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
+def pages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market as the stored pages show it. Its layers are kept apart from those of the scraped price table."""
+    return jobs.pages_to_gold(
+        read_table(spark, data_dir, "listing_pages"),
+        read_table(spark, data_dir, "categories"),
+        inputs.declarations(spark, data_dir),
+        read_table(spark, data_dir, "product_map"),
+        read_table(spark, data_dir, "fx_rates"),
+        f"{_root(spark, data_dir)}/from_pages",
+    )
+
+
+def declaration_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    known = features.declaration_features(inputs.declarations(spark, data_dir), read_table(spark, data_dir, "fx_rates"))
+    return publish(known, dataset_path(_root(spark, data_dir), "gold", "declaration_features"))
+
+
 def declarations_sql_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the declarations SQL table in the session catalog.
 

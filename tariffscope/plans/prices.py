@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tariffscope.operators import asof
 from tariffscope.operators import prices as px
-from tariffscope.operators.asof import asof_valuation as _asof_valuation
 from tariffscope.plans import inputs
 
 
@@ -42,7 +42,7 @@ def rolling_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _asof_valuation(
+    return asof.asof_valuation(
         inputs.declarations(spark, data_dir),
         inputs.prices(spark, data_dir),
         inputs.table(spark, data_dir, "product_map"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tariffscope.config import lake_root
 from tariffscope.operators import revisions as rev
 from tariffscope.plans import inputs
+from tariffscope.jobs import declaration_history as load_history
 from tariffscope.jobs import incremental_silver, load_revisions_by_month
 from tariffscope.sources import keyed
 from tariffscope.sources.lake import dataset_path
@@ -39,6 +40,15 @@ def lake_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def declaration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of every declaration, extended by the revisions that it lacks."""
+    return load_history(
+        inputs.table(spark, data_dir, "declarations"),
+        inputs.table(spark, data_dir, "declaration_revisions"),
+        dataset_path(lake_root(spark, data_dir), "silver", "declaration_history"),
+    )
+
+
 def declarations_asof_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_SNAPSHOT_AT) -> DataFrame:
     return rev.declarations_asof_snapshot(
         inputs.declarations(spark, data_dir), inputs.table(spark, data_dir, "declaration_revisions"), as_of

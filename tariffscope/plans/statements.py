@@ -633,6 +633,98 @@ SELECT PAYS, family, declarations, valued,
   CASE WHEN valued > 0 THEN majore / valued END AS majore_share
 FROM g"""
 
+INVOICE_RECONCILIATION = _with(SILVER_DECLARATIONS_CTE) + """,
+lines AS (
+  SELECT declaration_id, try_cast(try_cast(montant AS VARCHAR) AS DECIMAL(12,2)) AS amount
+  FROM declaration_items WHERE declaration_id IS NOT NULL
+),
+invoices AS (
+  SELECT declaration_id, count(*) AS items, sum(amount) AS invoice_total, bool_or(amount IS NULL) AS untyped
+  FROM lines GROUP BY 1
+)
+SELECT i.declaration_id, i.items, i.invoice_total, d.VALEUR_INITIALE AS declared, i.invoice_total - d.VALEUR_INITIALE AS gap,
+  CASE WHEN d.id IS NULL THEN 'unknown_declaration' WHEN untyped OR d.VALEUR_INITIALE IS NULL THEN 'incomplete'
+    WHEN i.invoice_total = d.VALEUR_INITIALE THEN 'equal' WHEN i.invoice_total > d.VALEUR_INITIALE THEN 'above'
+    ELSE 'below' END AS status
+FROM invoices i LEFT JOIN sd d ON d.id = i.declaration_id"""
+
+# Every article is compared with every product.
+_WORDS = r"list_sort(list_distinct(regexp_extract_all(strip_accents(lower({text})), '[\p{L}\p{Nd}]+')))"
+ITEM_MATCHES_CTE = f"""
+products AS (
+  SELECT {_WORDS.replace('{text}', 'modele')} AS words, median(prix::DOUBLE) AS prix_reference, count(*) AS listings
+  FROM sp WHERE prix > 0 AND modele IS NOT NULL GROUP BY 1 HAVING len(words) > 0
+),
+texts AS (SELECT DISTINCT {_WORDS.replace('{text}', 'designation')} AS words FROM declaration_items),
+compared AS (
+  SELECT t.words, array_to_string(p.words, ' ') AS product, prix_reference, listings,
+    len(list_intersect(t.words, p.words)) AS common, common / (len(t.words) + len(p.words) - common) AS match_score
+  FROM texts t, products p
+),
+nearest AS (
+  SELECT * FROM compared WHERE match_score >= 0.6
+  QUALIFY row_number() OVER (PARTITION BY words ORDER BY match_score DESC, product) = 1
+),
+item_matches AS (
+  SELECT i.*, n.product, n.match_score, n.prix_reference, n.listings
+  FROM declaration_items i LEFT JOIN nearest n ON n.words = {_WORDS.replace('{text}', 'i.designation')}
+)"""
+
+ITEM_MATCHES = _with(SILVER_PRICES_CTE, ITEM_MATCHES_CTE) + """
+SELECT item_id, product, match_score, prix_reference, listings FROM item_matches"""
+
+INVOICE_VALUATION = _with(SILVER_DECLARATIONS_CTE, SILVER_PRICES_CTE, ITEM_MATCHES_CTE) + """,
+lines AS (
+  SELECT m.declaration_id, m.montant * fx.rate AS declared, m.quantite * m.prix_reference AS market,
+    m.product IS NOT NULL AND fx.rate IS NOT NULL AND isfinite(m.quantite) AND m.quantite > 0
+      AND isfinite(m.montant) AND m.montant > 0 AS valued
+  FROM item_matches m JOIN sd ON sd.id = m.declaration_id LEFT JOIN fx_rates fx ON fx.DEVISE = sd.DEVISE
+),
+sums AS (
+  SELECT declaration_id, count(*) AS items, count(*) FILTER (WHERE valued) AS valued,
+    sum(declared) FILTER (WHERE valued) AS declared_mad, sum(market) FILTER (WHERE valued) AS market_mad
+  FROM lines GROUP BY 1
+)
+SELECT *, declared_mad / market_mad AS ratio,
+  CASE WHEN ratio < 0.8 THEN 'MINORE' WHEN ratio > 1.2 THEN 'MAJORE' WHEN ratio IS NOT NULL THEN 'NORMAL' END AS verdict
+FROM sums"""
+
+_UNIT_VALUES = """
+uv AS (
+  SELECT sd.*, VALEUR > VALEUR_INITIALE AS up,
+    CASE WHEN VALEUR_INITIALE > 0 AND POIDS_INITIAL > 0
+         THEN VALEUR_INITIALE::DOUBLE * fx.rate / POIDS_INITIAL::DOUBLE END AS unit_value,
+    CASE WHEN VALEUR > 0 AND POIDS > 0 THEN VALEUR::DOUBLE * fx.rate / POIDS::DOUBLE END AS assessed
+  FROM sd LEFT JOIN fx_rates fx ON fx.DEVISE = sd.DEVISE
+)"""
+
+DECLARATION_FEATURES = _with(SILVER_DECLARATIONS_CTE, _UNIT_VALUES) + """,
+found AS (
+  SELECT id, unit_value, up, DATE_DEPOT, DATE_DEPOT IS NOT NULL AND CODE_NGP_INITIAL IS NOT NULL AS coded, PAYS IS NOT NULL AS routed,
+    count(*) OVER code AS cn, avg(up::INTEGER) OVER code AS cs, avg(unit_value) OVER code AS cu,
+    count(*) OVER route AS rn, avg(up::INTEGER) OVER route AS rs, max(DATE_DEPOT) OVER route AS latest
+  FROM uv WINDOW
+    code AS (PARTITION BY CODE_NGP_INITIAL ORDER BY DATE_DEPOT RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+    route AS (PARTITION BY CODE_NGP_INITIAL, PAYS ORDER BY DATE_DEPOT RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT id, unit_value, CASE WHEN coded THEN cn ELSE 0 END AS code_count, CASE WHEN coded THEN cs END AS code_up_share,
+  CASE WHEN coded THEN cu END AS code_unit_value, CASE WHEN coded AND routed THEN rn ELSE 0 END AS route_count,
+  CASE WHEN coded AND routed THEN rs END AS route_up_share, CASE WHEN coded AND routed THEN DATE_DEPOT - latest END AS route_days,
+  up AS revalued_up
+FROM found"""
+
+COMPARABLE_VALUATION = _with(SILVER_DECLARATIONS_CTE, _UNIT_VALUES) + """,
+found AS (
+  SELECT a.id, count(*) AS n, median(b.assessed) AS median
+  FROM uv a JOIN uv b ON b.CODE_NGP = a.CODE_NGP_INITIAL AND b.PAYS = a.PAYS AND b.assessed IS NOT NULL
+    AND b.DATE_DEPOT BETWEEN a.DATE_DEPOT - INTERVAL 90 DAY AND a.DATE_DEPOT - INTERVAL 1 DAY
+  GROUP BY 1
+)
+SELECT uv.id, unit_value, coalesce(n, 0) AS comparables, CASE WHEN n >= 5 THEN median END AS reference_value,
+  unit_value / CASE WHEN n >= 5 THEN median END AS ratio,
+  CASE WHEN ratio < 0.8 THEN 'MINORE' WHEN ratio > 1.2 THEN 'MAJORE' WHEN ratio IS NOT NULL THEN 'NORMAL' END AS verdict
+FROM uv LEFT JOIN found USING (id)"""
+
 
 STATEMENTS = {
     "silver_declarations": SILVER_DECLARATIONS,
@@ -696,4 +788,9 @@ STATEMENTS = {
     "lake_refresh": LAKE_REFRESH,
     "reference_price_drift": REFERENCE_PRICE_DRIFT,
     "partner_family_valuation": PARTNER_FAMILY_VALUATION,
+    "invoice_reconciliation": INVOICE_RECONCILIATION,
+    "item_matches": ITEM_MATCHES,
+    "invoice_valuation": INVOICE_VALUATION,
+    "declaration_features": DECLARATION_FEATURES,
+    "comparable_valuation": COMPARABLE_VALUATION,
 }

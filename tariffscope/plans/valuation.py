@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tariffscope.operators import asof
 from tariffscope.operators import valuation as val
 from tariffscope.plans import inputs
 
@@ -77,3 +78,7 @@ def partner_family_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undervaluation_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.undervaluation_recovery(valuation_rows(spark, data_dir))
+
+
+def comparable_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return asof.comparable_valuation(inputs.declarations(spark, data_dir), inputs.table(spark, data_dir, "fx_rates"))

@@ -84,23 +84,29 @@ def clean_up(spark: SparkSession, path: str, keep: int = KEPT_VERSIONS) -> None:
     remove_own(spark, [f"{path}/versions/{number:08d}.json" for number in numbers[:-keep]])
 
 
-def _newest_revisions(stored: DataFrame) -> DataFrame:
-    return stored.groupBy("id").agg(F.max(REVISION_KEY).alias(REVISION_KEY))
+def _newest_revisions(stored: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    return stored.groupBy(*keys).agg(F.max(REVISION_KEY).alias(REVISION_KEY))
 
 
-def merge(revisions: DataFrame, path: str, label: str | None = None) -> DataFrame:
-    """Append the revisions that are newer than the stored ones of their ids; return their number per op."""
+def merge(revisions: DataFrame, path: str, label: str | None = None, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Append the revisions that win over the stored ones of their ids, or other ``keys``; return their number per op."""
     spark = revisions.sparkSession
-    winners = revision_winners(revisions).select("id", REVISION_KEY)
+    winners = revision_winners(revisions, keys=keys).select(*keys, REVISION_KEY)
     stored = _rows(spark, path, read_version(spark, path)["batches"])
     if stored is not None:
-        before = _newest_revisions(stored).select(F.col("id").alias("__id"), F.col(REVISION_KEY).alias("__before"))
+        before = _newest_revisions(stored, keys).withColumnRenamed(REVISION_KEY, "__before")
         newer = F.col("__before").isNull() | (F.col(REVISION_KEY) > F.col("__before"))
-        winners = winners.join(before, F.col("id") == F.col("__id"), "left").where(newer).select("id", REVISION_KEY)
-    applied = spark.read.schema(winners.schema).parquet(_append(winners, path, _newest_revisions, label))
+        winners = winners.join(before, list(keys), "left").where(newer).select(*keys, REVISION_KEY)
+    applied = spark.read.schema(winners.schema).parquet(_append(winners, path, lambda rows: _newest_revisions(rows, keys), label))
     return applied.groupBy(F.col(f"{REVISION_KEY}.op").alias("op")).agg(F.count(F.lit(1)).alias("applied"))
 
 
+def read_revisions(spark: SparkSession, path: str, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """The stored revisions that count, one for each id or other ``keys``, with typed columns."""
+    newest = _newest_revisions(_rows(spark, path, read_version(spark, path)["batches"]), keys)
+    return newest.select(*keys, *[F.col(f"{REVISION_KEY}.{c}").alias(c) for c in (*DECLARATION_BUSINESS_COLUMNS, "op")])
+
+
 def read_current(silver: DataFrame, path: str, version: int | None = None) -> DataFrame:
     """Silver declarations with the revisions of a version at ``path`` applied, by default the newest."""
     stored = _rows(silver.sparkSession, path, read_version(silver.sparkSession, path, version)["batches"])

@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -107,6 +108,10 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/{versions[-1]}" if versions else None
 
 
+def _new_version(path: str) -> str:
+    return f"{path.rstrip('/')}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+
+
 def write_dataset(
     df: DataFrame,
     path: str,
@@ -122,7 +127,7 @@ def write_dataset(
     folder made by this call is removed and the previous version stays current.
     """
     spark = df.sparkSession
-    version = f"{path.rstrip('/')}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+    version = _new_version(path)
     writer = df.write.mode("errorifexists").format(file_format).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -161,6 +166,22 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     return df.sparkSession.read.parquet(version)
 
 
+def publish_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
+    """Save a trained pipeline as the new version at ``path``, which counts once it is complete."""
+    version = _new_version(path)
+    model.save(version)
+    touch(spark, f"{version}/{SUCCESS_MARKER}")
+    return version
+
+
+def read_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The newest complete model at ``path``."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete version of model {path}")
+    return PipelineModel.load(version)
+
+
 # ------------------------------------------------------------ append-only sets
 
 def append_batch(df: DataFrame, path: str) -> str:

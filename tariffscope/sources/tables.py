@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 INPUT_TABLES = (
     "declarations",
     "declaration_revisions",
+    "declaration_items",
     "price_listings",
     "listing_pages",
     "hs_codes",

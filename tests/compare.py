@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "declarations",
     "declaration_revisions",
+    "declaration_items",
     "price_listings",
     "listing_pages",
     "hs_codes",

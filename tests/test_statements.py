@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from tariffscope.plans import declarations, jobs, models, prices, revisions, trends, valuation
+from tariffscope.plans import declarations, invoices, jobs, models, prices, revisions, trends, valuation
 from tariffscope.plans.statements import STATEMENTS
 from tariffscope.streaming import jobs as streams
 from tests.compare import mismatches
@@ -77,6 +77,11 @@ QUERIES = {
     "gold_marts": jobs.gold_marts,
     "reference_price_drift": prices.reference_price_drift,
     "partner_family_valuation": valuation.partner_family_valuation,
+    "invoice_reconciliation": invoices.invoice_reconciliation,
+    "item_matches": invoices.item_matches,
+    "invoice_valuation": invoices.invoice_valuation,
+    "declaration_features": jobs.declaration_features,
+    "comparable_valuation": valuation.comparable_valuation,
 }
 
 # Queries whose inputs are first built as stand-in sources are compared in the
