@@ -19,6 +19,7 @@ from tariffscope.operators.stats import weighted_median
 from tariffscope.operators.valuation import DEFAULT_HIGH, DEFAULT_LOW, verdict, with_rate
 
 MIN_SCORE = 0.6
+COMPARING_TASKS = 64
 
 
 @F.pandas_udf(T.StringType())
@@ -34,18 +35,18 @@ def distinct_words(text: Column | str) -> Column:
 
 
 def _telling_words(texts: DataFrame, frequency: DataFrame, min_score: float) -> DataFrame:
-    """(text, size, word) with the rarest words of each text.
+    """(text, words, word) with the rarest words of each text, one a row.
 
     Two texts of which neither has one of its rarest words in common differ in
     too many words to reach ``min_score``.
     """
     words = texts.select("text", F.explode(F.split("text", " ")).alias("word")).join(frequency, "word", "left")
     by_rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")))
-    sized = words.groupBy("text").agg(by_rarity.alias("words")).withColumn("size", F.size("words"))
+    listed = words.groupBy("text").agg(by_rarity.alias("rarest")).select("text", F.col("rarest.word").alias("words"))
     # The small amount keeps products such as 0.6 * 35 from being rounded up to the next integer.
-    shared = F.ceil(F.col("size") * min_score - 1e-9).cast("int")
-    telling = F.slice("words", F.lit(1), F.col("size") - shared + 1)
-    return sized.select("text", "size", F.explode(telling).alias("w")).select("text", "size", "w.word")
+    shared = F.ceil(F.size("words") * min_score - 1e-9).cast("int")
+    telling = F.slice("words", F.lit(1), F.size("words") - shared + 1)
+    return listed.select("text", "words", F.explode(telling).alias("word"))
 
 
 def most_similar(texts: DataFrame, products: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -57,12 +58,16 @@ def most_similar(texts: DataFrame, products: DataFrame, min_score: float = MIN_S
     """
     names = products.select(F.col("product").alias("text"))
     frequency = stored(names.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
-    own = _telling_words(texts, frequency, min_score)
-    others = _telling_words(names, frequency, min_score).select("word", F.col("text").alias("product"), F.col("size").alias("others"))
-    near_size = F.least("size", "others") >= F.greatest("size", "others") * min_score - 1e-9
+    # Comparing takes far longer than the size of these tables suggests.
+    own = _telling_words(texts, frequency, min_score).repartition(COMPARING_TASKS, "text")
+    others = stored(
+        _telling_words(names, frequency, min_score).select("word", F.col("text").alias("product"), F.col("words").alias("others"))
+    )
+    size, other_size = F.size("words"), F.size("others")
+    near_size = F.least(size, other_size) >= F.greatest(size, other_size) * min_score - 1e-9
     pairs = own.join(others, "word").where(near_size)
-    both = F.size(F.array_intersect(F.split("text", " "), F.split("product", " ")))
-    scored = pairs.withColumn("score", both / (F.col("size") + F.col("others") - both)).where(F.col("score") >= min_score)
+    both = F.size(F.array_intersect("words", "others"))
+    scored = pairs.select("text", "product", (both / (size + other_size - both)).alias("score")).where(F.col("score") >= min_score)
     best = scored.groupBy("text").agg(F.min(F.struct((-F.col("score")).alias("less"), "product")).alias("best"))
     return best.select("text", "best.product", (-F.col("best.less")).alias("match_score"))
 
