@@ -158,9 +158,11 @@ def components_within(matrix: np.ndarray, low: float, high: float, held: int) ->
         basis, _ = np.linalg.qr(projected)
         values, mix = np.linalg.eigh(basis.T @ matrix @ basis)
         basis = basis @ mix
-        inside = np.flatnonzero((values > low) & (values < high))[::-1]
-        misses = np.linalg.norm(matrix @ basis[:, inside] - basis[:, inside] * values[inside], axis=0)
-        if len(inside) == held and misses.max() <= 8 * width * _ROUNDING * np.linalg.norm(matrix):
+        misses = np.linalg.norm(matrix @ basis - basis * values, axis=0)
+        # What is left of the spare columns mixes components from outside, and such a mix can have a value inside.
+        exact = misses <= 8 * width * _ROUNDING * np.linalg.norm(matrix)
+        inside = np.flatnonzero((values > low) & (values < high) & exact)[::-1]
+        if len(inside) == held:
             return values[inside], basis[:, inside]
     raise ArithmeticError(f"{len(inside)} of {held} components found between {low} and {high}")
 

@@ -58,3 +58,14 @@ def test_vectors_of_odd_shapes(spark):
     model = whitening.fit_whitening(huge)
     assert [abs(r["whitened"][0]) for r in whitening.whiten(huge, model).collect()] == pytest.approx([1, 1])
     assert [r["deviation"] for r in whitening.whiten(huge, model).collect()] == [None, None]
+
+
+def test_components_from_outside_an_interval_do_not_count():
+    # Evenly spread values below a large one: what is left of the spare columns can take a value of any interval.
+    values = np.r_[1000.0, np.linspace(50, 70, 63)]
+    for seed in range(20):
+        turn, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(64, 64)))
+        matrix = turn * values @ turn.T
+        matrix = (matrix + matrix.T) / 2
+        found = [whitening.components_within(matrix, *cut)[0] for cut in whitening.intervals(matrix, 32, 1e-9)]
+        assert np.concatenate(found)[:32] == pytest.approx(np.sort(values)[::-1][:32])
