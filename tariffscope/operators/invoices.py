@@ -2,12 +2,16 @@
 
 Articles name goods in free text. An article and a product are similar if they
 share most of their words, whatever the case, accents, punctuation and order.
-Only distinct sets of words are compared, and only those that share one of
-their rarest words, which all similar ones do.
+Only distinct sets of words are compared. They are looked up by the words that
+they could have in common with a product, so the work grows with their number,
+not with the number of pairs. Only long ones for which that finds no good
+product are compared one by one.
 """
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +24,9 @@ from tariffscope.operators.valuation import DEFAULT_HIGH, DEFAULT_LOW, verdict,
 
 MIN_SCORE = 0.6
 COMPARING_TASKS = 64
+# Most words of a short text, which is looked up without any words that it can spare,
+# and of a long one, which is looked up without up to SPARE words. Longer ones must be equal.
+SHORT, LONG, SPARE = 10, 40, 2
 
 
 @F.pandas_udf(T.StringType())
@@ -34,19 +41,69 @@ def distinct_words(text: Column | str) -> Column:
     return F.array_sort(F.array_distinct(F.array_remove(F.split(plain, r"[^\p{L}\p{Nd}]+"), "")))
 
 
-def _telling_words(texts: DataFrame, frequency: DataFrame, min_score: float) -> DataFrame:
-    """(text, words, word) with the rarest words of each text, one a row.
+def _in_order(texts: DataFrame, frequency: DataFrame) -> DataFrame:
+    """(text, size, words): the number of a text's words, and those that some product has, the rarest first."""
+    words = texts.select("text", F.size(F.split("text", " ")).alias("size"), F.explode(F.split("text", " ")).alias("word"))
+    by_rarity = F.array_sort(F.collect_list(F.struct("n", "word")))
+    listed = words.join(frequency, "word").groupBy("text").agg(F.first("size").alias("size"), by_rarity.alias("rarest"))
+    return listed.select("text", "size", F.col("rarest.word").alias("words"))
 
-    Two texts of which neither has one of its rarest words in common differ in
-    too many words to reach ``min_score``.
-    """
-    words = texts.select("text", F.explode(F.split("text", " ")).alias("word")).join(frequency, "word", "left")
-    by_rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")))
-    listed = words.groupBy("text").agg(by_rarity.alias("rarest")).select("text", F.col("rarest.word").alias("words"))
+
+def _choices(words: Column, most: Column) -> Column:
+    """Every choice of up to ``most`` of the ``words``, in their order."""
+    none = F.array(F.array().cast("array<string>"))
+    longer = lambda chosen, w: F.transform(F.filter(chosen, lambda c: F.size(c) < most), lambda c: F.array_append(c, w))
+    return F.aggregate(words, none, lambda chosen, w: F.concat(chosen, longer(chosen, w)))
+
+
+def _shared(size: Column, min_score: float) -> Column:
+    """The fewest words that a text of ``size`` words has in common with a similar one."""
     # The small amount keeps products such as 0.6 * 35 from being rounded up to the next integer.
-    shared = F.ceil(F.size("words") * min_score - 1e-9).cast("int")
-    telling = F.slice("words", F.lit(1), F.size("words") - shared + 1)
-    return listed.select("text", "words", F.explode(telling).alias("word"))
+    return F.ceil(size * min_score - 1e-9).cast("int")
+
+
+def _scores(pairs: DataFrame, both: Column, min_score: float) -> DataFrame:
+    scored = pairs.select("text", "product", (both / (F.col("size") + F.col("other_size") - both)).alias("score"))
+    return scored.where(F.col("score") >= min_score)
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    best = scored.groupBy("text").agg(F.min(F.struct((-F.col("score")).alias("less"), "product")).alias("best"))
+    return best.select("text", "best.product", (-F.col("best.less")).alias("score"))
+
+
+def _looked_up(own: DataFrame, others: DataFrame, min_score: float) -> DataFrame:
+    """Scored pairs that differ in few words, found by the words in common.
+
+    Leaving out the words that only one of them has makes both texts equal. Of
+    the products that are equal then and have one size, all are as good, so
+    only the smallest is kept, and no text meets more than one for each size.
+    """
+    size = F.col("size")
+    spare = F.when(size <= SHORT, size - _shared(size, min_score)).when(size <= LONG, SPARE).otherwise(0)
+    left_out = _choices(F.col("words"), spare - size + F.size("words"))
+    common = F.explode(F.transform(left_out, lambda out: F.array_except("words", out))).alias("common")
+    reduced = lambda sets: sets.where(F.size("words") >= size - spare).select("text", "size", common).where(F.size("common") > 0)
+    kept = reduced(others).groupBy("common", size.alias("other_size")).agg(F.min("text").alias("product"))
+    return _scores(reduced(own).join(kept, "common"), F.size("common"), min_score)
+
+
+def _compared(own: DataFrame, others: DataFrame, min_score: float) -> DataFrame:
+    """Scored pairs with a text of more than ``SHORT`` words, compared one by one.
+
+    The first words that two similar texts have in common are among the rarest
+    of both, so only those with two such words in common are compared.
+    """
+    least = math.ceil((SHORT + 1) * min_score - 1e-9)
+    together = min(2, least)
+    shared = F.greatest(_shared(F.col("size"), min_score), F.lit(least))
+    rarest = F.slice("words", F.lit(1), F.greatest(F.size("words") - shared + together, F.lit(0)))
+    choice = F.explode(F.filter(_choices(rarest, F.lit(together)), lambda c: F.size(c) == together)).alias("choice")
+    chosen = lambda sets: sets.where(F.col("size") >= least).select("text", "size", "words", choice)
+    kept = chosen(others).withColumnsRenamed({"text": "product", "size": "other_size", "words": "others"})
+    longer, shorter = F.greatest("size", "other_size"), F.least("size", "other_size")
+    pairs = chosen(own).join(kept, "choice").where((longer > SHORT) & (shorter >= longer * min_score - 1e-9))
+    return _scores(pairs, F.size(F.array_intersect("words", "others")), min_score)
 
 
 def most_similar(texts: DataFrame, products: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -58,29 +115,34 @@ def most_similar(texts: DataFrame, products: DataFrame, min_score: float = MIN_S
     """
     names = products.select(F.col("product").alias("text"))
     frequency = stored(names.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
-    # Comparing takes far longer than the size of these tables suggests.
-    own = _telling_words(texts, frequency, min_score).repartition(COMPARING_TASKS, "text")
-    others = stored(
-        _telling_words(names, frequency, min_score).select("word", F.col("text").alias("product"), F.col("words").alias("others"))
+    # Texts with too few words of any product are out before anything is looked up.
+    known = _in_order(texts, frequency).where(F.size("words") >= _shared(F.col("size"), min_score))
+    # Looking up takes far longer than the size of these tables suggests.
+    own, others = (stored(sets.repartition(COMPARING_TASKS, "text")) for sets in (known, _in_order(names, frequency)))
+    found = stored(_best(_looked_up(own, others, min_score)))
+    # The best score of pairs that can't be looked up: one text is long, and more words than it may spare differ.
+    n = F.size("words")
+    open_score = F.greatest(*[n / F.greatest(F.lit(above + 1), n + spare + 1) for above, spare in ((SHORT, SPARE), (LONG, 0))])
+    unsettled = own.join(found.select("text", "score"), "text", "left").where(
+        (open_score >= min_score) & (F.coalesce("score", F.lit(0.0)) <= open_score)
     )
-    size, other_size = F.size("words"), F.size("others")
-    near_size = F.least(size, other_size) >= F.greatest(size, other_size) * min_score - 1e-9
-    pairs = own.join(others, "word").where(near_size)
-    both = F.size(F.array_intersect("words", "others"))
-    scored = pairs.select("text", "product", (both / (size + other_size - both)).alias("score")).where(F.col("score") >= min_score)
-    best = scored.groupBy("text").agg(F.min(F.struct((-F.col("score")).alias("less"), "product")).alias("best"))
-    return best.select("text", "best.product", (-F.col("best.less")).alias("match_score"))
+    compared = _compared(stored(unsettled.drop("score").repartition(COMPARING_TASKS, "text")), others, min_score)
+    return _best(found.union(compared.select(*found.columns))).withColumnRenamed("score", "match_score")
 
 
 def item_matches(items: DataFrame, silver_prices: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """One row per article with the market product that it names, its median price and number of listings."""
+    words = lambda text: F.array_join(distinct_words(text), " ")
     counts = silver_prices.where(F.col("prix") > 0).groupBy("modele", "prix").agg(F.count(F.lit(1)).alias("n"))
-    named = counts.select(F.array_join(distinct_words("modele"), " ").alias("product"), "prix", "n").where("product <> ''")
-    products = stored(weighted_median(named, ["product"], "prix", "n", "prix_reference").withColumnRenamed("n", "listings"))
-    described = items.select("item_id", F.array_join(distinct_words("designation"), " ").alias("text"))
-    texts = described.where("text <> ''").select("text").distinct()
-    found = stored(most_similar(texts, products, min_score).join(products, "product"))
-    return described.join(found, "text", "left").select("item_id", "product", "match_score", "prix_reference", "listings")
+    # Words are found once for each spelling, and stored, so that no filter on them runs on every row.
+    names = stored(counts.select("modele").distinct().select("modele", words("modele").alias("product"))).where("product <> ''")
+    products = stored(weighted_median(counts.join(names, "modele"), ["product"], "prix", "n", "prix_reference").withColumnRenamed("n", "listings"))
+    described = stored(items.select("designation").distinct().select("designation", words("designation").alias("text"))).where("text <> ''")
+    similar = most_similar(described.select("text").distinct(), products, min_score).join(products, "product")
+    found = stored(described.join(similar, "text").drop("text"))
+    return items.select("item_id", "designation").join(found, "designation", "left").select(
+        "item_id", "product", "match_score", "prix_reference", "listings"
+    )
 
 
 def invoice_valuation(

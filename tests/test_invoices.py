@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 
@@ -46,6 +47,34 @@ def test_similar_texts_equal_a_comparison_of_all_pairs(spark):
         assert {r["text"]: (r["product"], r["match_score"]) for r in found} == wanted and len(found) == len(wanted)
 
 
+def _sets(spark, texts):
+    rows = [(t, len(t.split()), t.split()) for t in texts]
+    return spark.createDataFrame(rows, "text string, size int, words array<string>")
+
+
+def test_long_texts_equal_a_comparison_of_all_pairs(spark):
+    dice = random.Random(7)
+    text = lambda words: " ".join(sorted(words))
+    products = [set(dice.sample([f"w{i}" for i in range(70)], n)) for n in [8, 10, 11, 12, 14, 25, 39, 42, 50] * 3]
+    # Made-up descriptions: products without some of their words, and with others.
+    changed = [set(dice.sample(sorted(p), max(len(p) - out, 1))) | {f"{dice.choice('wx')}{i}" for i in range(more)} for p in products for out, more in ((0, 0), (1, 0), (2, 2), (4, 0), (0, 5), (9, 1))]
+    wanted = {}
+    for words in changed:
+        less, product = min((-len(words & p) / len(words | p), text(p)) for p in products)
+        if -less >= 0.6:
+            wanted[text(words)] = (product, -less)
+    frames = [spark.createDataFrame(sorted({(text(w),) for w in sets}), f"{c} string") for sets, c in ((changed, "text"), (products, "product"))]
+    found = invoices.most_similar(*frames).collect()
+    assert {r["text"]: (r["product"], r["match_score"]) for r in found} == wanted and len(found) == len(wanted)
+
+
+def test_texts_meet_few_of_many_similar_products(spark):
+    products = _sets(spark, [" ".join(words) for words in itertools.combinations("abcdefghijkl", 5)])
+    # Each of the 792 products has 36 similar ones.
+    met = invoices._looked_up(_sets(spark, ["a b c d e", "h i j k l"]), products, 0.6)
+    assert met.count() <= 2 * 6
+
+
 def test_articles_with_odd_amounts_are_counted_but_not_valued(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, 2.0, 100.0), (2, nan, 5.0), (3, 1.0, inf), (4, 0.0, 5.0), (5, None, 5.0), (6, 1.0, 50.0)]
