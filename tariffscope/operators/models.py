@@ -7,9 +7,10 @@ with DataFrame expressions and lookups, never on the driver.
 from __future__ import annotations
 
 import math
+import uuid
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -27,10 +28,22 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffscope.config import cut_lineage, stored
+from tariffscope.config import cut_lineage, shared_dir, stored
 from tariffscope.functions.text import trim_spaces
 from tariffscope.operators.valuation import with_rate
 
+
+def fitted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """``pipeline`` trained on ``rows``, written and read back without the summary of its training.
+
+    The summary refers to the session, which can't be sent to executors once
+    any query of the session has been observed.
+    """
+    path = f"{shared_dir(rows.sparkSession)}/model-{uuid.uuid4().hex}"
+    pipeline.fit(rows).write().save(path)
+    return PipelineModel.load(path)
+
+
 # ----------------------------------------------------------- revaluation risk
 
 
@@ -108,7 +121,7 @@ def revaluation_risk_model(
     lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=0.001)
     learner = Pipeline(stages=[assembler, lr])
 
-    unseen = learner.fit(feats.where("fold > 0")).transform(feats.where("fold = 0"))
+    unseen = fitted(learner, feats.where("fold > 0")).transform(feats.where("fold = 0"))
     unseen = unseen.select("y", "share_CODE_f", vector_to_array("probability")[1].alias("learned"))
     up, rows = unseen.agg(F.coalesce(F.sum("y"), F.lit(0.0)), F.count("y")).first()
     if not 0 < up < rows:
@@ -118,7 +131,7 @@ def revaluation_risk_model(
     margin = 3 * math.sqrt((rows + 1) / (6 * up * (rows - up)))
     if area("learned") < area("share_CODE_f") + margin:
         return feats.where(is_test).select("id", "label", F.col("share_CODE_f").alias("score"))
-    scored = learner.fit(feats.where(~is_test)).transform(feats.where(is_test))
+    scored = fitted(learner, feats.where(~is_test)).transform(feats.where(is_test))
     return scored.select("id", "label", vector_to_array("probability")[1].alias("score"))
 
 
@@ -155,7 +168,7 @@ def listing_category_model(
             IndexToString(inputCol="prediction", outputCol="predicted", labels=label_ix.labels),
         ]
     )
-    model = pipeline.fit(train)
+    model = fitted(pipeline, train)
     return model.transform(test).select("url", "modele", "categorie", "predicted")
 
 

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import math
+import random
+from datetime import date, timedelta
 from decimal import Decimal
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tariffscope.operators import models, products, sketches, stats, trends
+from tariffscope.operators import models, prices, products, sketches, stats, trends
 from tariffscope.operators.silver import silver_declarations, silver_prices
 from tariffscope.operators.valuation import match_keys, priced, unit_values
 from tests.conftest import sf_dir
@@ -308,3 +314,12 @@ def test_url_components_on_a_long_chain(spark):
     got = {r["url"]: r["component"] for r in products.url_components(spark.createDataFrame(edges, "url string, key string")).collect()}
     assert {got[f"u{i:03d}"] for i in range(n + 1)} == {"u000"}
     assert got["z1"] == got["z2"] == "z1"
+
+
+def test_fitted_models_score_in_a_session_with_observed_queries(spark):
+    rows = spark.range(40).select((F.col("id") % 2).cast("double").alias("y"), F.col("id").cast("double").alias("v"))
+    seen = Observation()
+    rows.observe(seen, F.count("*").alias("n")).count()
+    assert seen.get["n"] == 40
+    stages = [VectorAssembler(inputCols=["v"], outputCol="x"), LogisticRegression(featuresCol="x", labelCol="y", maxIter=3)]
+    assert models.fitted(Pipeline(stages=stages), rows).transform(rows).where("prediction in (0, 1)").count() == 40
