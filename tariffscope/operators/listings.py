@@ -22,11 +22,12 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tariffscope.functions import cards as _cards_module
 from tariffscope.functions.cards import extract_cards
@@ -55,20 +56,25 @@ RAW_CARD_SCHEMA = T.StructType(
         T.StructField("price_text", T.StringType()),
     ]
 )
+PAGES_AT_ONCE = 32
 _RAW_FIELDS = ["href", "brand_attr", "name_attr", "name_text", "price_text"]
 
 
 def _extract_batches(batches):
-    for pdf in batches:
-        out = {name: [] for name in RAW_CARD_SCHEMA.fieldNames()}
-        for crawl_id, fetch_seq, html in zip(pdf["crawl_id"], pdf["fetch_seq"], pdf["html"]):
-            for pos, card in enumerate(extract_cards(html)):
-                out["crawl_id"].append(crawl_id)
-                out["fetch_seq"].append(fetch_seq)
-                out["card_pos"].append(pos)
-                for name in _RAW_FIELDS:
-                    out[name].append(card[name])
-        yield pd.DataFrame(out).astype({"crawl_id": "int64", "fetch_seq": "int32", "card_pos": "int32"})
+    """The cards of a few pages at a time: as Python objects they take far more memory than the pages of a batch."""
+    schema = to_arrow_schema(RAW_CARD_SCHEMA)
+    for batch in batches:
+        for start in range(0, len(batch), PAGES_AT_ONCE):
+            out = {name: [] for name in schema.names}
+            pages = batch.slice(start, PAGES_AT_ONCE)
+            for crawl_id, fetch_seq, html in zip(*(pages[name].to_pylist() for name in ("crawl_id", "fetch_seq", "html"))):
+                for pos, card in enumerate(extract_cards(html)):
+                    out["crawl_id"].append(crawl_id)
+                    out["fetch_seq"].append(fetch_seq)
+                    out["card_pos"].append(pos)
+                    for name in _RAW_FIELDS:
+                        out[name].append(card[name])
+            yield pa.RecordBatch.from_pydict(out, schema)
 
 
 def _ship_parser() -> None:
@@ -85,7 +91,7 @@ def raw_cards(pages: DataFrame) -> DataFrame:
     """
     _ship_parser()
     ok = pages.where(F.col("status") == 200).select("crawl_id", "fetch_seq", "html")
-    return ok.repartition("crawl_id", "fetch_seq").mapInPandas(_extract_batches, RAW_CARD_SCHEMA)
+    return ok.repartition("crawl_id", "fetch_seq").mapInArrow(_extract_batches, RAW_CARD_SCHEMA)
 
 
 def interpret_cards(cards: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFrame:

@@ -10,6 +10,7 @@ import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tariffscope.functions.cards import extract_cards
@@ -182,3 +183,11 @@ def test_product_cards_match_brute_force(spark):
                              card["price_text"], prix, cur, usable))
     got = [tuple(r) for r in listings.product_cards(pages).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_cards_of_a_large_batch_come_a_few_pages_at_a_time():
+    html = '<article class="prd"><a class="core" href="/p"></a></article>' * 3
+    batch = pa.RecordBatch.from_pydict({"crawl_id": list(range(1000)), "fetch_seq": [1] * 1000, "html": [html, None] * 500})
+    parts = list(listings._extract_batches(iter([batch])))
+    assert max(part.num_rows for part in parts) <= 3 * listings.PAGES_AT_ONCE
+    assert sum(part.num_rows for part in parts) == 1500
