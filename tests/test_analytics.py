@@ -323,3 +323,20 @@ def test_fitted_models_score_in_a_session_with_observed_queries(spark):
     assert seen.get["n"] == 40
     stages = [VectorAssembler(inputCols=["v"], outputCol="x"), LogisticRegression(featuresCol="x", labelCol="y", maxIter=3)]
     assert models.fitted(Pipeline(stages=stages), rows).transform(rows).where("prediction in (0, 1)").count() == 40
+
+
+@pytest.mark.parametrize("window_days", [1, 2, 7, 30, 90])
+def test_counts_over_windows_equal_sums_over_their_days(spark, window_days):
+    dice = random.Random(window_days)
+    first = date(1969, 11, 1)
+    counts = [("a", first + timedelta(dice.randrange(200)), dice.randrange(3), dice.randrange(1, 9)) for _ in range(150)]
+    targets = [("a", first + timedelta(i)) for i in range(0, 230, 3)]
+    wanted = Counter()
+    for _, end in targets:
+        for _, day, part, c in counts:
+            if timedelta(0) <= end - day < timedelta(window_days):
+                wanted[end, part] += c
+    found = prices._counts_in_window(
+        spark.createDataFrame(counts, "k string, day date, bin int, __c long"), spark.createDataFrame(targets, "k string, date date"), ["k"], window_days
+    )
+    assert {(r["date"], r["bin"]): r["__c"] for r in found.collect()} == wanted
