@@ -258,7 +258,8 @@ def unit_value_clusters(
     order = out.groupBy("family", "__cluster").agg(F.avg("f_log_unit").alias("__mu")).withColumn(
         "cluster", F.dense_rank().over(Window.partitionBy("family").orderBy("__mu")) - 1
     )
-    return out.join(order.select("family", "__cluster", "cluster"), ["family", "__cluster"]).select(
+    # A few rows, stored so that they are sent to the declarations: a group's rows never meet in one task.
+    return out.join(stored(order.select("family", "__cluster", "cluster")), ["family", "__cluster"]).select(
         "id",
         "family",
         F.col("cluster").cast("int").alias("cluster"),

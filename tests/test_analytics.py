@@ -325,6 +325,12 @@ def test_fitted_models_score_in_a_session_with_observed_queries(spark):
     assert models.fitted(Pipeline(stages=stages), rows).transform(rows).where("prediction in (0, 1)").count() == 40
 
 
+def test_declarations_do_not_move_to_learn_their_cluster(spark, tables):
+    found = models.unit_value_clusters(tables["decl"], tables["hs_codes"], tables["fx"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("window_days", [1, 2, 7, 30, 90])
 def test_counts_over_windows_equal_sums_over_their_days(spark, window_days):
     dice = random.Random(window_days)
