@@ -57,6 +57,8 @@ RAW_CARD_SCHEMA = T.StructType(
     ]
 )
 PAGES_AT_ONCE = 32
+# A worker holds a task's pages until they are parsed, so tasks get few of them.
+PARSING_TASKS = 128
 _RAW_FIELDS = ["href", "brand_attr", "name_attr", "name_text", "price_text"]
 
 
@@ -75,6 +77,8 @@ def _extract_batches(batches):
                     for name in _RAW_FIELDS:
                         out[name].append(card[name])
             yield pa.RecordBatch.from_pydict(out, schema)
+        # Else these pages would stay while the next batch is read.
+        batch = pages = None
 
 
 def _ship_parser() -> None:
@@ -87,11 +91,12 @@ def raw_cards(pages: DataFrame) -> DataFrame:
     """One row per card of every status-200 page (copies of a page included).
 
     Parsing costs far more than moving a page, so pages are spread evenly
-    first, however few files they come from.
+    first, however few files they come from. Their number of tasks is given, as
+    Spark would otherwise join small ones until they hold many pages.
     """
     _ship_parser()
     ok = pages.where(F.col("status") == 200).select("crawl_id", "fetch_seq", "html")
-    return ok.repartition("crawl_id", "fetch_seq").mapInArrow(_extract_batches, RAW_CARD_SCHEMA)
+    return ok.repartition(PARSING_TASKS, "crawl_id", "fetch_seq").mapInArrow(_extract_batches, RAW_CARD_SCHEMA)
 
 
 def interpret_cards(cards: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFrame:

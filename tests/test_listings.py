@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import weakref
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
@@ -191,3 +192,26 @@ def test_cards_of_a_large_batch_come_a_few_pages_at_a_time():
     parts = list(listings._extract_batches(iter([batch])))
     assert max(part.num_rows for part in parts) <= 3 * listings.PAGES_AT_ONCE
     assert sum(part.num_rows for part in parts) == 1500
+
+
+def test_pages_are_dealt_out_to_many_tasks(spark):
+    html = '<article class="prd"><a class="core" href="/p"></a></article>'
+    pages = spark.range(640).select(F.col("id").alias("crawl_id"), F.lit(1).alias("fetch_seq"), F.lit(200).alias("status"), F.lit(html).alias("html"))
+    tasks = listings.raw_cards(pages).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in tasks) == 640
+    assert max(r["count"] for r in tasks) <= 32
+
+
+def test_parsed_pages_are_let_go_before_the_next_are_read():
+    page = lambda: pa.RecordBatch.from_pydict({"crawl_id": [1], "fetch_seq": [1], "html": ["<p>"]})
+    kept = []
+
+    def batches():
+        for _ in range(3):
+            held = [page()]
+            last = weakref.ref(held[0])
+            yield held.pop()
+            kept.append(last() is not None)
+
+    assert len(list(listings._extract_batches(batches()))) == 3
+    assert kept == [False] * 3
