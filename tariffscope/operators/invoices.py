@@ -27,6 +27,8 @@ COMPARING_TASKS = 64
 # Most words of a short text, which is looked up without any words that it can spare,
 # and of a long one, which is looked up without up to SPARE words. Longer ones must be equal.
 SHORT, LONG, SPARE = 10, 40, 2
+# Numbers of 64 bits that mark a text's words, and the range of the keys that tell products apart.
+MARKS, KEYS = 4, 2**40
 
 
 @F.pandas_udf(T.StringType())
@@ -62,8 +64,12 @@ def _shared(size: Column, min_score: float) -> Column:
     return F.ceil(size * min_score - 1e-9).cast("int")
 
 
+def _score(both: Column) -> Column:
+    return both / (F.col("size") + F.col("other_size") - both)
+
+
 def _scores(pairs: DataFrame, both: Column, min_score: float) -> DataFrame:
-    scored = pairs.select("text", "product", (both / (F.col("size") + F.col("other_size") - both)).alias("score"))
+    scored = pairs.select("text", "product", _score(both).alias("score"))
     return scored.where(F.col("score") >= min_score)
 
 
@@ -85,25 +91,59 @@ def _looked_up(own: DataFrame, others: DataFrame, min_score: float) -> DataFrame
     common = F.explode(F.transform(left_out, lambda out: F.array_except("words", out))).alias("common")
     reduced = lambda sets: sets.where(F.size("words") >= size - spare).select("text", "size", common).where(F.size("common") > 0)
     kept = reduced(others).groupBy("common", size.alias("other_size")).agg(F.min("text").alias("product"))
-    return _scores(reduced(own).join(kept, "common"), F.size("common"), min_score)
+    # With many rows for each text, neither side is small enough to be sent to every task.
+    return _scores(reduced(own).hint("merge").join(kept, "common"), F.size("common"), min_score)
 
 
-def _compared(own: DataFrame, others: DataFrame, min_score: float) -> DataFrame:
-    """Scored pairs with a text of more than ``SHORT`` words, compared one by one.
+def _marks(words: Column) -> list[Column]:
+    """Bits that are set for the words. Different words may share one."""
+    places = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(64 * MARKS)).cast("int"))
+    # A shift by 64 or more places starts again at the first bit.
+    add = lambda bits, place: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    held = lambda i: F.filter(places, lambda place: F.floor(place / 64) == i)
+    return [F.aggregate(held(i), F.lit(0).cast("long"), add).alias(f"mark{i}") for i in range(MARKS)]
+
+
+def _promising(own: DataFrame, others: DataFrame, min_score: float) -> DataFrame:
+    """(text, product, key, most): pairs with a text of more than ``SHORT`` words that may score ``reached`` or more.
 
     The first words that two similar texts have in common are among the rarest
-    of both, so only those with two such words in common are compared.
+    of both, so only those with two such words in common are paired, once for
+    each two. ``most`` is the score that the marks of their words allow.
     """
     least = math.ceil((SHORT + 1) * min_score - 1e-9)
     together = min(2, least)
     shared = F.greatest(_shared(F.col("size"), min_score), F.lit(least))
     rarest = F.slice("words", F.lit(1), F.greatest(F.size("words") - shared + together, F.lit(0)))
     choice = F.explode(F.filter(_choices(rarest, F.lit(together)), lambda c: F.size(c) == together)).alias("choice")
-    chosen = lambda sets: sets.where(F.col("size") >= least).select("text", "size", "words", choice)
-    kept = chosen(others).withColumnsRenamed({"text": "product", "size": "other_size", "words": "others"})
+    chosen = lambda sets, *more: sets.where(F.col("size") >= least).select("text", "size", *more, *_marks(F.col("words")), choice)
+    renamed = {"text": "product", "size": "other_size"} | {f"mark{i}": f"other_mark{i}" for i in range(MARKS)}
+    kept = chosen(others, F.pmod(F.xxhash64("text"), F.lit(KEYS)).alias("key")).withColumnsRenamed(renamed)
+    # A bit that only one text has stands for a word that the other one lacks.
+    lacking = lambda a, b: sum(F.bit_count(F.col(f"{a}{i}").bitwiseAND(F.bitwise_not(F.col(f"{b}{i}")))) for i in range(MARKS))
+    both = F.least(F.col("known") - lacking("mark", "other_mark"), F.col("other_size") - lacking("other_mark", "mark"))
     longer, shorter = F.greatest("size", "other_size"), F.least("size", "other_size")
-    pairs = chosen(own).join(kept, "choice").where((longer > SHORT) & (shorter >= longer * min_score - 1e-9))
-    return _scores(pairs, F.size(F.array_intersect("words", "others")), min_score)
+    pairs = chosen(own, F.size("words").alias("known"), "reached").hint("merge").join(kept, "choice")
+    similar = (longer > SHORT) & (shorter >= longer * min_score - 1e-9) & (_score(both) >= F.col("reached"))
+    return pairs.where(similar).select("text", "product", "key", _score(both).alias("most"))
+
+
+def _compared(own: DataFrame, others: DataFrame, min_score: float) -> DataFrame:
+    """The best scored pairs with a text of more than ``SHORT`` words, if they reach the score that ``own`` has so far.
+
+    Each text is first compared with its most promising product, and then only
+    with those that may be as good.
+    """
+    kept = others.select(F.col("text").alias("product"), F.col("size").alias("other_size"), F.col("words").alias("others"))
+    both = F.size(F.array_intersect("words", "others"))
+    # One number for each pair, so that the largest is found without sorting the pairs.
+    rank = F.floor(F.col("most") * 2**20) * KEYS + F.col("key")
+    first = _promising(own, others, min_score).groupBy("text").agg(F.pmod(F.max(rank), F.lit(KEYS)).alias("key"))
+    tried = own.join(first, "text").join(kept.withColumn("key", F.pmod(F.xxhash64("product"), F.lit(KEYS))), "key")
+    scores = stored(tried.groupBy("text").agg(F.max(_score(both)).alias("tried")))
+    raised = own.join(scores, "text").withColumn("reached", F.greatest("reached", "tried"))
+    pairs = _promising(raised, others, min_score).select("text", "product").distinct()
+    return _scores(pairs.join(own, "text").join(kept, "product"), both, min_score)
 
 
 def most_similar(texts: DataFrame, products: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -126,7 +166,8 @@ def most_similar(texts: DataFrame, products: DataFrame, min_score: float = MIN_S
     unsettled = own.join(found.select("text", "score"), "text", "left").where(
         (open_score >= min_score) & (F.coalesce("score", F.lit(0.0)) <= open_score)
     )
-    compared = _compared(stored(unsettled.drop("score").repartition(COMPARING_TASKS, "text")), others, min_score)
+    reached = unsettled.select("text", "size", "words", F.coalesce("score", F.lit(min_score)).alias("reached"))
+    compared = _compared(stored(reached.repartition(COMPARING_TASKS, "text")), others, min_score)
     return _best(found.union(compared.select(*found.columns))).withColumnRenamed("score", "match_score")
 
 

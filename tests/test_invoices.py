@@ -75,6 +75,17 @@ def test_texts_meet_few_of_many_similar_products(spark):
     assert met.count() <= 2 * 6
 
 
+def test_long_texts_are_scored_against_few_of_many_similar_products(spark):
+    dice = random.Random(3)
+    draw = lambda n: sorted({" ".join(sorted(dice.sample([f"w{i:02}" for i in range(30)], 22))) for _ in range(n)})
+    texts, products = draw(20), draw(200)
+    # Nearly all of the 4,000 pairs are similar.
+    scored = invoices._compared(_sets(spark, texts).withColumn("reached", F.lit(0.6)), _sets(spark, products), 0.6).collect()
+    best = {t: max(len(set(t.split()) & set(p.split())) for p in products) for t in texts}
+    assert {t: max(r["score"] for r in scored if r["text"] == t) for t in texts} == {t: n / (44 - n) for t, n in best.items()}
+    assert len(scored) <= 20 * 20
+
+
 def test_articles_with_odd_amounts_are_counted_but_not_valued(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, 2.0, 100.0), (2, nan, 5.0), (3, 1.0, inf), (4, 0.0, 5.0), (5, None, 5.0), (6, 1.0, 50.0)]
