@@ -57,8 +57,8 @@ RAW_CARD_SCHEMA = T.StructType(
     ]
 )
 PAGES_AT_ONCE = 32
-# A worker holds a task's pages until they are parsed, so tasks get few of them.
-PARSING_TASKS = 128
+# A worker holds many of its task's pages at once, so tasks get few of them.
+PARSING_TASKS = 128  # at least
 _RAW_FIELDS = ["href", "brand_attr", "name_attr", "name_text", "price_text"]
 
 
@@ -92,11 +92,13 @@ def raw_cards(pages: DataFrame) -> DataFrame:
 
     Parsing costs far more than moving a page, so pages are spread evenly
     first, however few files they come from. Their number of tasks is given, as
-    Spark would otherwise join small ones until they hold many pages.
+    Spark would otherwise join small ones until they hold many pages. It follows
+    the session's shuffle partitions, so that tasks need not grow with the table.
     """
     _ship_parser()
+    tasks = max(PARSING_TASKS, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ok = pages.where(F.col("status") == 200).select("crawl_id", "fetch_seq", "html")
-    return ok.repartition(PARSING_TASKS, "crawl_id", "fetch_seq").mapInArrow(_extract_batches, RAW_CARD_SCHEMA)
+    return ok.repartition(tasks, "crawl_id", "fetch_seq").mapInArrow(_extract_batches, RAW_CARD_SCHEMA)
 
 
 def interpret_cards(cards: DataFrame, base_url: str = DEFAULT_SHOP_BASE) -> DataFrame:

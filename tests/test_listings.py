@@ -215,3 +215,16 @@ def test_parsed_pages_are_let_go_before_the_next_are_read():
 
     assert len(list(listings._extract_batches(batches()))) == 3
     assert kept == [False] * 3
+
+
+def test_parsing_tasks_follow_the_shuffle_partitions_of_the_session(spark):
+    html = '<article class="prd"><a class="core" href="/p"></a></article>'
+    pages = spark.range(3000).select(F.col("id").alias("crawl_id"), F.lit(1).alias("fetch_seq"), F.lit(200).alias("status"), F.lit(html).alias("html"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 300)
+    try:
+        tasks = listings.raw_cards(pages).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(r["count"] for r in tasks) == 3000
+    assert len(tasks) > 250
