@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tariffscope.operators import valuation as val
-from tariffscope.plans import declarations, inputs, prices, trends, valuation
+from tariffscope.plans import declarations, inputs, listings, prices, trends, valuation
 from tests.conftest import sf_dir
 
 
@@ -87,3 +87,13 @@ def test_single_shuffle_reports(spark, data_dir):
     assert _plan(declarations.revaluation_profile(spark, data_dir)).count("Exchange") == 1
     assert _plan(prices.current_prices(spark, data_dir)).count("Exchange") == 1
     assert "Window" not in _plan(valuation.reference_prices(spark, data_dir))
+
+
+def test_card_extraction_deals_pages_out_over_the_shuffle_partitions(spark, data_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 300)
+    try:
+        plan = _plan(listings.extract_product_cards(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.search(r"hashpartitioning\(crawl_id#\d+L, fetch_seq#\d+, 300\)", plan)
