@@ -7,6 +7,7 @@ arrive, and a replay by adding a copy of a file already processed.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -185,6 +186,22 @@ def test_stream_current_prices_and_pages(spark, scratch_dir):
     assert _same(got_pages.select(*listings.pages_to_prices(pages).columns), listings.pages_to_prices(pages))
 
 
+def test_arriving_pages_are_dealt_out_over_the_shuffle_partitions(spark, scratch_dir):
+    html = '<article class="prd"><a class="core" href="/p"></a></article>'
+    fields = {"fetch_seq": 1, "categorie": "TV", "status": 200, "fetched_on": dt.date(2024, 1, 1), "html": html}
+    pages = spark.range(3000).select(F.col("id").alias("crawl_id"), *[F.lit(v).alias(k) for k, v in fields.items()])
+    pages.write.parquet(f"{scratch_dir}/pages")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 300)
+    try:
+        streams.pages_to_prices_stream(spark.readStream.schema(pages.schema).parquet(f"{scratch_dir}/pages"), f"{scratch_dir}/job")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    cards = spark.read.parquet(f"{scratch_dir}/job/rows").where("card_pos IS NOT NULL")
+    assert cards.count() == 3000
+    assert cards.select(F.input_file_name()).distinct().count() > 250
+
+
 def test_incremental_silver_restart(spark, scratch_dir):
     decl = _table(spark, "declarations")
     path = f"{scratch_dir}/incremental"
